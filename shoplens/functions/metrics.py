@@ -97,13 +97,13 @@ def decode(c, mapping: Mapping[str, str], default: str | None = None) -> Column:
 
 def format_money(c) -> Column:
     """'$' followed by the value with two decimals and no thousands separator."""
-    return F.concat(F.lit("$"), F.format_string("%.2f", as_col(c).cast(MONEY)))
+    return F.concat(F.lit("$"), as_col(c).cast(MONEY).cast("string"))
 
 
 def format_change(c) -> Column:
     """'+12.50%' above zero, '0.00%' or '-4.17%' otherwise, NULL stays NULL."""
     c = as_col(c).cast(MONEY)
-    text = F.concat(F.format_string("%.2f", c), F.lit("%"))
+    text = F.concat(c.cast("string"), F.lit("%"))
     return F.when(c.isNull(), F.lit(None).cast("string")).when(c > 0, F.concat(F.lit("+"), text)).otherwise(text)
 
 
