@@ -185,7 +185,7 @@ def _ranking_sql(period, measure_sql: str, name: str, price_filter: str) -> str:
 scoped AS (SELECT * FROM lines WHERE {_paid_in(period)} AND member_id IS NOT NULL {price_filter}),
 per_member AS (
   SELECT member_id, {measure_sql} AS {name},
-    arg_max(buyer_name, (purchase_ts, line_seq)) AS buyer_name
+    arg_max_null(buyer_name, (purchase_ts, line_seq)) AS buyer_name
   FROM scoped GROUP BY member_id)
 SELECT CAST(row_number() OVER (ORDER BY {name} DESC, member_id ASC) AS INTEGER) AS rank,
   member_id, buyer_name, {name}
