@@ -48,33 +48,43 @@ def with_running_total(df: DataFrame, order: Sequence[str], weight: str, name: s
     return out.withColumn(name, F.col(_OFFSET) + F.col("_local_total")).drop(_PID, _OFFSET, "_local_total")
 
 
-def exact_percentiles(df: DataFrame, value: str, probs: Sequence[float]) -> DataFrame:
-    """Exact percentiles of ``value`` with linear interpolation, one row per probability.
-
-    With the n non-null values sorted as v0..v(n-1), the p-th percentile
-    lies at position p(n-1), interpolated between its two neighbours.
-    Values are first collapsed to (value, count) pairs, then ranked with a
-    distributed running count; only the handful of target ranks is
-    broadcast.  Returns (p, percentile double); NULL when there are no values.
+def exact_percentiles(df: DataFrame, value: str, probs: Sequence[float], group: str | None = None) -> DataFrame:
+    """Exact percentiles of ``value`` with linear interpolation, per ``group`` if given.
+
+    With the n non-null values of a group sorted as v0..v(n-1), the p-th
+    percentile lies at position p(n-1), interpolated between its two
+    neighbours.  Values are first collapsed to (group, value, count) rows,
+    then ranked with one distributed running count over (group, value); the
+    count of earlier groups is subtracted to restart ranks per group.  Only
+    the target ranks (groups x probabilities) are broadcast.  Returns
+    (group, p, percentile double); the percentile is NULL for an empty group.
     """
     spark = df.sparkSession
-    counts = df.where(F.col(value).isNotNull()).groupBy(value).agg(F.count("*").alias("_c"))
-    ranked = with_running_total(counts, [value], "_c", "_cum_end").withColumn(
-        "_cum_start", F.col("_cum_end") - F.col("_c") + 1)
-    n = counts.agg(F.coalesce(F.sum("_c"), F.lit(0)).alias("_n"))
-    targets = (spark.createDataFrame([(float(p),) for p in probs], "p double")
-               .crossJoin(n)
+    g = F.col(group) if group else F.lit(0)
+    counts = (df.where(F.col(value).isNotNull())
+              .groupBy(g.alias("_g"), F.col(value).alias("_v")).agg(F.count("*").alias("_c")))
+    per_group = counts.groupBy("_g").agg(F.sum("_c").alias("_n"))
+    before = Window.orderBy("_g").rowsBetween(Window.unboundedPreceding, -1)
+    group_offsets = per_group.select("_g", "_n", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_g_off"))
+    ranked = (with_running_total(counts, ["_g", "_v"], "_c", "_cum")
+              .join(F.broadcast(group_offsets.select("_g", "_g_off")), "_g")
+              .select("_g", "_v", (F.col("_cum") - F.col("_g_off")).alias("_cum_end"), "_c")
+              .withColumn("_cum_start", F.col("_cum_end") - F.col("_c") + 1))
+    targets = (group_offsets.select("_g", "_n")
+               .crossJoin(spark.createDataFrame([(float(p),) for p in probs], "p double"))
                .withColumn("_pos", F.col("p") * (F.col("_n") - 1))
                .withColumn("_lo", F.floor("_pos") + 1)
                .withColumn("_hi", F.ceil("_pos") + 1))
 
     def value_at(rank_col: str, alias: str) -> DataFrame:
-        hit = F.broadcast(targets.select("p", rank_col)).join(
-            ranked, (F.col(rank_col) >= F.col("_cum_start")) & (F.col(rank_col) <= F.col("_cum_end")))
-        return hit.select("p", F.col(value).cast("double").alias(alias))
+        t = F.broadcast(targets.select(F.col("_g").alias("_tg"), "p", rank_col))
+        hit = ranked.join(t, (F.col("_g") == F.col("_tg")) & (F.col(rank_col) >= F.col("_cum_start"))
+                          & (F.col(rank_col) <= F.col("_cum_end")))
+        return hit.select("_g", "p", F.col("_v").cast("double").alias(alias))
 
     lo, hi = value_at("_lo", "_v_lo"), value_at("_hi", "_v_hi")
-    out = (targets.select("p", "_pos", "_lo").join(lo, "p", "left").join(hi, "p", "left")
-           .select("p", (F.col("_v_lo") + (F.col("_pos") - (F.col("_lo") - 1)) * (F.col("_v_hi") - F.col("_v_lo")))
-                   .alias("percentile")))
-    return out
+    frac = F.col("_pos") - (F.col("_lo") - 1)
+    out = (targets.select("_g", "p", "_pos", "_lo").join(lo, ["_g", "p"], "left").join(hi, ["_g", "p"], "left")
+           .select(F.col("_g").alias(group) if group else F.col("_g"), "p",
+                   (F.col("_v_lo") + frac * (F.col("_v_hi") - F.col("_v_lo"))).alias("percentile")))
+    return out if group else out.drop("_g")

@@ -52,16 +52,26 @@ def _stack(rows: Iterable[DataFrame]) -> DataFrame:
     return out
 
 
+def dimension_values(base: DataFrame) -> DataFrame:
+    """(dimension, value double) rows: the three RFM measures of every member, stacked."""
+    rows = F.array(*[F.struct(F.lit(name).alias("dimension"), F.col(column).cast("double").alias("value"))
+                     for name, column in DIMENSIONS])
+    return base.select(F.inline(rows))
+
+
 def rfm_quartiles(base: DataFrame) -> DataFrame:
-    """(dimension, min, q1, q2, q3, max) for recency, frequency and monetary; exact, interpolated."""
-    parts = []
-    for name, column in DIMENSIONS:
-        pct = exact_percentiles(base, column, QUARTILES)
-        qs = pct.agg(*[F.max(F.when(F.col("p") == p, F.col("percentile"))).alias(f"q{i + 1}")
-                       for i, p in enumerate(QUARTILES)])
-        ext = base.agg(F.min(column).cast("double").alias("min"), F.max(column).cast("double").alias("max"))
-        parts.append(ext.crossJoin(qs).select(F.lit(name).alias("dimension"), "min", "q1", "q2", "q3", "max"))
-    return _stack(parts)
+    """(dimension, min, q1, q2, q3, max) for recency, frequency and monetary; exact, interpolated.
+
+    The three measures are stacked and ranked in one distributed pass.
+    """
+    values = dimension_values(base)
+    pct = exact_percentiles(values, "value", QUARTILES, group="dimension")
+    qs = pct.groupBy("dimension").agg(*[F.max(F.when(F.col("p") == p, F.col("percentile"))).alias(f"q{i + 1}")
+                                         for i, p in enumerate(QUARTILES)])
+    ext = values.groupBy("dimension").agg(F.min("value").alias("min"), F.max("value").alias("max"))
+    order = F.when(F.col("dimension") == "recency", 1).when(F.col("dimension") == "frequency", 2).otherwise(3)
+    return (ext.join(qs, "dimension").select("dimension", "min", "q1", "q2", "q3", "max")
+            .orderBy(order))
 
 
 def rfm_quartiles_approx(base: DataFrame, accuracy: int = 10000) -> DataFrame:
