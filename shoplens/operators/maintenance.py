@@ -17,7 +17,9 @@ from shoplens.functions import Period, date_lit, ts_lit
 from shoplens.functions.calendar import as_date
 from shoplens.operators.loading import LINE_COLUMNS, is_readable_line, keep_first, quarantine_reason, type_order_lines
 
-SNAPSHOT_EXTRA = ("snapshot_date",)
+# Fields that break a tie between different rows listed at the same page position.
+SNAPSHOT_TIEBREAK = ("purchase_ts", "line_total", "unit_price", "quantity", "member_id", "sku", "payment_status",
+                     "order_status", "buyer_name", "address", "order_subtotal", "order_amount")
 
 
 def snapshot_window(snapshot_date, cfg: ShopConfig = DEFAULT) -> Period:
@@ -31,11 +33,14 @@ def typed_snapshot_rows(snapshots: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     Exact repeats of a night (a night delivered twice) count once; rows
     equal in (order_id, product), NULL equal to NULL, keep the smallest
-    (page_no, row_no).  Rows with an unreadable purchase time or line total
+    (page_no, row_no); rows tied on those are ordered by their other fields
+    (NULL first) so that the choice is reproducible.  Rows with an unreadable purchase time or line total
     go to the quarantine ``(snapshot_date, page_no, row_no, order_id, reason)``.
     """
-    typed = keep_first(type_order_lines(snapshots), ["snapshot_date", "order_id", "product"],
-                       [F.col("page_no").asc(), F.col("row_no").asc()])
+    typed = type_order_lines(snapshots)
+    tiebreak = [F.col(c).asc_nulls_first() for c in SNAPSHOT_TIEBREAK if c in typed.columns]
+    typed = keep_first(typed, ["snapshot_date", "order_id", "product"],
+                       [F.col("page_no").asc(), F.col("row_no").asc(), *tiebreak])
     good = typed.where(is_readable_line())
     bad = typed.where(~is_readable_line()).select(
         "snapshot_date", "page_no", "row_no", "order_id", quarantine_reason().alias("reason"))
@@ -72,26 +77,44 @@ def window_days(snapshot_date, cfg: ShopConfig = DEFAULT) -> list[date]:
     return snapshot_window(snapshot_date, cfg).day_list()
 
 
-def write_window(spark: SparkSession, restated: DataFrame, table_path: str, snapshot_date,
-                 cfg: ShopConfig = DEFAULT) -> None:
-    """Replace the window's days in a Parquet table partitioned by ``purchase_day``.
+def night_rows_as_lines(snapshot_rows: DataFrame, snapshot_date, days: list[date]) -> DataFrame:
+    """One night's typed snapshot rows purchased on ``days``, in the order-line layout."""
+    night = snapshot_rows.where(F.col("snapshot_date") == date_lit(as_date(snapshot_date)))
+    return _as_lines(night.where(F.col("purchase_day").isin([date_lit(d) for d in days])))
+
 
-    The window rows are written with dynamic partition overwrite, so only
-    the window's day partitions are rewritten; window days for which the
-    night has no rows are emptied by overwriting their partition with no
-    rows.  Older partitions are left untouched.  The new rows are computed
-    from the snapshot alone, never from the partitions being replaced.
+def write_window(spark: SparkSession, window_rows: DataFrame, table_path: str, days: list[date]) -> None:
+    """Replace the given day partitions of a Parquet table partitioned by ``purchase_day``.
+
+    ``window_rows`` hold the new rows of those days (in the table's
+    layout).  Days with rows are rewritten with dynamic partition overwrite;
+    days without rows are emptied with a static-partition overwrite of no
+    rows, through a session-scoped table over the same location (dropping it
+    keeps the data).  Partitions outside ``days`` are left untouched.
     """
-    days = window_days(snapshot_date, cfg)
-    fresh = restated.where(F.col("purchase_day").isin([date_lit(d) for d in days]))
+    import uuid
+
+    fresh = window_rows.where(F.col("purchase_day").isin([date_lit(d) for d in days]))
     present = {r["purchase_day"] for r in fresh.select("purchase_day").distinct().collect()}
     (fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
           .partitionBy("purchase_day").parquet(table_path))
-    columns = ", ".join(f"`{c}`" for c in fresh.columns if c != "purchase_day")
-    for day in days:
-        if day not in present:
-            spark.sql(f"INSERT OVERWRITE parquet.`{table_path}` PARTITION (purchase_day = DATE'{day}') "
-                      f"SELECT {columns} FROM parquet.`{table_path}` WHERE false")
+    vanished = [d for d in days if d not in present]
+    if not vanished:
+        return
+    name = f"window_{uuid.uuid4().hex}"
+    data_cols = [f for f in fresh.schema.fields if f.name != "purchase_day"]
+    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in data_cols)
+    empty = f"empty_{name}"
+    fresh.limit(0).drop("purchase_day").createOrReplaceTempView(empty)
+    spark.sql(f"CREATE TABLE {name} ({ddl}, purchase_day date) USING parquet PARTITIONED BY (purchase_day) "
+              f"LOCATION '{table_path}'")
+    try:
+        cols = ", ".join(f"`{f.name}`" for f in data_cols)
+        for day in vanished:
+            spark.sql(f"INSERT OVERWRITE {name} PARTITION (purchase_day = DATE'{day}') SELECT {cols} FROM {empty}")
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.catalog.dropTempView(empty)
 
 
 def purge_members(members: DataFrame, cutoff: datetime) -> DataFrame:
