@@ -142,9 +142,21 @@ def dedup_members(raw: DataFrame) -> DataFrame:
     return keep_first(raw, ["member_id"], [F.col("member_seq").asc()])
 
 
+def cluster_by_day(lines: DataFrame) -> DataFrame:
+    """Cluster lines by purchase day before a day-partitioned write.
+
+    After the de-duplication shuffle every task would hold rows of every
+    day and write one small file per day.  The ``rebalance`` hint clusters
+    rows by day and lets adaptive execution split a very large day over
+    several tasks and merge small ones, so the table gets few, evenly sized
+    files per day without a sampling pass.
+    """
+    return lines.hint("rebalance", "purchase_day")
+
+
 def write_order_lines(lines: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write the lines as Parquet partitioned by purchase day."""
-    lines.write.mode(mode).partitionBy("purchase_day").parquet(path)
+    cluster_by_day(lines).write.mode(mode).partitionBy("purchase_day").parquet(path)
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:

@@ -96,8 +96,8 @@ def write_window(spark: SparkSession, window_rows: DataFrame, table_path: str, d
 
     fresh = window_rows.where(F.col("purchase_day").isin([date_lit(d) for d in days]))
     present = {r["purchase_day"] for r in fresh.select("purchase_day").distinct().collect()}
-    (fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-          .partitionBy("purchase_day").parquet(table_path))
+    (fresh.hint("rebalance", "purchase_day").write.mode("overwrite")
+          .option("partitionOverwriteMode", "dynamic").partitionBy("purchase_day").parquet(table_path))
     vanished = [d for d in days if d not in present]
     if not vanished:
         return

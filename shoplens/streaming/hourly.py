@@ -5,12 +5,12 @@ pair - the lowest ``line_seq`` - is the one that counts; later crawl repeats
 are ignored.  A line counts in its purchase hour however late it arrives
 (no watermark drops anything).  Distinct orders per hour cannot be summed
 across batches, so each micro-batch records its newly counted lines and
-recomputes only the days it touched, overwriting those day partitions of
-the result table.
+recomputes only the months it touched, overwriting those month partitions
+of the result table.
 
 State lives in two tables: ``counted`` (every first arrival, readable or
 not, keyed by order and product) and ``hours`` (the result, partitioned by
-day).  Both writes are keyed by the batch, so a batch replayed after a
+month).  Both writes are keyed by the batch, so a batch replayed after a
 failure rewrites the same files instead of counting twice.
 """
 
@@ -27,8 +27,8 @@ from shoplens.operators.loading import keep_first, type_order_lines
 from shoplens.sources.schemas import RAW_ORDER_LINES
 
 COUNTED_SCHEMA = ("order_id bigint, product string, line_seq bigint, hour_start timestamp_ntz, "
-                  "line_total decimal(18,2), readable boolean, day date, batch_id bigint")
-HOURS_SCHEMA = "hour_start timestamp_ntz, revenue decimal(18,2), orders bigint, lines bigint, day date"
+                  "line_total decimal(18,2), readable boolean, month date, batch_id bigint")
+HOURS_SCHEMA = "hour_start timestamp_ntz, revenue decimal(18,2), orders bigint, lines bigint, month date"
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -52,15 +52,15 @@ def first_arrivals(batch: DataFrame) -> DataFrame:
     return typed.select(
         "order_id", "product", "line_seq", hour.alias("hour_start"), "line_total",
         (F.col("purchase_ts").isNotNull() & F.col("line_total").isNotNull()).alias("readable"),
-        F.to_date(hour).alias("day"))
+        F.trunc(F.to_date(hour), "month").alias("month"))
 
 
 def apply_lines_batch(spark: SparkSession, batch: DataFrame, batch_id: int, state_dir: str) -> None:
-    """Count the batch's first arrivals and recompute the days they touch.
+    """Count the batch's first arrivals and recompute the months they touch.
 
     Lines counted by earlier batches block their repeats; the batch's own
-    rows are written to (day, batch) partitions with dynamic overwrite, so a
-    replay of the same batch replaces them rather than adding to them.
+    rows are written to (month, batch) partitions with dynamic overwrite, so
+    a replay of the same batch replaces them rather than adding to them.
     """
     counted_path, hours_path = os.path.join(state_dir, "counted"), os.path.join(state_dir, "hours")
     seen = (read_state(spark, counted_path, COUNTED_SCHEMA)
@@ -69,20 +69,21 @@ def apply_lines_batch(spark: SparkSession, batch: DataFrame, batch_id: int, stat
     key = (arrivals["order_id"] == seen["order_id"]) & arrivals["product"].eqNullSafe(seen["product"])
     new = arrivals.join(seen, key, "left_anti").withColumn("batch_id", F.lit(batch_id).cast("bigint")).persist()
     try:
-        (new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("day", "batch_id").parquet(counted_path))
-        days = sorted(r["day"] for r in new.where("readable").select("day").distinct().collect())
-        if not days:
+        (new.hint("rebalance", "month").write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic").partitionBy("month", "batch_id").parquet(counted_path))
+        months = sorted(r["month"] for r in new.where("readable").select("month").distinct().collect())
+        if not months:
             return
         touched = (read_state(spark, counted_path, COUNTED_SCHEMA)
-                   .where(F.col("readable") & F.col("day").isin([date_lit(d) for d in days])
+                   .where(F.col("readable") & F.col("month").isin([date_lit(m) for m in months])
                           & (F.col("batch_id") <= batch_id)))
-        hours = (touched.groupBy("day", "hour_start")
+        hours = (touched.groupBy("month", "hour_start")
                  .agg(F.sum("line_total").cast("decimal(18,2)").alias("revenue"),
                       F.count_distinct("order_id").alias("orders"),
                       F.count("*").alias("lines")))
-        (hours.select("hour_start", "revenue", "orders", "lines", "day").write.mode("overwrite")
-              .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(hours_path))
+        (hours.select("hour_start", "revenue", "orders", "lines", "month").repartition("month")
+              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+              .partitionBy("month").parquet(hours_path))
     finally:
         new.unpersist()
 
