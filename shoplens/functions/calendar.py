@@ -66,6 +66,18 @@ class Period:
         d = as_col(day_col)
         return (d >= date_lit(self.start)) & (d < date_lit(self.end))
 
+    def scope(self, df, ts: str = "purchase_ts", day: str = "purchase_day"):
+        """Rows of ``df`` whose ``ts`` lies in the period.
+
+        When ``df`` also has the day column (the loaded order-line table is
+        partitioned by it), the equivalent day range is added so that the
+        scan only lists the period's partitions.
+        """
+        cond = self.contains(ts)
+        if day in df.columns:
+            cond = cond & self.contains_day(day)
+        return df.where(cond)
+
     def months(self) -> list[date]:
         """First days of the calendar months the period touches, ascending."""
         first = self.start.replace(day=1)

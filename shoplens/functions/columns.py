@@ -17,9 +17,10 @@ def ts_lit(value: datetime | date) -> Column:
     """A TIMESTAMP_NTZ literal, constant-folded and pushed down like any literal."""
     if not isinstance(value, datetime):
         value = datetime(value.year, value.month, value.day)
-    return F.expr(f"TIMESTAMP_NTZ'{value:%Y-%m-%d %H:%M:%S}'")
+    text = f"{value.year:04d}-{value.month:02d}-{value.day:02d} {value.hour:02d}:{value.minute:02d}:{value.second:02d}"
+    return F.expr(f"TIMESTAMP_NTZ'{text}'")
 
 
 def date_lit(value: date) -> Column:
     """A DATE literal."""
-    return F.expr(f"DATE'{value:%Y-%m-%d}'")
+    return F.expr(f"DATE'{value.year:04d}-{value.month:02d}-{value.day:02d}'")

@@ -26,8 +26,7 @@ def month_of(ts="purchase_ts") -> Column:
 
 def paid_lines(lines: DataFrame, period: Period, cfg: ShopConfig = DEFAULT) -> DataFrame:
     """Lines with payment status exactly 'paid' purchased inside ``period``."""
-    return lines.where((F.col("payment_status") == F.lit(cfg.paid_status))
-                       & period.contains("purchase_ts"))
+    return period.scope(lines).where(F.col("payment_status") == F.lit(cfg.paid_status))
 
 
 def _nonzero() -> Column:

@@ -54,8 +54,8 @@ def repeat_buyers(lines: DataFrame, before=None, cfg: ShopConfig = DEFAULT) -> D
     """Members with at least two distinct paid orders (optionally only lines before a time)."""
     paid = lines.where((F.col("payment_status") == F.lit(cfg.paid_status)) & F.col("member_id").isNotNull())
     if before is not None:
-        from shoplens.functions import ts_lit
-        paid = paid.where(F.col("purchase_ts") < ts_lit(before))
+        from shoplens.functions.calendar import before as until
+        paid = until(before).scope(paid)
     return (paid.groupBy("member_id").agg(F.count_distinct("order_id").alias("paid_orders"))
             .where(F.col("paid_orders") >= 2))
 

@@ -43,7 +43,7 @@ def hourly_sales(spark: SparkSession, lines: DataFrame, today) -> DataFrame:
     An order whose lines carry different times counts in each hour it appears in.
     """
     period = overview_days(today)
-    agg = (lines.where(period.contains("purchase_ts"))
+    agg = (period.scope(lines)
            .groupBy(F.to_date("purchase_ts").alias("day"), F.hour("purchase_ts").alias("hour"))
            .agg(F.sum("line_total").cast(MONEY).alias("revenue"),
                 F.count_distinct("order_id").alias("orders")))
@@ -78,7 +78,7 @@ def _day_totals(spark: SparkSession, lines: DataFrame, members: DataFrame, today
     def on(day, c: Column) -> Column:
         return F.when(F.to_date(F.col("purchase_ts")) == date_lit(day), c)
 
-    sales = lines.where(period.contains("purchase_ts")).agg(
+    sales = period.scope(lines).agg(
         F.coalesce(F.sum(on(before, F.col("line_total"))), F.lit(0)).cast(MONEY).alias("revenue_b"),
         F.coalesce(F.sum(on(last, F.col("line_total"))), F.lit(0)).cast(MONEY).alias("revenue_y"),
         F.count_distinct(on(before, F.col("order_id"))).alias("orders_b"),

@@ -48,7 +48,7 @@ def customers_by_county(spark: SparkSession, lines: DataFrame, period: Period, c
 
 def purchasing_member_ids(lines: DataFrame, period: Period) -> DataFrame:
     """Distinct member ids with at least one line in the period, any payment status."""
-    return (lines.where(period.contains("purchase_ts") & F.col("member_id").isNotNull())
+    return (period.scope(lines).where(F.col("member_id").isNotNull())
             .select("member_id").distinct())
 
 
@@ -58,7 +58,7 @@ def purchasing_members(lines: DataFrame, members: DataFrame, period: Period) ->
     Lines are aggregated per member before the join, which is then one row
     per member on both sides; guests and ids without a member row drop out.
     """
-    per_member = (lines.where(period.contains("purchase_ts") & F.col("member_id").isNotNull())
+    per_member = (period.scope(lines).where(F.col("member_id").isNotNull())
                   .groupBy("member_id")
                   .agg(F.count_distinct("order_id").alias("orders"),
                        F.min("purchase_ts").alias("first_purchase_ts"),

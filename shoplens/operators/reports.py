@@ -102,7 +102,7 @@ def member_history(members: DataFrame, lines: DataFrame, period: Period) -> Data
     the line side (which may be skewed towards one account) is the side that
     adaptive execution can split.
     """
-    scoped = lines.where(period.contains("purchase_ts") & F.col("member_id").isNotNull()).select(
+    scoped = period.scope(lines).where(F.col("member_id").isNotNull()).select(
         "member_id", "line_seq", "order_id", "product", "line_total", "purchase_ts")
     ids = members.select("member_id")
     matched = scoped.join(ids, "member_id", "left_semi")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplens.config import DEFAULT, ShopConfig
-from shoplens.functions import Period, percent, ts_lit
+from shoplens.functions import Period, before, percent
 from shoplens.operators.consumption import month_of
 from shoplens.operators.orders import latest, repeat_buyers
 from shoplens.operators.spine import densify, spine
@@ -24,8 +24,8 @@ LABELS = ("new", "returning")
 
 def period_orders(lines: DataFrame, period: Period, cfg: ShopConfig = DEFAULT) -> DataFrame:
     """Paid member orders of the period: member from the latest line, time, total."""
-    return (lines.where((F.col("payment_status") == F.lit(cfg.paid_status))
-                        & F.col("member_id").isNotNull() & period.contains("purchase_ts"))
+    return (period.scope(lines)
+            .where((F.col("payment_status") == F.lit(cfg.paid_status)) & F.col("member_id").isNotNull())
             .groupBy("order_id")
             .agg(latest("member_id").alias("member_id"),
                  F.max("purchase_ts").alias("purchase_ts"),
@@ -34,7 +34,7 @@ def period_orders(lines: DataFrame, period: Period, cfg: ShopConfig = DEFAULT) -
 
 def prior_customers(lines: DataFrame, period: Period) -> DataFrame:
     """Distinct members with any line before the period starts."""
-    return (lines.where((F.col("purchase_ts") < ts_lit(period.start)) & F.col("member_id").isNotNull())
+    return (before(period.start).scope(lines).where(F.col("member_id").isNotNull())
             .select("member_id").distinct())
 
 

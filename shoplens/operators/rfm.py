@@ -33,8 +33,8 @@ def rfm_base(lines: DataFrame, period: Period, cfg: ShopConfig = DEFAULT) -> Dat
     Recency counts calendar days from the last purchase's date to the day
     after the period, so it is at least 1.
     """
-    scoped = lines.where((F.col("payment_status") == F.lit(cfg.paid_status))
-                         & F.col("member_id").isNotNull() & period.contains("purchase_ts"))
+    scoped = period.scope(lines).where((F.col("payment_status") == F.lit(cfg.paid_status))
+                                       & F.col("member_id").isNotNull())
     return (scoped.groupBy("member_id")
             .agg(F.max("purchase_ts").alias("last_purchase_ts"),
                  F.count_distinct("order_id").alias("frequency"),
@@ -146,8 +146,8 @@ def rfm_compare(spark: SparkSession, lines: DataFrame, scores: DataFrame, vs_per
     Membership is fixed by the main period; members are measured in the
     comparison period after aggregating it per member (no line fan-out).
     """
-    compare = (lines.where((F.col("payment_status") == F.lit(cfg.paid_status))
-                           & F.col("member_id").isNotNull() & vs_period.contains("purchase_ts"))
+    compare = (vs_period.scope(lines).where((F.col("payment_status") == F.lit(cfg.paid_status))
+                                            & F.col("member_id").isNotNull())
                .groupBy("member_id")
                .agg(F.count_distinct("order_id").alias("compare_orders"),
                     F.sum("line_total").alias("compare_spend")))

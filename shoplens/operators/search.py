@@ -67,7 +67,7 @@ class OrderCriteria:
 
 def search_orders(lines: DataFrame, criteria: OrderCriteria, cfg: ShopConfig = DEFAULT) -> DataFrame:
     """Matching lines numbered newest first (purchase_ts, then line_seq, descending)."""
-    matches = lines.where(criteria.predicate(cfg))
+    matches = criteria.period.scope(lines).where(criteria.predicate(cfg))
     return with_positions(matches, [F.col("purchase_ts").desc(), F.col("line_seq").desc()])
 
 
