@@ -90,7 +90,8 @@ def write_window(spark: SparkSession, window_rows: DataFrame, table_path: str, d
     layout).  Days with rows are rewritten with dynamic partition overwrite;
     days without rows are emptied with a static-partition overwrite of no
     rows, through a session-scoped table over the same location (dropping it
-    keeps the data).  Partitions outside ``days`` are left untouched.
+    keeps the data).  Statements run in the rows' own session, which inside
+    a streaming ``foreachBatch`` is not the caller's.  Partitions outside ``days`` are left untouched.
     """
     import uuid
 
@@ -101,20 +102,21 @@ def write_window(spark: SparkSession, window_rows: DataFrame, table_path: str, d
     vanished = [d for d in days if d not in present]
     if not vanished:
         return
+    session = fresh.sparkSession
     name = f"window_{uuid.uuid4().hex}"
     data_cols = [f for f in fresh.schema.fields if f.name != "purchase_day"]
     ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in data_cols)
     empty = f"empty_{name}"
     fresh.limit(0).drop("purchase_day").createOrReplaceTempView(empty)
-    spark.sql(f"CREATE TABLE {name} ({ddl}, purchase_day date) USING parquet PARTITIONED BY (purchase_day) "
+    session.sql(f"CREATE TABLE {name} ({ddl}, purchase_day date) USING parquet PARTITIONED BY (purchase_day) "
               f"LOCATION '{table_path}'")
     try:
         cols = ", ".join(f"`{f.name}`" for f in data_cols)
         for day in vanished:
-            spark.sql(f"INSERT OVERWRITE {name} PARTITION (purchase_day = DATE'{day}') SELECT {cols} FROM {empty}")
+            session.sql(f"INSERT OVERWRITE {name} PARTITION (purchase_day = DATE'{day}') SELECT {cols} FROM {empty}")
     finally:
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
-        spark.catalog.dropTempView(empty)
+        session.sql(f"DROP TABLE IF EXISTS {name}")
+        session.catalog.dropTempView(empty)
 
 
 def purge_members(members: DataFrame, cutoff: datetime) -> DataFrame:

@@ -34,6 +34,7 @@ CASES = [
     (ingest.dedup_order_lines, ingest.DEDUP_ORDER_LINES_SQL),
     (ingest.dedup_members, ingest.DEDUP_MEMBERS_SQL),
     (ingest.replace_order_window, ingest.REPLACE_ORDER_WINDOW_SQL),
+    (ingest.order_lines_quarantine, ingest.ORDER_LINES_QUARANTINE_SQL),
 ]
 
 
@@ -109,9 +110,8 @@ def test_order_pages_match_brute_force(spark, folder):
             r["unit_price"], r["line_total"], r["order_subtotal"], r["member_id"], r["payment_status"],
             r["order_status"], r["payment_method"], r["buyer_name"], r["address"], r["utm_source"]) for r in lines]
     assert sorted(got, key=str) == sorted(want, key=str)
-    from shoplens.sources import pages as pg
-    _, quarantine = pg.extract_order_lines(read_table(spark, tables, "backoffice_pages"))
-    assert {(r["page_id"], r["reason"]) for r in quarantine.collect()} == quarantined
+    got_q = {(r["page_id"], r["reason"]) for r in ingest.page_quarantine(spark, tables).where("kind = 'order'").collect()}
+    assert got_q == quarantined
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -130,6 +130,9 @@ def test_member_pages_match_brute_force(spark, folder):
         mid = int(m.group(1))
         if mid not in best or (p["fetched_at"], p["page_id"]) > (best[mid][0]["fetched_at"], best[mid][0]["page_id"]):
             best[mid] = (p, rec)
+    missing = {p["page_id"] for p in pages if ref.member_page(p["html"]) is None}
+    got_q = {r["page_id"] for r in ingest.page_quarantine(spark, tables).where("kind = 'member'").collect()}
+    assert got_q == missing
     got = {r["member_id"]: r for r in ingest.extract_members_from_pages(spark, tables).collect()}
     assert set(got) == set(best)
     for mid, (p, rec) in best.items():

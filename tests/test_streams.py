@@ -15,7 +15,7 @@ from shoplens.streaming import hourly, members, refresh
 from tests.compare import assert_same_rows, rows_of_spark
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
 def test_refresh_matches_reference(spark, folder):
     tables = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     assert_same_rows(streams.refresh_order_window(spark, tables), tables, streams.REFRESH_ORDER_WINDOW_SQL)
