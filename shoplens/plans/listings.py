@@ -9,6 +9,7 @@ from __future__ import annotations
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoplens.config import DEFAULT
 from shoplens.functions import Period
@@ -16,6 +17,8 @@ from shoplens.operators import reports as rep
 from shoplens.operators import search as srch
 from shoplens.plans.common import REPORTING_DAY, store_lines, store_members
 from shoplens.plans.lines_sql import with_lines, with_members
+from shoplens.sources.exports import read_export_csv, write_csv, write_csv_per_upload
+from shoplens.sources.schemas import MEMBER_EXPORTS, ORDER_EXPORTS
 from shoplens.sources.tables import read_table
 
 # The saved searches of the listings: June 2024, brand D, paid, face masks (面膜);
@@ -107,6 +110,52 @@ def purge_members(spark: SparkSession, tables_dir: str, cutoff: datetime = PURGE
     return purge(store_members(spark, tables_dir), cutoff).select("member_id", "join_ts", "channel", "tier_code")
 
 
+def run_order_search(lines: DataFrame, members: DataFrame, criteria: srch.OrderCriteria,
+                     number: int = 1) -> dict[str, DataFrame]:
+    """The order listing job: one page of matches, the match count and the data's freshness.
+
+    Rejects a start after the end (when the period is built) and unknown
+    status or payment codes (here, before anything runs).
+    """
+    criteria.validate()
+    listing = srch.search_orders(lines, criteria)
+    return {
+        "page": srch.page(listing, number, DEFAULT.order_page_size),
+        "match_count": srch.match_count(criteria.period.scope(lines).where(criteria.predicate()),
+                                        DEFAULT.order_page_size),
+        "freshness": srch.data_freshness(lines, members),
+    }
+
+
+def run_order_report(lines: DataFrame, criteria: srch.OrderCriteria, path: str) -> None:
+    """Write the order report for ``criteria`` as one headed UTF-8 CSV file."""
+    write_csv(rep.order_report(criteria.period.scope(lines).where(criteria.predicate())), path)
+
+
+def run_member_report(members: DataFrame, criteria: srch.MemberCriteria, path: str) -> None:
+    """Write the member report (raw codes, no load sequence) as one headed CSV file."""
+    write_csv(rep.member_report(members.where(criteria.predicate())), path)
+
+
+def run_user_record(spark: SparkSession, members: DataFrame, lines: DataFrame, ids: str, today, path: str) -> None:
+    """Write the user record for an id list as one CSV file, highest member id first."""
+    record = rep.user_record(members, lines, srch.ids_from_text(spark, ids), today)
+    write_csv(record.orderBy(F.col("member_id").desc(), F.col("purchase_ts").asc_nulls_first(),
+                             F.col("line_seq").asc_nulls_first()), path)
+
+
+def run_brand_report(spark: SparkSession, uploads_dir: str, brand: str, out_dir: str) -> None:
+    """Read every uploaded order export (.csv, any case) and write one brand report CSV per upload."""
+    exports = read_export_csv(spark, uploads_dir, ORDER_EXPORTS, upload_column="upload")
+    write_csv_per_upload(rep.brand_report(exports.drop("upload_id"), brand, upload="upload"), out_dir, "upload")
+
+
+def run_messaging_tag_list(spark: SparkSession, uploads_dir: str, out_dir: str) -> None:
+    """Read every uploaded member export and write one (userid, tag1) CSV per upload."""
+    exports = read_export_csv(spark, uploads_dir, MEMBER_EXPORTS, upload_column="upload")
+    write_csv_per_upload(rep.messaging_tag_list(exports, upload="upload"), out_dir, "upload")
+
+
 # --- Reference SQL (DuckDB over the raw stores) ------------------------------------------------
 
 _MATCH = ("purchase_ts >= TIMESTAMP '2024-06-01' AND purchase_ts < TIMESTAMP '2024-07-01' "

@@ -17,7 +17,7 @@ CSV_GLOB = "*.[cC][sS][vV]"
 
 def read_export_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
                     upload_column: str = "upload") -> DataFrame:
-    """Read every ``.csv`` file under ``path``; ``upload_column`` names the source file.
+    """Read every ``.csv`` file under ``path``; ``upload_column`` holds the source file name.
 
     Columns are read as text and, when ``schema`` is given, cast by header
     name to its types (unreadable numbers become NULL).
@@ -26,7 +26,7 @@ def read_export_csv(spark: SparkSession, path: str, schema: T.StructType | None
            .option("encoding", "UTF-8").option("inferSchema", False).option("pathGlobFilter", CSV_GLOB)
            .option("recursiveFileLookup", True)
            .csv(path))
-    raw = raw.withColumn(upload_column, F.col("_metadata.file_path"))
+    raw = raw.withColumn(upload_column, F.col("_metadata.file_name"))
     if schema is None:
         return raw
     cols = [F.col(upload_column)]

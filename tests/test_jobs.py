@@ -160,3 +160,53 @@ def test_purge_overwrites_members(spark, tables_dir, scratch_dir):
     kept = spark.read.parquet(path)
     assert kept.where("join_ts > TIMESTAMP'2024-06-01 00:00:00'").count() == 0
     assert kept.count() == listings.purge_members(spark, tables_dir).count()
+
+
+def test_report_jobs(spark, tables_dir, scratch_dir):
+    from shoplens.plans.common import store_members
+    lines, mems = store_lines(spark, tables_dir), store_members(spark, tables_dir)
+    out = os.path.join(scratch_dir, "user_record")
+    listings.run_user_record(spark, mems, lines, listings.MEMBER_IDS, TODAY, out)
+    with open(glob.glob(os.path.join(out, "*.csv"))[0], encoding="utf-8") as fh:
+        data = list(csv.DictReader(fh))
+    ids = [int(r["member_id"]) for r in data]
+    assert ids == sorted(ids, reverse=True) and set(ids) <= {10000, 10001, 10002}
+    assert len(data) == listings.user_record(spark, tables_dir).count()
+
+    job = listings.run_order_search(lines, mems, listings.ORDER_SEARCH, number=1)
+    assert job["page"].count() <= 60
+    assert job["match_count"].collect()[0]["matches"] == listings.order_search(spark, tables_dir).count()
+    assert job["freshness"].collect()[0]["newest_purchase_ts"] is not None
+
+
+def test_upload_jobs_from_csv(spark, tables_dir, scratch_dir):
+    exports = read_table(spark, tables_dir, "order_exports")
+    folder = os.path.join(scratch_dir, "uploads")
+    _write_upload_csvs([r.asDict() for r in exports.collect()], exports.columns, folder, "upload_id")
+    out = os.path.join(scratch_dir, "brand")
+    listings.run_brand_report(spark, folder, "D", out)
+    uploads = sorted(d for d in os.listdir(out) if d.startswith("upload="))
+    assert len(uploads) == exports.select("upload_id").distinct().count()
+    assert all(len(glob.glob(os.path.join(out, d, "*.csv"))) == 1 for d in uploads)
+    members = read_table(spark, tables_dir, "member_exports")
+    mfolder = os.path.join(scratch_dir, "member_uploads")
+    _write_upload_csvs([r.asDict() for r in members.collect()], members.columns, mfolder, "upload_id")
+    mout = os.path.join(scratch_dir, "tags")
+    listings.run_messaging_tag_list(spark, mfolder, mout)
+    first = glob.glob(os.path.join(mout, "upload=*", "*.csv"))[0]
+    assert open(first, encoding="utf-8").readline().strip() == "userid,tag1"
+
+
+def test_extract_and_dedup_jobs(spark, tables_dir, scratch_dir):
+    from shoplens.sources.schemas import ORDER_LINES
+    out = os.path.join(scratch_dir, "extracted")
+    ingest.run_extract_pages(spark, read_table(spark, tables_dir, "backoffice_pages"), out)
+    lines = spark.read.parquet(os.path.join(out, "order_lines"))
+    assert lines.schema == ORDER_LINES
+    assert lines.count() == ingest.extract_order_lines_from_pages(spark, tables_dir).count()
+    dedup = os.path.join(scratch_dir, "dedup")
+    written = ingest.run_dedup_stores(spark, tables_dir, dedup)
+    store = spark.read.parquet(written["shop_order_lines"])
+    assert len(store.columns) == 27
+    again = ingest.loading.dedup_order_lines(store)
+    assert again.count() == store.count()
