@@ -136,6 +136,17 @@ def member_listing(members: DataFrame, number: int = 1, cfg: ShopConfig = DEFAUL
     return page(with_positions(dated, order), number, per_page).withColumn("position", F.col("position").cast("int"))
 
 
+# Id lists up to this many rows are broadcast to the table they filter;
+# longer lists (e.g. an uploaded file of ids) are joined with a shuffle.
+BROADCAST_ID_LIMIT = 100_000
+
+
+def small_ids(ids: DataFrame) -> DataFrame:
+    """``ids`` de-duplicated, marked for broadcast only when its size is proven small."""
+    distinct = ids.distinct()
+    return F.broadcast(distinct) if distinct.limit(BROADCAST_ID_LIMIT + 1).count() <= BROADCAST_ID_LIMIT else distinct
+
+
 def ids_from_text(spark, text: str) -> DataFrame:
     """Distinct member ids from white-space-separated text; non-numeric tokens are ignored."""
     ids = sorted({int(t) for t in text.split() if t.lstrip("+-").isdigit()})
@@ -144,4 +155,4 @@ def ids_from_text(spark, text: str) -> DataFrame:
 
 def members_by_id(members: DataFrame, ids: DataFrame) -> DataFrame:
     """Members named in ``ids``; unknown ids are ignored and a repeated id gives one row."""
-    return members.join(F.broadcast(ids.distinct()), "member_id", "left_semi")
+    return members.join(small_ids(ids), "member_id", "left_semi")
