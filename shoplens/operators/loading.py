@@ -93,13 +93,26 @@ def load_order_lines(raw: DataFrame, keys: Sequence[str] = ("order_id", "product
     survivors without a readable purchase time or line total go to the
     quarantine ``(line_seq, order_id, reason)`` instead of the output.
     """
-    typed = keep_first(type_order_lines(raw), keys, [F.col("line_seq").asc()])
+    typed = type_order_lines(first_loaded(raw, keys))
     lines = typed.where(is_readable_line()).select(*LINE_COLUMNS)
     quarantine = typed.where(~is_readable_line()).select(
         "line_seq", "order_id", quarantine_reason().alias("reason"))
     return lines, quarantine
 
 
+def first_loaded(raw: DataFrame, keys: Sequence[str] = ("order_id", "product")) -> DataFrame:
+    """Raw rows reduced to the lowest ``line_seq`` per key, keys compared after ``nan`` -> NULL.
+
+    Only the key is normalised before the de-duplication shuffle; the costly
+    text parsing runs after it, spread over the shuffle's partitions and
+    skipping the repeats that are dropped.
+    """
+    text_keys = [k for k in keys if dict(raw.dtypes).get(k) == "string"]
+    keyed = raw.select("*", *[nan_to_null(k).alias(f"_key_{k}") for k in text_keys])
+    part = [f"_key_{k}" if k in text_keys else k for k in keys]
+    return keep_first(keyed, part, [F.col("line_seq").asc()]).drop(*[f"_key_{k}" for k in text_keys])
+
+
 def lines_only(raw: DataFrame) -> DataFrame:
     """The lines of :func:`load_order_lines` without the quarantine."""
     return load_order_lines(raw)[0]

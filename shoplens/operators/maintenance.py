@@ -78,8 +78,14 @@ def window_days(snapshot_date, cfg: ShopConfig = DEFAULT) -> list[date]:
 
 
 def night_rows_as_lines(snapshot_rows: DataFrame, snapshot_date, days: list[date]) -> DataFrame:
-    """One night's typed snapshot rows purchased on ``days``, in the order-line layout."""
-    night = snapshot_rows.where(F.col("snapshot_date") == date_lit(as_date(snapshot_date)))
+    """Typed snapshot rows purchased on ``days``, in the order-line layout.
+
+    ``snapshot_date`` selects one night; ``None`` keeps every night (the
+    caller then picks each day's night).
+    """
+    night = snapshot_rows
+    if snapshot_date is not None:
+        night = snapshot_rows.where(F.col("snapshot_date") == date_lit(as_date(snapshot_date)))
     return _as_lines(night.where(F.col("purchase_day").isin([date_lit(d) for d in days])))
 
 

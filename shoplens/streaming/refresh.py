@@ -51,25 +51,45 @@ def effective_days(night: date, applied: set[date], cfg: ShopConfig = DEFAULT) -
     return days
 
 
+def winning_nights(nights: list[date], applied: set[date], cfg: ShopConfig = DEFAULT) -> dict[date, date]:
+    """Day -> night whose rows the day ends up with, applying ``nights`` oldest first.
+
+    Equivalent to applying each new night in turn: a later night overrides
+    the days it covers, and days covered by an already applied newer night
+    are left alone.  The result is bounded by the nights times the window.
+    """
+    done = set(applied)
+    owner: dict[date, date] = {}
+    for night in sorted(n for n in nights if n not in applied):
+        for day in effective_days(night, done, cfg):
+            owner[day] = night
+        done.add(night)
+    return owner
+
+
 def apply_snapshot_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table_path: str,
                          log_path: str, quarantine_path: str, cfg: ShopConfig = DEFAULT) -> None:
-    """Apply every night of one micro-batch to the table, oldest first."""
+    """Apply the nights of one micro-batch: one write for all the days they restate.
+
+    The nights are only logged after the write, so a batch replayed after a
+    failure computes the same days and rows again and rewrites them.
+    """
     rows, bad = mnt.typed_snapshot_rows(batch)
     bad.write.mode("overwrite").parquet(os.path.join(quarantine_path, f"batch={batch_id}"))
-    rows = rows.persist()
-    try:
-        nights = sorted(r["snapshot_date"] for r in batch.select("snapshot_date").distinct().collect()
-                        if r["snapshot_date"] is not None)
-        for night in nights:
-            applied = _applied_nights(spark, log_path)
-            if night in applied:
-                continue
-            days = effective_days(night, applied, cfg)
-            if days:
-                mnt.write_window(spark, mnt.night_rows_as_lines(rows, night, days), table_path, days)
-            spark.createDataFrame([(night,)], "snapshot_date date").write.mode("append").parquet(log_path)
-    finally:
-        rows.unpersist()
+    nights = sorted(r["snapshot_date"] for r in batch.select("snapshot_date").distinct().collect()
+                    if r["snapshot_date"] is not None)
+    applied = _applied_nights(spark, log_path)
+    fresh = [n for n in nights if n not in applied]
+    if not fresh:
+        return
+    owner = winning_nights(fresh, applied, cfg)
+    if owner:
+        days = sorted(owner)
+        plan = batch.sparkSession.createDataFrame(sorted(owner.items()), "purchase_day date, snapshot_date date")
+        window_rows = (mnt.night_rows_as_lines(rows, None, days)
+                       .join(F.broadcast(plan), ["purchase_day", "snapshot_date"], "left_semi"))
+        mnt.write_window(spark, window_rows, table_path, days)
+    spark.createDataFrame([(n,) for n in fresh], LOG_SCHEMA).write.mode("append").parquet(log_path)
 
 
 def start_refresh(spark: SparkSession, source: str, table_path: str, checkpoint: str,

@@ -59,6 +59,17 @@ def test_member_ingest_restart_appends_nothing_twice(spark, tables_dir, scratch_
     assert spark.read.parquet(table).count() == n
 
 
+def test_winning_nights_match_sequential_application():
+    nights = [date(2024, 6, 24), date(2024, 6, 28), date(2024, 6, 30)]
+    owner = refresh.winning_nights(nights, set())
+    assert owner[date(2024, 6, 5)] == date(2024, 6, 24)
+    assert owner[date(2024, 6, 9)] == date(2024, 6, 28)
+    assert owner[date(2024, 6, 11)] == date(2024, 6, 30)
+    assert min(owner) == date(2024, 6, 5) and max(owner) == date(2024, 6, 30)
+    later = refresh.winning_nights([date(2024, 6, 28)], {date(2024, 6, 30)})
+    assert sorted(later) == [date(2024, 6, 9), date(2024, 6, 10)]
+
+
 def test_late_older_night_only_fills_uncovered_days():
     applied = {date(2024, 6, 30)}
     days = refresh.effective_days(date(2024, 6, 28), applied)
