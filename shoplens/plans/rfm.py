@@ -20,8 +20,8 @@ _YEAR = trailing_year(REPORTING_DAY)
 
 
 def previous_year(period: Period) -> Period:
-    """The same span one year earlier."""
-    return Period(add_months(period.start, -12), add_months(period.end, -12))
+    """The twelve months before ``period`` starts: [start - 12 months, start)."""
+    return Period(add_months(period.start, -12), period.start)
 
 
 def _scores(spark, tables_dir, today):
@@ -164,12 +164,11 @@ RFM_SEGMENT_MEMBERS_SQL = with_lines(_BASE + _QUARTILES + _SCORES + """
 SELECT member_id, buyer_name, last_purchase_ts, recency_days, frequency, monetary, r_score, f_score, m_score
 FROM scores WHERE (r_score, f_score, m_score) IN ((4, 4, 4), (4, 4, 3), (1, 1, 1))""")
 
-_PREV = previous_year(_YEAR)
 
 RFM_COMPARE_SQL = with_lines(_BASE + _QUARTILES + _SCORES + _CELLS + f""",
 cmp AS (SELECT member_id, count(DISTINCT order_id) AS compare_orders, sum(line_total) AS compare_spend FROM lines
   WHERE payment_status = '已付款' AND member_id IS NOT NULL
-    AND purchase_ts >= TIMESTAMP '{_PREV.start}' AND purchase_ts < TIMESTAMP '{_PREV.end}' GROUP BY member_id),
+    AND purchase_ts >= TIMESTAMP '2022-06-30' AND purchase_ts < TIMESTAMP '2023-06-30' GROUP BY member_id),
 agg AS (SELECT r_score, f_score, m_score, count(*) AS customers, sum(frequency) AS orders, sum(monetary) AS spend,
   sum(coalesce(compare_orders, 0)) AS compare_orders, sum(coalesce(compare_spend, 0)) AS compare_spend
   FROM scores LEFT JOIN cmp USING (member_id) GROUP BY 1, 2, 3)
