@@ -5,9 +5,13 @@ the exact ``percentile`` aggregate both funnel every row through one task.
 These helpers do the same work in parallel: the data is range-partitioned
 in sort order, each partition numbers or sums its own rows, and the
 partition totals (one row per partition, so their size is bounded by the
-partition count) are turned into offsets and broadcast back.  Both branches
-of the plan read the same range exchange, which Spark reuses, and the sort
-keys must be a total order so that positions are reproducible on retry.
+partition count) are turned into offsets and broadcast back.
+
+The tagged rows are materialized once (a reliable checkpoint in the
+cluster's checkpoint folder) before the totals are taken: two plan branches
+over the same exchange may be pruned and coalesced differently by adaptive
+execution, and partition ids must mean the same rows in both.  The sort
+keys must be a total order.
 """
 
 from __future__ import annotations
@@ -17,6 +21,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplens.work import materialize
+
 _PID, _LOCAL, _OFFSET = "_part_id", "_part_local", "_part_offset"
 
 
@@ -28,9 +34,9 @@ def _offsets(per_part: DataFrame, total: str) -> DataFrame:
 
 def with_positions(df: DataFrame, order: Sequence[Column | str], name: str = "position") -> DataFrame:
     """Add 1-based global positions in ``order`` (which must be a total order)."""
-    tagged = (df.orderBy(*order)
-              .withColumn(_PID, F.spark_partition_id())
-              .withColumn(_LOCAL, F.monotonically_increasing_id() - F.col(_PID).cast("long") * F.lit(1 << 33)))
+    tagged = materialize(df.orderBy(*order)
+                         .withColumn(_PID, F.spark_partition_id())
+                         .withColumn(_LOCAL, F.monotonically_increasing_id() - F.col(_PID).cast("long") * F.lit(1 << 33)))
     counts = tagged.groupBy(_PID).agg(F.count("*").alias("_n"))
     offsets = _offsets(counts, "_n")
     out = tagged.join(F.broadcast(offsets), _PID)
@@ -39,7 +45,7 @@ def with_positions(df: DataFrame, order: Sequence[Column | str], name: str = "po
 
 def with_running_total(df: DataFrame, order: Sequence[str], weight: str, name: str) -> DataFrame:
     """Inclusive running total of ``weight`` in global ``order`` (a total order of columns)."""
-    tagged = df.repartitionByRange(*order).withColumn(_PID, F.spark_partition_id())
+    tagged = materialize(df.repartitionByRange(*order).withColumn(_PID, F.spark_partition_id()))
     local_w = Window.partitionBy(_PID).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     local = tagged.withColumn("_local_total", F.sum(weight).over(local_w))
     per_part = tagged.groupBy(_PID).agg(F.sum(weight).alias("_part_total"))

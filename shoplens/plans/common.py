@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-import os
-import tempfile
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.operators.loading import lines_only, load_members
 from shoplens.sources.tables import read_table
+from shoplens.work import fresh_folder, materialize, work_root
+
+__all__ = ["REPORTING_DAY", "fresh_folder", "materialize", "store_lines", "store_members", "work_root",
+           "write_csv_file", "write_json_records"]
 
 # Reporting day of the registered dashboard queries: the shop's stores hold
 # purchases up to 2024-06-30, so the dashboards are computed "as of" the
@@ -43,36 +45,3 @@ def write_csv_file(df: DataFrame, path: str, mode: str = "overwrite") -> None:
        .option("quoteAll", False).option("escape", '"')
        .csv(path))
 
-
-def work_root(spark: SparkSession) -> str:
-    """Folder for checkpoints and intermediate tables.
-
-    It is the cluster's shared ``spark.checkpoint.dir``.  Only when that is
-    unset and Spark runs in local mode (tests, a laptop) is a fresh private
-    folder created and registered as the checkpoint folder.
-    """
-    conf_dir = spark.conf.get("spark.checkpoint.dir", None)
-    if not conf_dir:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        conf_dir = jdir.get() if jdir.isDefined() else None
-    if conf_dir:
-        return conf_dir
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
-        raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-    local = tempfile.mkdtemp(prefix="shoplens-")
-    spark.sparkContext.setCheckpointDir(local)
-    spark.conf.set("spark.checkpoint.dir", local)
-    return local
-
-
-def fresh_folder(spark: SparkSession, label: str) -> str:
-    """A new, unused folder under :func:`work_root` for one run of a job."""
-    root = work_root(spark)
-    if root.startswith("file:"):
-        root = root[len("file:"):]
-    if "://" in root:
-        import uuid
-        return f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex}"
-    os.makedirs(root, exist_ok=True)
-    return tempfile.mkdtemp(prefix=f"{label}-", dir=root)

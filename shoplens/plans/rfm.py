@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shoplens.functions import Period, add_months, trailing_year
 from shoplens.functions.calendar import as_date
 from shoplens.operators import rfm as ops
-from shoplens.plans.common import REPORTING_DAY, store_lines, write_json_records
+from shoplens.plans.common import REPORTING_DAY, materialize, store_lines, write_json_records
 from shoplens.plans.lines_sql import with_lines
 
 # Cells whose members the segment detail lists by default: the best
@@ -24,8 +24,13 @@ def previous_year(period: Period) -> Period:
     return Period(add_months(period.start, -12), period.start)
 
 
+def _base(spark, tables_dir, today) -> DataFrame:
+    """The per-member base, written once: quartiles, scores and cells all read it."""
+    return materialize(ops.rfm_base(store_lines(spark, tables_dir), trailing_year(today)))
+
+
 def _scores(spark, tables_dir, today):
-    base = ops.rfm_base(store_lines(spark, tables_dir), trailing_year(today))
+    base = _base(spark, tables_dir, today)
     return base, ops.rfm_scores(base, ops.rfm_quartiles(base))
 
 
@@ -34,7 +39,7 @@ def rfm_base(spark: SparkSession, tables_dir: str, today=REPORTING_DAY) -> DataF
 
 
 def rfm_quartiles(spark: SparkSession, tables_dir: str, today=REPORTING_DAY) -> DataFrame:
-    return ops.rfm_quartiles(rfm_base(spark, tables_dir, today))
+    return ops.rfm_quartiles(_base(spark, tables_dir, today))
 
 
 def rfm_quartiles_approx(spark: SparkSession, tables_dir: str, today=REPORTING_DAY) -> DataFrame:
@@ -65,7 +70,7 @@ def rfm_segment_members(spark: SparkSession, tables_dir: str, today=REPORTING_DA
 def rfm_compare(spark: SparkSession, tables_dir: str, today=REPORTING_DAY) -> DataFrame:
     lines = store_lines(spark, tables_dir)
     period = trailing_year(today)
-    base = ops.rfm_base(lines, period)
+    base = materialize(ops.rfm_base(lines, period))
     scores = ops.rfm_scores(base, ops.rfm_quartiles(base))
     return ops.rfm_compare(spark, lines, scores, previous_year(period))
 
@@ -74,9 +79,10 @@ def run_rfm_analysis(spark: SparkSession, lines: DataFrame, out_dir: str, period
                      vs_period: Period | None = None) -> dict[str, str]:
     """Write quartiles, cell metrics, comparisons and member scores as JSON records.
 
-    The scored members are cached once and reused by every output.
+    The per-member base is written once to the checkpoint folder and the
+    scored members are cached; every output reuses them.
     """
-    base = ops.rfm_base(lines, period)
+    base = materialize(ops.rfm_base(lines, period))
     quartiles = ops.rfm_quartiles(base).cache()
     scores = ops.rfm_scores(base, quartiles).cache()
     outputs = {
