@@ -106,6 +106,21 @@ def brand_monthly_revenue(spark: SparkSession, lines: DataFrame, period: Period,
     return densify(agg, buckets, ["month", "brand"], {"revenue": 0, "orders": 0}).orderBy("month", "brand")
 
 
+def source_monthly_revenue(lines: DataFrame, period: Period, cfg: ShopConfig = DEFAULT) -> DataFrame:
+    """Paid revenue and distinct orders per (month, campaign source).
+
+    Sources are compared lower-cased with outer white space removed, so
+    'Google ' and 'google' are one source; lines without a source are
+    grouped under NULL.  Only (month, source) pairs with lines appear.
+    """
+    source = F.nullif(F.lower(F.regexp_replace(F.col("utm_source"), r"^\s+|\s+$", "")), F.lit(""))
+    return (paid_lines(lines, period, cfg)
+            .groupBy(month_of().alias("month"), source.alias("utm_source"))
+            .agg(F.sum("line_total").cast(MONEY).alias("revenue"),
+                 F.count_distinct("order_id").alias("orders"))
+            .orderBy("month", "utm_source"))
+
+
 # --- Rankings -------------------------------------------------------------------------------
 
 def latest_value(column: str) -> Column:

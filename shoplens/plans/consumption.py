@@ -65,6 +65,11 @@ def brand_monthly_revenue(spark: SparkSession, tables_dir: str, today=REPORTING_
     return ops.brand_monthly_revenue(spark, store_lines(spark, tables_dir), twelve_calendar_months(today))
 
 
+def utm_source_monthly_revenue(spark: SparkSession, tables_dir: str, today=REPORTING_DAY) -> DataFrame:
+    """Paid revenue and orders per campaign source and month over twelve calendar months."""
+    return ops.source_monthly_revenue(store_lines(spark, tables_dir), twelve_calendar_months(today))
+
+
 def top_by_spend(spark: SparkSession, tables_dir: str, today=REPORTING_DAY) -> DataFrame:
     return ops.top_by_spend(store_lines(spark, tables_dir), twelve_calendar_months(today))
 
@@ -180,6 +185,13 @@ SELECT s.month, s.brand, CAST(coalesce(revenue, 0) AS DECIMAL(18,2)) AS revenue,
 FROM spine s LEFT JOIN agg USING (month, brand)""")
 
 
+UTM_SOURCE_MONTHLY_REVENUE_SQL = with_lines(f"""
+SELECT date_trunc('month', purchase_ts)::DATE AS month,
+  nullif(lower(regexp_replace(utm_source, '^\\s+|\\s+$', '', 'g')), '') AS utm_source,
+  CAST(sum(line_total) AS DECIMAL(18,2)) AS revenue, CAST(count(DISTINCT order_id) AS BIGINT) AS orders
+FROM lines WHERE {_paid_in(_TWELVE)} GROUP BY 1, 2""")
+
+
 def _ranking_sql(period, measure_sql: str, name: str, price_filter: str) -> str:
     return with_lines(f""",
 scoped AS (SELECT * FROM lines WHERE {_paid_in(period)} AND member_id IS NOT NULL {price_filter}),

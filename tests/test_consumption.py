@@ -27,6 +27,7 @@ CASES = [
     (plan.top_by_items_per_order, plan.TOP_BY_ITEMS_PER_ORDER_SQL),
     (plan.top_by_order_value, plan.TOP_BY_ORDER_VALUE_SQL),
     (plan.top_by_spend_last_months, plan.TOP_BY_SPEND_LAST_MONTHS_SQL),
+    (plan.utm_source_monthly_revenue, plan.UTM_SOURCE_MONTHLY_REVENUE_SQL),
 ]
 
 
