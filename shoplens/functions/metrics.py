@@ -115,3 +115,44 @@ def count_tag(count, tag: str) -> Column:
 
 def in_values(c, values: Sequence) -> Column:
     return as_col(c).isin(list(values))
+
+
+def time_bucket(ts, unit: str) -> Column:
+    """Hour of day (0-23), calendar day, or first day of the month of a timestamp."""
+    ts = as_col(ts)
+    if unit == "hour":
+        return F.hour(ts)
+    if unit == "day":
+        return F.to_date(ts)
+    if unit == "month":
+        return F.trunc(F.to_date(ts), "month")
+    raise ValueError(f"unknown time unit: {unit!r}")
+
+
+def days_between(a, b) -> Column:
+    """Absolute difference in calendar days between two dates or timestamps."""
+    return F.abs(F.datediff(F.to_date(as_col(a)), F.to_date(as_col(b))))
+
+
+def county_of(address) -> Column:
+    """The first three characters of an address; blank for store pickup ('＝＝...')."""
+    first = F.substring(as_col(address), 1, 3)
+    return F.when(first.contains("＝＝"), F.lit("")).otherwise(first)
+
+
+def escape_html(c) -> Column:
+    """Escape text for HTML: & first, then < > and quotes."""
+    c = as_col(c)
+    for char, entity in (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;"), ('"', "&quot;"), ("'", "&#39;")):
+        c = F.replace(c, F.lit(char), F.lit(entity))
+    return c
+
+
+def strip_label(c, prefix: str = "", suffix: str = "") -> Column:
+    """Text without a fixed prefix and suffix (each removed only when present)."""
+    c = as_col(c)
+    if prefix:
+        c = F.when(c.startswith(prefix), c.substr(F.lit(len(prefix) + 1), F.char_length(c))).otherwise(c)
+    if suffix:
+        c = F.when(c.endswith(suffix), c.substr(F.lit(1), F.char_length(c) - F.lit(len(suffix)))).otherwise(c)
+    return c

@@ -39,6 +39,26 @@ def member_report(matches: DataFrame) -> DataFrame:
     return matches.drop("member_seq", "position")
 
 
+def drop_personal_columns(exports: DataFrame, cfg: ShopConfig = DEFAULT) -> DataFrame:
+    """Remove the buyer, recipient and invoice contact columns of an order export."""
+    return exports.drop(*[c for c in cfg.export_contact_columns if c in exports.columns])
+
+
+def filter_brand(df: DataFrame, brand: str, sku: str = "sku") -> DataFrame:
+    """Rows whose SKU starts with the brand letter (case-sensitive; NULL never matches)."""
+    return df.where(F.coalesce(brand_of(sku) == F.lit(brand), F.lit(False)))
+
+
+def drop_blank(df: DataFrame, column: str) -> DataFrame:
+    """Rows whose ``column`` is neither NULL nor the empty string."""
+    return df.where(F.nullif(F.col(column), F.lit("")).isNotNull())
+
+
+def distinct_keys(df: DataFrame, *keys: str) -> DataFrame:
+    """Distinct values of ``keys`` (e.g. order or member ids)."""
+    return df.select(*keys).distinct()
+
+
 def brand_report(exports: DataFrame, brand: str, cfg: ShopConfig = DEFAULT, upload: str = "upload_id") -> DataFrame:
     """One brand's export rows without contact columns, plus each upload's subtotal total.
 
@@ -46,7 +66,7 @@ def brand_report(exports: DataFrame, brand: str, cfg: ShopConfig = DEFAULT, uplo
     (case-sensitive; NULL or empty SKUs never match); exact repeats stay.
     Every upload gets a total row, 0 when nothing matched.
     """
-    kept = exports.drop(*[c for c in cfg.export_contact_columns if c in exports.columns])
+    kept = drop_personal_columns(exports, cfg)
     matched = F.coalesce(brand_of("sku") == F.lit(brand), F.lit(False))
     rows = kept.where(matched).withColumn("is_total", F.lit(False))
     totals = (kept.groupBy(upload)
@@ -64,7 +84,7 @@ def messaging_tag_list(exports: DataFrame, tag: str | None = None, cfg: ShopConf
     exact repeats stay.
     """
     tag = cfg.repurchase_tag if tag is None else tag
-    kept = exports.where(F.col("line_user_id").isNotNull() & (F.col("line_user_id") != ""))
+    kept = drop_blank(exports, "line_user_id")
     return kept.select(upload, F.col("line_user_id").alias("userid"), count_tag("purchase_count", tag).alias("tag1"))
 
 

@@ -39,12 +39,42 @@ def read_export_csv(spark: SparkSession, path: str, schema: T.StructType | None
     return raw.select(*cols)
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """One headed UTF-8 CSV file (no index column) under the folder ``path``."""
+def write_csv(df: DataFrame, path: str, mode: str = "overwrite", labels: dict[str, str] | None = None) -> None:
+    """One headed UTF-8 CSV file (no index column) under the folder ``path``.
+
+    ``labels`` maps column names to display headers (e.g. Chinese titles).
+    """
+    if labels:
+        df = df.withColumnsRenamed({k: v for k, v in labels.items() if k in df.columns})
     (df.coalesce(1).write.mode(mode).option("header", True).option("encoding", "UTF-8")
        .option("escape", '"').csv(path))
 
 
+def append_rows(df: DataFrame, path: str) -> None:
+    """Append rows to a Parquet table (ingested records)."""
+    df.write.mode("append").parquet(path)
+
+
+def project(df: DataFrame, drop_first: int = 0, rename: dict[str, str] | None = None,
+            keep: list[str] | None = None) -> DataFrame:
+    """Drop the first ``drop_first`` columns, rename, then keep (and order) ``keep``."""
+    out = df.select(*df.columns[drop_first:])
+    if rename:
+        out = out.withColumnsRenamed(rename)
+    return out.select(*keep) if keep else out
+
+
+def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """Pad and type a ragged record set to ``schema``: missing columns NULL, unreadable values NULL."""
+    cols = []
+    for field in schema.fields:
+        if field.name in df.columns:
+            cols.append(F.col(field.name).try_cast(field.dataType).alias(field.name))
+        else:
+            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
+    return df.select(*cols)
+
+
 def write_csv_per_upload(df: DataFrame, path: str, upload_column: str, mode: str = "overwrite") -> None:
     """One headed CSV per upload: ``<path>/<upload_column>=<id>/part-*.csv``.
 
