@@ -115,7 +115,7 @@ def run_consumption_report(spark: SparkSession, lines: DataFrame, out_dir: str,
     return written
 
 
-# --- Reference SQL (DuckDB over the raw stores) ------------------------------------------------
+# --- Expected results as SQL (DuckDB over the raw stores) ------------------------------------------------
 
 def _paid_in(period) -> str:
     return (f"payment_status = '已付款' AND purchase_ts >= TIMESTAMP '{period.start}' "

@@ -106,7 +106,7 @@ def _write_all(outputs: dict[str, DataFrame], out_dir: str) -> dict[str, str]:
     return written
 
 
-# --- Reference SQL (DuckDB over the raw stores) ------------------------------------------------
+# --- Expected results as SQL (DuckDB over the raw stores) ------------------------------------------------
 
 ORDER_TOTALS_SQL = with_lines("""
 SELECT order_id, arg_max_null(member_id, (purchase_ts, line_seq)) AS member_id, max(purchase_ts) AS purchase_ts,

@@ -1,6 +1,6 @@
 """DuckDB SQL that types the raw stores the same way the Spark loaders do.
 
-The dashboard queries carry reference SQL used by the test-suite: an
+The dashboard queries carry expected-result SQL used by the test-suite: an
 independent statement of what each query returns, evaluated by DuckDB over
 the raw tables registered as views under their store names.  These common
 table expressions restate the loading rules (``nan`` to NULL, money and time

@@ -156,7 +156,7 @@ def run_messaging_tag_list(spark: SparkSession, uploads_dir: str, out_dir: str)
     write_csv_per_upload(rep.messaging_tag_list(exports, upload="upload"), out_dir, "upload")
 
 
-# --- Reference SQL (DuckDB over the raw stores) ------------------------------------------------
+# --- Expected results as SQL (DuckDB over the raw stores) ------------------------------------------------
 
 _MATCH = ("purchase_ts >= TIMESTAMP '2024-06-01' AND purchase_ts < TIMESTAMP '2024-07-01' "
           "AND substr(sku, 1, 1) = 'D' AND contains(lower(payment_status), lower('已付款')) "

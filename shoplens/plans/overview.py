@@ -77,7 +77,7 @@ def run_daily_overview(spark: SparkSession, lines: DataFrame, members: DataFrame
     return written
 
 
-# --- Reference SQL (DuckDB over the raw stores) ------------------------------------------------
+# --- Expected results as SQL (DuckDB over the raw stores) ------------------------------------------------
 
 _DAYS = "TIMESTAMP '2024-06-29 00:00:00'", "TIMESTAMP '2024-07-01 00:00:00'"
 _HOURS = ("SELECT CAST(d AS DATE) AS day, CAST(h AS INTEGER) AS hour FROM "

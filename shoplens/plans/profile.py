@@ -61,7 +61,7 @@ def run_customer_profile(spark: SparkSession, lines: DataFrame, members: DataFra
     return written
 
 
-# --- Reference SQL (DuckDB over the raw stores) ------------------------------------------------
+# --- Expected results as SQL (DuckDB over the raw stores) ------------------------------------------------
 
 _IN_PERIOD = (f"purchase_ts >= TIMESTAMP '{_PERIOD.start}' AND purchase_ts < TIMESTAMP '{_PERIOD.end}'")
 _PAID = f"payment_status = '已付款' AND {_IN_PERIOD} AND member_id IS NOT NULL"

@@ -107,7 +107,7 @@ def period_for(today) -> Period:
     return trailing_year(as_date(today))
 
 
-# --- Reference SQL (DuckDB over the raw stores) ------------------------------------------------
+# --- Expected results as SQL (DuckDB over the raw stores) ------------------------------------------------
 
 _BASE = f""",
 base AS (SELECT member_id, max(purchase_ts) AS last_purchase_ts,

@@ -57,7 +57,7 @@ def streaming_hourly_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hourly.read_hours(spark, os.path.join(work, "state"))
 
 
-# --- Reference SQL (DuckDB over the raw stores) ------------------------------------------------
+# --- Expected results as SQL (DuckDB over the raw stores) ------------------------------------------------
 
 STREAMING_HOURLY_SALES_SQL = """WITH typed AS (
   SELECT order_id, product, line_seq,

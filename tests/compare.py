@@ -1,4 +1,4 @@
-"""Compare a Spark result with reference SQL evaluated by DuckDB on the same raw tables."""
+"""Compare a Spark result with expected-result SQL evaluated by DuckDB on the same raw tables."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Consumption dashboard against its reference SQL and hand-checked rows."""
+"""Consumption dashboard against its expected-result SQL and hand-checked rows."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Daily overview and customer profile against reference SQL and laws."""
+"""Daily overview and customer profile against expected-result SQL and laws."""
 
 from __future__ import annotations
 
