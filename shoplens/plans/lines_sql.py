@@ -110,3 +110,15 @@ def ratio_sql(n: str, d: str, scale: int = 2, on_zero: str = "0") -> str:
     q = f"sign({big}) * ((2 * abs({big}) + {den}) // (2 * {den}))"
     return (f"CASE WHEN coalesce({d}, 0) = 0 THEN CAST({on_zero} AS DECIMAL(18,2)) "
             f"ELSE CAST(CAST({q} AS DECIMAL(38,0)) / {unit} AS DECIMAL(18,2)) END")
+
+
+def rational_sql(num: str, den: str, scale: int = 2) -> str:
+    """num / den rounded half up (away from zero) to ``scale`` places; both are integer expressions.
+
+    NULL when ``den`` is 0.
+    """
+    unit = 10 ** scale
+    n, d = f"CAST(({num}) AS HUGEINT) * {unit}", f"CAST(({den}) AS HUGEINT)"
+    q = f"sign({n}) * sign({d}) * ((2 * abs({n}) + abs({d})) // (2 * abs({d})))"
+    return (f"CASE WHEN ({den}) = 0 THEN NULL "
+            f"ELSE CAST(CAST({q} AS DECIMAL(38,0)) / {unit} AS DECIMAL(18,2)) END")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.operators import overview as ops
 from shoplens.plans.common import REPORTING_DAY, store_lines, store_members, write_json_records
-from shoplens.plans.lines_sql import ratio_sql, with_lines, with_members
+from shoplens.plans.lines_sql import rational_sql, ratio_sql, with_lines, with_members
 
 
 def daily_overview(spark: SparkSession, tables_dir: str, today=REPORTING_DAY) -> DataFrame:
@@ -117,3 +117,59 @@ spine AS (
     (VALUES ('First party'), ('LINE'), ('臉書')) v(c))
 SELECT s.day, s.channel, CAST(coalesce(signups, 0) AS BIGINT) AS signups
 FROM spine s LEFT JOIN agg USING (day, channel)""")
+
+DAILY_OVERVIEW_SQL = f"""
+SELECT s.day, s.hour, s.revenue, s.orders, s.order_value, g.signups
+FROM ({HOURLY_SALES_SQL}) s JOIN ({HOURLY_SIGNUPS_SQL}) g USING (day, hour)"""
+
+HOURLY_COMPARISON_SQL = f"""WITH o AS ({DAILY_OVERVIEW_SQL}),
+b AS (SELECT * FROM o WHERE day = DATE '2024-06-29'), y AS (SELECT * FROM o WHERE day = DATE '2024-06-30')
+SELECT hour, b.revenue AS revenue_before, y.revenue AS revenue_yesterday,
+  CAST((b.revenue + y.revenue) / 2 AS DECIMAL(18,2)) AS revenue_mid,
+  b.orders AS orders_before, y.orders AS orders_yesterday,
+  CAST(CAST(b.orders + y.orders AS DECIMAL(20,2)) / 2 AS DECIMAL(18,2)) AS orders_mid,
+  b.signups AS signups_before, y.signups AS signups_yesterday,
+  CAST(CAST(b.signups + y.signups AS DECIMAL(20,2)) / 2 AS DECIMAL(18,2)) AS signups_mid
+FROM b JOIN y USING (hour)"""
+
+SERIES_PEAKS_SQL = f"""
+SELECT max(revenue) AS peak_revenue, max(orders) AS peak_orders, max(order_value) AS peak_order_value,
+  max(signups) AS peak_signups, (SELECT max(signups) FROM ({SIGNUPS_BY_CHANNEL_SQL}) c) AS peak_channel_signups
+FROM ({DAILY_OVERVIEW_SQL}) o"""
+
+# Day totals in cents and counts, then exact rational percentage changes.
+_TOTALS = f""",
+t AS (SELECT
+  CAST(round(coalesce(sum(CASE WHEN CAST(purchase_ts AS DATE) = DATE '2024-06-29' THEN line_total END), 0) * 100)
+    AS HUGEINT) AS rb,
+  CAST(round(coalesce(sum(CASE WHEN CAST(purchase_ts AS DATE) = DATE '2024-06-30' THEN line_total END), 0) * 100)
+    AS HUGEINT) AS ry,
+  count(DISTINCT CASE WHEN CAST(purchase_ts AS DATE) = DATE '2024-06-29' THEN order_id END) AS ob,
+  count(DISTINCT CASE WHEN CAST(purchase_ts AS DATE) = DATE '2024-06-30' THEN order_id END) AS oy,
+  (SELECT count(*) FROM members WHERE CAST(join_ts AS DATE) = DATE '2024-06-29') AS sb,
+  (SELECT count(*) FROM members WHERE CAST(join_ts AS DATE) = DATE '2024-06-30') AS sy
+  FROM lines WHERE purchase_ts >= {_DAYS[0]} AND purchase_ts < {_DAYS[1]})"""
+
+DAY_OVER_DAY_SQL = with_lines(_TOTALS + f"""
+SELECT 'revenue' AS metric, CAST(rb / 100.0 AS DECIMAL(18,2)) AS day_before, CAST(ry / 100.0 AS DECIMAL(18,2)) AS yesterday,
+  {rational_sql('(ry - rb) * 100', 'rb')} AS change_pct FROM t
+UNION ALL
+SELECT 'orders', CAST(ob AS DECIMAL(18,2)), CAST(oy AS DECIMAL(18,2)), {rational_sql('(oy - ob) * 100', 'ob')} FROM t
+UNION ALL
+SELECT 'order_value',
+  CASE WHEN ob = 0 THEN CAST(0 AS DECIMAL(18,2)) ELSE {rational_sql('rb', 'ob * 100')} END,
+  CASE WHEN oy = 0 THEN CAST(0 AS DECIMAL(18,2)) ELSE {rational_sql('ry', 'oy * 100')} END,
+  CASE WHEN ob = 0 OR rb = 0 THEN NULL WHEN oy = 0 THEN CAST(-100 AS DECIMAL(18,2))
+    ELSE {rational_sql('(ry * ob - rb * oy) * 100', 'rb * oy')} END FROM t
+UNION ALL
+SELECT 'signups', CAST(sb AS DECIMAL(18,2)), CAST(sy AS DECIMAL(18,2)), {rational_sql('(sy - sb) * 100', 'sb')} FROM t""",
+    members=True)
+
+FORMATTED_HEADLINES_SQL = f"""
+SELECT metric,
+  CASE WHEN metric IN ('revenue', 'order_value') THEN '$' || CAST(yesterday AS VARCHAR)
+       ELSE CAST(CAST(yesterday AS BIGINT) AS VARCHAR) END AS yesterday_text,
+  CASE WHEN change_pct IS NULL THEN NULL
+       WHEN change_pct > 0 THEN '+' || CAST(change_pct AS VARCHAR) || '%'
+       ELSE CAST(change_pct AS VARCHAR) || '%' END AS change_text
+FROM ({DAY_OVER_DAY_SQL}) d"""

@@ -109,3 +109,11 @@ per_member AS (SELECT member_id, count(DISTINCT order_id) AS orders, min(purchas
 SELECT p.member_id, CAST(orders AS BIGINT) AS orders, first_purchase_ts, last_purchase_ts,
   m.channel, m.sex_code, m.birthday
 FROM per_member p JOIN members m USING (member_id)""", members=True)
+
+CUSTOMER_PROFILE_SQL = f"""
+SELECT 'month' AS view, strftime(month, '%Y-%m-%d') AS bucket,
+  CAST(row_number() OVER (ORDER BY month) AS INTEGER) AS display_order, customers
+FROM ({MONTHLY_CUSTOMERS_SQL}) m
+UNION ALL SELECT 'county', county, display_order, customers FROM ({CUSTOMERS_BY_COUNTY_SQL}) c
+UNION ALL SELECT 'age', band, display_order, customers FROM ({CUSTOMERS_BY_AGE_SQL}) a
+UNION ALL SELECT 'sex', sex, display_order, customers FROM ({CUSTOMERS_BY_SEX_SQL}) s"""

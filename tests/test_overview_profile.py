@@ -20,6 +20,12 @@ CASES = [
     (profile.customers_by_age, profile.CUSTOMERS_BY_AGE_SQL),
     (profile.customers_by_sex, profile.CUSTOMERS_BY_SEX_SQL),
     (profile.purchasing_members, profile.PURCHASING_MEMBERS_SQL),
+    (profile.customer_profile, profile.CUSTOMER_PROFILE_SQL),
+    (overview.daily_overview, overview.DAILY_OVERVIEW_SQL),
+    (overview.hourly_comparison, overview.HOURLY_COMPARISON_SQL),
+    (overview.series_peaks, overview.SERIES_PEAKS_SQL),
+    (overview.day_over_day, overview.DAY_OVER_DAY_SQL),
+    (overview.formatted_headlines, overview.FORMATTED_HEADLINES_SQL),
 ]
 
 
