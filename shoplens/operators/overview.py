@@ -25,7 +25,6 @@ from shoplens.functions import (
     ratio,
     yesterday,
 )
-from shoplens.functions.calendar import as_date
 from shoplens.operators.spine import day_hour_spine, densify, spine
 
 MONEY = "decimal(18,2)"
@@ -177,7 +176,3 @@ def formatted_headlines(changes: DataFrame) -> DataFrame:
     money = F.col("metric").isin("revenue", "order_value")
     text = F.when(money, format_money("yesterday")).otherwise(F.col("yesterday").cast("bigint").cast("string"))
     return changes.select("metric", text.alias("yesterday_text"), format_change("change_pct").alias("change_text"))
-
-
-def reporting_year(today) -> int:
-    return as_date(today).year
