@@ -34,9 +34,17 @@ def order_report(matches: DataFrame) -> DataFrame:
         "line_total", F.col("line_total").cast(MONEY))
 
 
-def member_report(matches: DataFrame) -> DataFrame:
-    """All matching members without the load sequence, codes left raw."""
-    return matches.drop("member_seq", "position")
+def member_report(matches: DataFrame, labelled: bool = False) -> DataFrame:
+    """All matching members without the load sequence.
+
+    The file keeps the raw codes; ``labelled`` adds the listing's tier and
+    sex labels next to them.
+    """
+    report = matches.drop("member_seq", "position")
+    if labelled:
+        from shoplens.operators.search import member_labels
+        report = member_labels(report)
+    return report
 
 
 def drop_personal_columns(exports: DataFrame, cfg: ShopConfig = DEFAULT) -> DataFrame:

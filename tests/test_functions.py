@@ -73,3 +73,14 @@ def test_table_helpers(spark):
     assert rep.drop_blank(raw, "line_user_id").count() == 1
     assert project(raw, drop_first=1, rename={"sku": "SKU"}, keep=["SKU", "buyer"]).columns == ["SKU", "buyer"]
     assert rep.distinct_keys(raw, "sku").count() == 2
+
+
+def test_member_report_labels(spark):
+    from shoplens.sources.schemas import MEMBERS
+    rows = [(1, 1, "5", None, "a", None, "1", None, None, None, None, None, "LINE"),
+            (2, 2, None, None, "b", None, None, None, None, None, None, None, None)]
+    df = spark.createDataFrame(rows, MEMBERS)
+    raw = rep.member_report(df)
+    assert "member_seq" not in raw.columns and "tier_label" not in raw.columns
+    got = {r["member_id"]: (r["tier_label"], r["sex_label"]) for r in rep.member_report(df, labelled=True).collect()}
+    assert got == {1: ("白金", "女"), 2: ("黃金", "男")}
