@@ -8,10 +8,14 @@ across batches, so each micro-batch records its newly counted lines and
 recomputes only the months it touched, overwriting those month partitions
 of the result table.
 
-State lives in two tables: ``counted`` (every first arrival, readable or
-not, keyed by order and product) and ``hours`` (the result, partitioned by
-month).  Both writes are keyed by the batch, so a batch replayed after a
-failure rewrites the same files instead of counting twice.
+State lives in three tables: ``keys`` (every (order_id, product) counted so
+far, partitioned by order-id block), ``counted`` (the counted lines,
+partitioned by month, for recomputing hours) and ``hours`` (the result,
+partitioned by month).  Order ids grow over time, so a batch of new lines
+falls into a few recent blocks and only those blocks of ``keys`` are read to
+reject repeats - the per-batch cost follows the batch, not the history.
+All writes are keyed by the batch, so a batch replayed after a failure
+rewrites the same files instead of counting twice.
 """
 
 from __future__ import annotations
@@ -29,6 +33,10 @@ from shoplens.sources.schemas import RAW_ORDER_LINES
 COUNTED_SCHEMA = ("order_id bigint, product string, line_seq bigint, hour_start timestamp_ntz, "
                   "line_total decimal(18,2), readable boolean, month date, batch_id bigint")
 HOURS_SCHEMA = "hour_start timestamp_ntz, revenue decimal(18,2), orders bigint, lines bigint, month date"
+KEYS_SCHEMA = "order_id bigint, product string, block bigint, batch_id bigint"
+
+# Orders per block of the key table (order ids are assigned in increasing order).
+ORDER_BLOCK = 100_000
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -55,23 +63,34 @@ def first_arrivals(batch: DataFrame) -> DataFrame:
         F.trunc(F.to_date(hour), "month").alias("month"))
 
 
-def apply_lines_batch(spark: SparkSession, batch: DataFrame, batch_id: int, state_dir: str) -> None:
+def apply_lines_batch(spark: SparkSession, batch: DataFrame, batch_id: int, state_dir: str,
+                      block_size: int = ORDER_BLOCK) -> None:
     """Count the batch's first arrivals and recompute the months they touch.
 
-    Lines counted by earlier batches block their repeats; the batch's own
-    rows are written to (month, batch) partitions with dynamic overwrite, so
-    a replay of the same batch replaces them rather than adding to them.
+    Keys counted by earlier batches block their repeats; only the order-id
+    blocks present in the batch are read.  The batch's own rows are written
+    to (block, batch) and (month, batch) partitions with dynamic overwrite,
+    so a replay of the same batch replaces them rather than adding to them.
     """
+    keys_path = os.path.join(state_dir, "keys")
     counted_path, hours_path = os.path.join(state_dir, "counted"), os.path.join(state_dir, "hours")
-    seen = (read_state(spark, counted_path, COUNTED_SCHEMA)
-            .where(F.col("batch_id") < batch_id).select("order_id", "product"))
-    arrivals = first_arrivals(batch)
-    key = (arrivals["order_id"] == seen["order_id"]) & arrivals["product"].eqNullSafe(seen["product"])
-    new = arrivals.join(seen, key, "left_anti").withColumn("batch_id", F.lit(batch_id).cast("bigint")).persist()
+    arrivals = first_arrivals(batch).withColumn("block", F.floor(F.col("order_id") / block_size).cast("bigint"))
+    arrivals = arrivals.persist()
     try:
-        (new.hint("rebalance", "month").write.mode("overwrite")
+        blocks = [r["block"] for r in arrivals.select("block").distinct().collect() if r["block"] is not None]
+        seen = (read_state(spark, keys_path, KEYS_SCHEMA)
+                .where(F.col("block").isin(blocks) & (F.col("batch_id") < batch_id))
+                .select("order_id", "product"))
+        key = (arrivals["order_id"] == seen["order_id"]) & arrivals["product"].eqNullSafe(seen["product"])
+        new = (arrivals.join(seen, key, "left_anti")
+               .withColumn("batch_id", F.lit(batch_id).cast("bigint")).persist())
+        (new.select("order_id", "product", "block", "batch_id").hint("rebalance", "block")
+            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy("block", "batch_id").parquet(keys_path))
+        (new.drop("block").hint("rebalance", "month").write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic").partitionBy("month", "batch_id").parquet(counted_path))
         months = sorted(r["month"] for r in new.where("readable").select("month").distinct().collect())
+        new.unpersist()
         if not months:
             return
         touched = (read_state(spark, counted_path, COUNTED_SCHEMA)
@@ -85,15 +104,17 @@ def apply_lines_batch(spark: SparkSession, batch: DataFrame, batch_id: int, stat
               .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
               .partitionBy("month").parquet(hours_path))
     finally:
-        new.unpersist()
+        arrivals.unpersist()
 
 
 def start_hourly_sales(spark: SparkSession, source: str, state_dir: str, checkpoint: str,
-                       glob: str | None = None) -> StreamingQuery:
+                       glob: str | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Start the hourly-sales stream over order-line files under ``source`` (``availableNow``)."""
     reader = spark.readStream.schema(RAW_ORDER_LINES)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(source)
 
     def each(batch: DataFrame, batch_id: int) -> None:

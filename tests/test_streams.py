@@ -75,3 +75,24 @@ def test_late_older_night_only_fills_uncovered_days():
     days = refresh.effective_days(date(2024, 6, 28), applied)
     assert days == [date(2024, 6, 9), date(2024, 6, 10)]
     assert refresh.effective_days(date(2024, 6, 30), set())[0] == date(2024, 6, 11)
+
+
+def test_hourly_sales_over_several_batches(spark, tables_dir, scratch_dir):
+    """Repeats arriving in a later batch than their first row are not counted twice."""
+    raw = read_table(spark, tables_dir, "shop_order_lines")
+    cut = raw.approxQuantile("line_seq", [0.5], 0.0)[0]
+    landing = os.path.join(scratch_dir, "landing")
+    raw.where(f"line_seq <= {cut}").coalesce(1).write.parquet(os.path.join(landing, "a"))
+    raw.where(f"line_seq > {cut}").coalesce(1).write.parquet(os.path.join(landing, "b"))
+    source = os.path.join(scratch_dir, "source")
+    os.makedirs(source)
+    import glob as _glob
+    import shutil
+    for name in ("a", "b"):
+        part = _glob.glob(os.path.join(landing, name, "*.parquet"))[0]
+        shutil.copy(part, os.path.join(source, f"{name}.parquet"))
+    state, cp = os.path.join(scratch_dir, "state"), os.path.join(scratch_dir, "cp")
+    hourly.start_hourly_sales(spark, source, state, cp, max_files_per_trigger=1).awaitTermination()
+    batches = {p.split("batch_id=")[1] for p in _glob.glob(os.path.join(state, "keys", "*", "batch_id=*"))}
+    assert batches == {"0", "1"}
+    assert_same_rows(hourly.read_hours(spark, state), tables_dir, streams.STREAMING_HOURLY_SALES_SQL)
