@@ -26,6 +26,8 @@ def read_export_csv(spark: SparkSession, path: str, schema: T.StructType | None
            .option("encoding", "UTF-8").option("inferSchema", False).option("pathGlobFilter", CSV_GLOB)
            .option("recursiveFileLookup", True)
            .csv(path))
+    # Spreadsheet exports often start with a byte-order mark, which would stick to the first header.
+    raw = raw.withColumnsRenamed({c: c.lstrip("\ufeff") for c in raw.columns if c.startswith("\ufeff")})
     raw = raw.withColumn(upload_column, F.col("_metadata.file_name"))
     if schema is None:
         return raw

@@ -84,3 +84,16 @@ def test_member_report_labels(spark):
     assert "member_seq" not in raw.columns and "tier_label" not in raw.columns
     got = {r["member_id"]: (r["tier_label"], r["sex_label"]) for r in rep.member_report(df, labelled=True).collect()}
     assert got == {1: ("白金", "女"), 2: ("黃金", "男")}
+
+
+def test_csv_upload_with_byte_order_mark(spark, scratch_dir):
+    import os
+
+    from shoplens.sources.exports import read_export_csv
+    # made-up upload rows for the test, written the way a spreadsheet saves them
+    with open(os.path.join(scratch_dir, "export.CSV"), "w", encoding="utf-8-sig", newline="") as fh:
+        fh.write('upload_id,order_no,sku,note,subtotal\n1,10,D1,"a, ""quoted""\nnote",120\n')
+    df = read_export_csv(spark, scratch_dir, ORDER_EXPORTS)
+    row = df.first()
+    assert row["order_no"] == 10 and row["sku"] == "D1" and row["subtotal"] == 120
+    assert row["note"] == 'a, "quoted"\nnote' and row["upload"] == "export.CSV"
