@@ -96,3 +96,40 @@ def test_hourly_sales_over_several_batches(spark, tables_dir, scratch_dir):
     batches = {p.split("batch_id=")[1] for p in _glob.glob(os.path.join(state, "keys", "*", "batch_id=*"))}
     assert batches == {"0", "1"}
     assert_same_rows(hourly.read_hours(spark, state), tables_dir, streams.STREAMING_HOURLY_SALES_SQL)
+
+
+def test_refresh_night_by_night_with_restart_and_redelivery(spark, tables_dir, scratch_dir):
+    """Nights arrive as separate files; the job restarts halfway; one night is delivered again late."""
+    import glob as _glob
+    import shutil
+
+    from shoplens.operators.loading import write_order_lines
+    from shoplens.plans.common import store_lines
+
+    snaps = read_table(spark, tables_dir, "order_snapshots")
+    nights = sorted(r[0] for r in snaps.select("snapshot_date").distinct().collect())
+    landing = os.path.join(scratch_dir, "landing")
+    for night in nights:
+        snaps.where(f"snapshot_date = DATE'{night}'").coalesce(1).write.parquet(os.path.join(landing, str(night)))
+
+    def deliver(name, night):
+        part = _glob.glob(os.path.join(landing, str(night), "*.parquet"))[0]
+        shutil.copy(part, os.path.join(source, name))
+
+    source = os.path.join(scratch_dir, "source")
+    os.makedirs(source)
+    table = os.path.join(scratch_dir, "order_lines")
+    write_order_lines(refresh.initial_table(store_lines(spark, tables_dir)), table)
+    cp = os.path.join(scratch_dir, "cp")
+    for i, night in enumerate(nights[:3]):
+        deliver(f"{i:02d}.parquet", night)
+    refresh.start_refresh(spark, source, table, cp).awaitTermination()
+    for i, night in enumerate(nights[3:], start=3):
+        deliver(f"{i:02d}.parquet", night)
+    deliver("99.parquet", nights[2])
+    # the same checkpoint continues where the first run stopped
+    refresh.start_refresh(spark, source, table, cp).awaitTermination()
+    got = spark.read.parquet(table).select(*streams.REFRESH_COLUMNS)
+    assert_same_rows(got, tables_dir, streams.REFRESH_ORDER_WINDOW_SQL)
+    applied = sorted(r[0] for r in spark.read.parquet(table.rstrip("/") + "_applied_nights").collect())
+    assert applied == nights
