@@ -16,16 +16,16 @@ def work_root(spark: SparkSession) -> str:
     laptop) is a fresh private folder created for it.
     """
     sc = spark.sparkContext
-    jdir = sc._jsc.sc().getCheckpointDir()
-    if jdir.isDefined():
-        return jdir.get()
+    current = sc.getCheckpointDir()
+    if current:
+        return current
     conf_dir = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not conf_dir:
         if not sc.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
         conf_dir = tempfile.mkdtemp(prefix="shoplens-")
     sc.setCheckpointDir(conf_dir)
-    return sc._jsc.sc().getCheckpointDir().get()
+    return sc.getCheckpointDir()
 
 
 def fresh_folder(spark: SparkSession, label: str) -> str:
