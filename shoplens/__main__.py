@@ -67,23 +67,29 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--state", required=True)
     p.add_argument("--checkpoint", required=True)
 
+    for name in ("load", "dashboards", "extract-pages"):
+        sub.choices[name].add_argument("--overwrite", action="store_true",
+                                       help="replace existing outputs (by default an existing output is kept and the job stops)")
     args = parser.parse_args(argv)
+    mode = "overwrite" if getattr(args, "overwrite", False) else "errorifexists"
     spark = _session()
     if args.job == "load":
         ingest.run_load_order_lines(spark, args.tables, os.path.join(args.out, "order_lines"),
-                                    os.path.join(args.out, "order_lines_quarantine"))
-        ingest.run_load_members(spark, args.tables, os.path.join(args.out, "members"))
+                                    os.path.join(args.out, "order_lines_quarantine"), mode)
+        ingest.run_load_members(spark, args.tables, os.path.join(args.out, "members"), mode)
     elif args.job == "dashboards":
         lines = spark.read.parquet(os.path.join(args.warehouse, "order_lines"))
         mems = spark.read.parquet(os.path.join(args.warehouse, "members"))
-        consumption.run_consumption_report(spark, lines, os.path.join(args.out, "consumption"), args.today)
-        overview.run_daily_overview(spark, lines, mems, os.path.join(args.out, "overview"), args.today)
-        profile.run_customer_profile(spark, lines, mems, os.path.join(args.out, "profile"), args.today)
-        customers.run_new_vs_returning(spark, lines, os.path.join(args.out, "customers"), trailing_year(args.today))
-        customers.run_repurchase_analysis(spark, lines, os.path.join(args.out, "repurchase"), args.today)
-        rfm.run_rfm_analysis(spark, lines, os.path.join(args.out, "rfm"), trailing_year(args.today))
+        out = args.out
+        consumption.run_consumption_report(spark, lines, os.path.join(out, "consumption"), args.today, mode=mode)
+        overview.run_daily_overview(spark, lines, mems, os.path.join(out, "overview"), args.today, mode=mode)
+        profile.run_customer_profile(spark, lines, mems, os.path.join(out, "profile"), args.today, mode=mode)
+        customers.run_new_vs_returning(spark, lines, os.path.join(out, "customers"), trailing_year(args.today),
+                                       mode=mode)
+        customers.run_repurchase_analysis(spark, lines, os.path.join(out, "repurchase"), args.today, mode=mode)
+        rfm.run_rfm_analysis(spark, lines, os.path.join(out, "rfm"), trailing_year(args.today), mode=mode)
     elif args.job == "extract-pages":
-        ingest.run_extract_pages(spark, read_table(spark, args.tables, "backoffice_pages"), args.out)
+        ingest.run_extract_pages(spark, read_table(spark, args.tables, "backoffice_pages"), args.out, mode)
     elif args.job == "refresh":
         refresh.start_refresh(spark, args.snapshots, args.table, args.checkpoint).awaitTermination()
     elif args.job == "ingest-members":

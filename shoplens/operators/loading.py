@@ -167,10 +167,10 @@ def cluster_by_day(lines: DataFrame) -> DataFrame:
     return lines.hint("rebalance", "purchase_day")
 
 
-def write_order_lines(lines: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_order_lines(lines: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write the lines as Parquet partitioned by purchase day."""
     cluster_by_day(lines).write.mode(mode).partitionBy("purchase_day").parquet(path)
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     df.write.mode(mode).parquet(path)

@@ -11,7 +11,7 @@ from shoplens.sources.tables import read_table
 from shoplens.work import fresh_folder, materialize, work_root
 
 __all__ = ["REPORTING_DAY", "fresh_folder", "materialize", "store_lines", "store_members", "work_root",
-           "write_csv_file", "write_json_records"]
+           "write_json_records"]
 
 # Reporting day of the registered dashboard queries: the shop's stores hold
 # purchases up to 2024-06-30, so the dashboards are computed "as of" the
@@ -29,19 +29,11 @@ def store_members(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_members(read_table(spark, tables_dir, "shop_members"))
 
 
-def write_json_records(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """JSON lines, one object per row; non-ASCII text is written as UTF-8, unescaped."""
-    df.write.mode(mode).option("encoding", "UTF-8").json(path)
-
-
-def write_csv_file(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """A headed UTF-8 CSV report (one part file), with no index column.
+def write_json_records(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """JSON lines, one object per row; non-ASCII text is written as UTF-8, unescaped.
 
-    Quotes are escaped by doubling them so that standard CSV readers round
-    trip commas, quotes and line breaks inside cells.
+    An existing output is kept (the write fails) unless ``mode`` says otherwise.
     """
-    (df.coalesce(1).write.mode(mode)
-       .option("header", True).option("encoding", "UTF-8")
-       .option("quoteAll", False).option("escape", '"')
-       .csv(path))
+    df.write.mode(mode).option("encoding", "UTF-8").json(path)
+
 

@@ -92,7 +92,7 @@ def top_by_spend_last_months(spark: SparkSession, tables_dir: str, today=REPORTI
 
 
 def run_consumption_report(spark: SparkSession, lines: DataFrame, out_dir: str, today,
-                           cfg: ShopConfig = DEFAULT) -> dict[str, str]:
+                           cfg: ShopConfig = DEFAULT, mode: str = "errorifexists") -> dict[str, str]:
     """Write the consumption dashboard as JSON records; returns the written folders.
 
     ``lines`` is the loaded order-line table; the period is derived from
@@ -110,7 +110,7 @@ def run_consumption_report(spark: SparkSession, lines: DataFrame, out_dir: str,
     written = {}
     for name, df in outputs.items():
         path = os.path.join(out_dir, name)
-        write_json_records(df.coalesce(1), path)
+        write_json_records(df.coalesce(1), path, mode)
         written[name] = path
     return written
 

@@ -61,7 +61,7 @@ def new_returning_share(spark: SparkSession, tables_dir: str, today=REPORTING_DA
     return ret.new_returning_share(spark, store_lines(spark, tables_dir), trailing_year(today))
 
 
-def run_new_vs_returning(spark: SparkSession, lines: DataFrame, out_dir: str, period) -> dict[str, str]:
+def run_new_vs_returning(spark: SparkSession, lines: DataFrame, out_dir: str, period, mode: str = "errorifexists") -> dict[str, str]:
     """Write the monthly rows, counts, return rate and shares as JSON records for ``period``."""
     outputs = {
         "monthly": ret.new_returning_monthly(spark, lines, period),
@@ -69,7 +69,7 @@ def run_new_vs_returning(spark: SparkSession, lines: DataFrame, out_dir: str, pe
         "return_rate": ret.return_rate(lines, period),
         "share": ret.new_returning_share(spark, lines, period),
     }
-    return _write_all(outputs, out_dir)
+    return _write_all(outputs, out_dir, mode)
 
 
 def purchase_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -88,20 +88,20 @@ def repurchase_analysis(spark: SparkSession, tables_dir: str, today=REPORTING_DA
     return rep.repurchase_analysis(store_lines(spark, tables_dir), today)
 
 
-def run_repurchase_analysis(spark: SparkSession, lines: DataFrame, out_dir: str, today) -> dict[str, str]:
+def run_repurchase_analysis(spark: SparkSession, lines: DataFrame, out_dir: str, today, mode: str = "errorifexists") -> dict[str, str]:
     """Write the histogram rows and the numbered cycle rows as JSON records."""
     outputs = {
         "histogram": rep.repurchase_histogram(spark, lines),
         "cycles": rep.repurchase_analysis(lines, today),
     }
-    return _write_all(outputs, out_dir)
+    return _write_all(outputs, out_dir, mode)
 
 
-def _write_all(outputs: dict[str, DataFrame], out_dir: str) -> dict[str, str]:
+def _write_all(outputs: dict[str, DataFrame], out_dir: str, mode: str = "errorifexists") -> dict[str, str]:
     written = {}
     for name, df in outputs.items():
         path = os.path.join(out_dir, name)
-        write_json_records(df, path)
+        write_json_records(df, path, mode)
         written[name] = path
     return written
 

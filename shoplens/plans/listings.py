@@ -127,33 +127,36 @@ def run_order_search(lines: DataFrame, members: DataFrame, criteria: srch.OrderC
     }
 
 
-def run_order_report(lines: DataFrame, criteria: srch.OrderCriteria, path: str) -> None:
+def run_order_report(lines: DataFrame, criteria: srch.OrderCriteria, path: str, mode: str = "errorifexists") -> None:
     """Write the order report for ``criteria`` as one headed UTF-8 CSV file."""
-    write_csv(rep.order_report(criteria.period.scope(lines).where(criteria.predicate())), path)
+    write_csv(rep.order_report(criteria.period.scope(lines).where(criteria.predicate())), path, mode)
 
 
-def run_member_report(members: DataFrame, criteria: srch.MemberCriteria, path: str) -> None:
+def run_member_report(members: DataFrame, criteria: srch.MemberCriteria, path: str,
+                      mode: str = "errorifexists") -> None:
     """Write the member report (raw codes, no load sequence) as one headed CSV file."""
-    write_csv(rep.member_report(members.where(criteria.predicate())), path)
+    write_csv(rep.member_report(members.where(criteria.predicate())), path, mode)
 
 
-def run_user_record(spark: SparkSession, members: DataFrame, lines: DataFrame, ids: str, today, path: str) -> None:
+def run_user_record(spark: SparkSession, members: DataFrame, lines: DataFrame, ids: str, today, path: str,
+                    mode: str = "errorifexists") -> None:
     """Write the user record for an id list as one CSV file, highest member id first."""
     record = rep.user_record(members, lines, srch.ids_from_text(spark, ids), today)
     write_csv(record.orderBy(F.col("member_id").desc(), F.col("purchase_ts").asc_nulls_first(),
-                             F.col("line_seq").asc_nulls_first()), path)
+                             F.col("line_seq").asc_nulls_first()), path, mode)
 
 
-def run_brand_report(spark: SparkSession, uploads_dir: str, brand: str, out_dir: str) -> None:
+def run_brand_report(spark: SparkSession, uploads_dir: str, brand: str, out_dir: str,
+                     mode: str = "errorifexists") -> None:
     """Read every uploaded order export (.csv, any case) and write one brand report CSV per upload."""
     exports = read_export_csv(spark, uploads_dir, ORDER_EXPORTS, upload_column="upload")
-    write_csv_per_upload(rep.brand_report(exports.drop("upload_id"), brand, upload="upload"), out_dir, "upload")
+    write_csv_per_upload(rep.brand_report(exports.drop("upload_id"), brand, upload="upload"), out_dir, "upload", mode)
 
 
-def run_messaging_tag_list(spark: SparkSession, uploads_dir: str, out_dir: str) -> None:
+def run_messaging_tag_list(spark: SparkSession, uploads_dir: str, out_dir: str, mode: str = "errorifexists") -> None:
     """Read every uploaded member export and write one (userid, tag1) CSV per upload."""
     exports = read_export_csv(spark, uploads_dir, MEMBER_EXPORTS, upload_column="upload")
-    write_csv_per_upload(rep.messaging_tag_list(exports, upload="upload"), out_dir, "upload")
+    write_csv_per_upload(rep.messaging_tag_list(exports, upload="upload"), out_dir, "upload", mode)
 
 
 # --- Expected results as SQL (DuckDB over the raw stores) ------------------------------------------------

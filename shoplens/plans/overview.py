@@ -55,7 +55,7 @@ def hourly_comparison(spark: SparkSession, tables_dir: str, today=REPORTING_DAY)
 
 
 def run_daily_overview(spark: SparkSession, lines: DataFrame, members: DataFrame, out_dir: str,
-                       today) -> dict[str, str]:
+                       today, mode: str = "errorifexists") -> dict[str, str]:
     """Write the overview's hourly rows, day-over-day changes, channel sign-ups and peaks as JSON."""
     overview = ops.daily_overview(spark, lines, members, today).cache()
     channels = ops.signups_by_channel(spark, members, today).cache()
@@ -69,7 +69,7 @@ def run_daily_overview(spark: SparkSession, lines: DataFrame, members: DataFrame
     try:
         for name, df in outputs.items():
             path = os.path.join(out_dir, name)
-            write_json_records(df.coalesce(1), path)
+            write_json_records(df.coalesce(1), path, mode)
             written[name] = path
     finally:
         overview.unpersist()

@@ -51,12 +51,12 @@ def customer_profile(spark: SparkSession, tables_dir: str, today=REPORTING_DAY)
 
 
 def run_customer_profile(spark: SparkSession, lines: DataFrame, members: DataFrame, out_dir: str,
-                         today) -> dict[str, str]:
+                         today, mode: str = "errorifexists") -> dict[str, str]:
     """Write the four profile views as JSON records."""
     written = {}
     for name, df in zip(("monthly", "county", "age", "sex"), _views(spark, lines, members, today)):
         path = os.path.join(out_dir, name)
-        write_json_records(df.coalesce(1), path)
+        write_json_records(df.coalesce(1), path, mode)
         written[name] = path
     return written
 

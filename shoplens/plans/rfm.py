@@ -76,7 +76,7 @@ def rfm_compare(spark: SparkSession, tables_dir: str, today=REPORTING_DAY) -> Da
 
 
 def run_rfm_analysis(spark: SparkSession, lines: DataFrame, out_dir: str, period: Period,
-                     vs_period: Period | None = None) -> dict[str, str]:
+                     vs_period: Period | None = None, mode: str = "errorifexists") -> dict[str, str]:
     """Write quartiles, cell metrics, comparisons and member scores as JSON records.
 
     The per-member base is written once to the checkpoint folder and the
@@ -95,7 +95,7 @@ def run_rfm_analysis(spark: SparkSession, lines: DataFrame, out_dir: str, period
     try:
         for name, df in outputs.items():
             path = os.path.join(out_dir, name)
-            write_json_records(df, path)
+            write_json_records(df, path, mode)
             written[name] = path
     finally:
         scores.unpersist()

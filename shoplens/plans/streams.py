@@ -40,7 +40,7 @@ def ingest_new_members(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = fresh_folder(spark, "members")
     table = os.path.join(work, "members")
     stored = store_members(spark, tables_dir)
-    stored.write.mode("overwrite").parquet(table)
+    stored.write.parquet(table)
     query = members.start_member_ingest(spark, tables_dir, table, os.path.join(work, "checkpoint"),
                                         glob="backoffice_pages.parquet")
     query.awaitTermination()

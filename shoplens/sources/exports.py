@@ -14,6 +14,9 @@ from pyspark.sql import types as T
 
 CSV_GLOB = "*.[cC][sS][vV]"
 
+# Writers keep an existing output (the write fails) unless the caller passes
+# mode="overwrite": replacing a folder is the caller's decision.
+
 
 def read_export_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
                     upload_column: str = "upload") -> DataFrame:
@@ -41,7 +44,7 @@ def read_export_csv(spark: SparkSession, path: str, schema: T.StructType | None
     return raw.select(*cols)
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite", labels: dict[str, str] | None = None) -> None:
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", labels: dict[str, str] | None = None) -> None:
     """One headed UTF-8 CSV file (no index column) under the folder ``path``.
 
     ``labels`` maps column names to display headers (e.g. Chinese titles).
@@ -77,7 +80,7 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*cols)
 
 
-def write_csv_per_upload(df: DataFrame, path: str, upload_column: str, mode: str = "overwrite") -> None:
+def write_csv_per_upload(df: DataFrame, path: str, upload_column: str, mode: str = "errorifexists") -> None:
     """One headed CSV per upload: ``<path>/<upload_column>=<id>/part-*.csv``.
 
     Rows are clustered by upload first, so each upload's rows are written by
@@ -87,6 +90,6 @@ def write_csv_per_upload(df: DataFrame, path: str, upload_column: str, mode: str
        .option("header", True).option("encoding", "UTF-8").option("escape", '"').csv(path))
 
 
-def write_json(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_json(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """JSON lines with non-ASCII text written as UTF-8 (not escaped)."""
     df.write.mode(mode).option("encoding", "UTF-8").json(path)

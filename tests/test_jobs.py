@@ -34,8 +34,12 @@ def test_load_then_dashboards(spark, tables_dir, scratch_dir):
     assert any(d.startswith("purchase_day=") for d in os.listdir(os.path.join(warehouse, "order_lines")))
     loaded = spark.read.parquet(os.path.join(warehouse, "order_lines"))
     assert loaded.count() == store_lines(spark, tables_dir).count()
-    # re-running the load leaves the same table
-    main(["load", "--tables", tables_dir, "--out", warehouse])
+    # an existing output is kept unless replacing it is asked for
+    import pytest
+    with pytest.raises(Exception):
+        main(["load", "--tables", tables_dir, "--out", warehouse])
+    # re-running the load with --overwrite leaves the same table
+    main(["load", "--tables", tables_dir, "--out", warehouse, "--overwrite"])
     assert sorted(rows_of_spark(spark.read.parquet(os.path.join(warehouse, "members")))) == sorted(
         rows_of_spark(ingest.load_members(spark, tables_dir)))
 
