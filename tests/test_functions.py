@@ -24,6 +24,7 @@ from shoplens.sources.schemas import ORDER_EXPORTS
 
 
 def test_parsers(spark):
+    # made-up raw values for the test, deliberately malformed ones included
     rows = [("$1,200", "3", "2024-06-01 10:05"), ("-$150", " 4", "2024-06-01 10:05:07"), (" $12.5 ", "1.5", "0000-00-00 00:00"),
             ("$1,2O0", "nan", "nan"), ("nan", None, "2024-02-30 10:00"), (None, "-2", "2024-06-01")]
     df = spark.createDataFrame(rows, "m string, q string, t string")
@@ -52,6 +53,7 @@ def test_bands_and_ratios(spark):
 
 
 def test_text_helpers(spark):
+    # made-up address, label and text values for the test
     df = spark.createDataFrame([("＝＝門市", "a<b & 'c'", "會員編號：10222", "2024-06-01 10:00", "2024-05-30 23:00")],
                                "addr string, t string, label string, a string, b string")
     row = df.select(county_of("addr").alias("c"), escape_html("t").alias("e"),
@@ -64,6 +66,7 @@ def test_text_helpers(spark):
 
 
 def test_table_helpers(spark):
+    # made-up export rows for the test
     raw = spark.createDataFrame([("1", "D1", "x", "", "5"), ("2", "d1", "y", "U1", None)],
                                 "order_no string, sku string, buyer string, line_user_id string, subtotal string")
     typed = conform(raw, ORDER_EXPORTS)
@@ -77,6 +80,7 @@ def test_table_helpers(spark):
 
 def test_member_report_labels(spark):
     from shoplens.sources.schemas import MEMBERS
+    # made-up members for the test
     rows = [(1, 1, "5", None, "a", None, "1", None, None, None, None, None, "LINE"),
             (2, 2, None, None, "b", None, None, None, None, None, None, None, None)]
     df = spark.createDataFrame(rows, MEMBERS)

@@ -59,6 +59,7 @@ def test_search_rejects_bad_input():
 def test_wildcards_are_literal(spark):
     from shoplens.sources.schemas import ORDER_LINES
     t = datetime(2024, 6, 2, 10, 0)
+    # made-up lines for the test
     rows = [(1, "100% cotton", "D1", 1, Decimal(1), Decimal(1), None, 1, None, None, None, None, None, None,
              None, "已付款", None, None, None, None, None, t, None, None, None, None, 1, t.date()),
             (2, "cotton_x", "D1", 1, Decimal(1), Decimal(1), None, 2, None, None, None, None, None, None,
