@@ -56,7 +56,9 @@ def read_state(spark: SparkSession, path: str, schema: str) -> DataFrame:
 def first_arrivals(batch: DataFrame) -> DataFrame:
     """The batch's lowest-``line_seq`` row per (order_id, product), typed, with its hour."""
     typed = keep_first(type_order_lines(batch), ["order_id", "product"], [F.col("line_seq").asc()])
-    hour = F.date_trunc("hour", F.col("purchase_ts")).cast("timestamp_ntz")
+    ts = F.col("purchase_ts")
+    # built from the wall-clock fields, so no session time zone is involved
+    hour = F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
     return typed.select(
         "order_id", "product", "line_seq", hour.alias("hour_start"), "line_total",
         (F.col("purchase_ts").isNotNull() & F.col("line_total").isNotNull()).alias("readable"),

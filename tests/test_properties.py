@@ -53,3 +53,26 @@ def test_load_keeps_every_row_somewhere(spark, odd_tables_dir):
     first = loading.first_loaded(raw)
     assert lines.count() + quarantine.count() == first.count()
     assert lines.select("line_seq").intersect(quarantine.select("line_seq")).count() == 0
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, tables_dir):
+    from shoplens.operators import overview as ov
+    from shoplens.plans.common import store_members
+    from shoplens.streaming.hourly import first_arrivals
+
+    def views():
+        lines, members = store_lines(spark, tables_dir), store_members(spark, tables_dir)
+        raw = read_table(spark, tables_dir, "shop_order_lines")
+        return (sorted(rows_of_spark(ov.daily_overview(spark, lines, members, TODAY)), key=str),
+                sorted(rows_of_spark(cons.monthly_consumption(spark, lines, twelve_calendar_months(TODAY))), key=str),
+                sorted(rows_of_spark(first_arrivals(raw).select("hour_start")), key=str))
+
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        base = views()
+        for zone in ("America/New_York", "Asia/Taipei"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            assert views() == base
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
