@@ -62,7 +62,7 @@ def monthly_consumption(spark: SparkSession, lines: DataFrame, period: Period,
         ratio("items", "item_orders").alias("items_per_order"),
         ratio("revenue", "orders").alias("order_value"),
         ratio("revenue", "customers").alias("revenue_per_customer"),
-    ).orderBy("month")
+    )
 
 
 def consumption_summary(lines: DataFrame, period: Period, cfg: ShopConfig = DEFAULT) -> DataFrame:
@@ -103,7 +103,7 @@ def brand_monthly_revenue(spark: SparkSession, lines: DataFrame, period: Period,
            .agg(F.sum("line_total").cast(MONEY).alias("revenue"),
                 F.count_distinct("order_id").alias("orders")))
     buckets = spine(spark, [(m, b) for m in period.months() for b in cfg.brands], "month date, brand string")
-    return densify(agg, buckets, ["month", "brand"], {"revenue": 0, "orders": 0}).orderBy("month", "brand")
+    return densify(agg, buckets, ["month", "brand"], {"revenue": 0, "orders": 0})
 
 
 def source_monthly_revenue(lines: DataFrame, period: Period, cfg: ShopConfig = DEFAULT) -> DataFrame:
@@ -117,8 +117,7 @@ def source_monthly_revenue(lines: DataFrame, period: Period, cfg: ShopConfig = D
     return (paid_lines(lines, period, cfg)
             .groupBy(month_of().alias("month"), source.alias("utm_source"))
             .agg(F.sum("line_total").cast(MONEY).alias("revenue"),
-                 F.count_distinct("order_id").alias("orders"))
-            .orderBy("month", "utm_source"))
+                 F.count_distinct("order_id").alias("orders")))
 
 
 # --- Rankings -------------------------------------------------------------------------------

@@ -65,8 +65,7 @@ def daily_overview(spark: SparkSession, lines: DataFrame, members: DataFrame, to
     sales = hourly_sales(spark, lines, today)
     signups = hourly_signups(spark, members, today)
     return (sales.join(signups, ["day", "hour"])
-            .select("day", "hour", "revenue", "orders", "order_value", "signups")
-            .orderBy("day", "hour"))
+            .select("day", "hour", "revenue", "orders", "order_value", "signups"))
 
 
 def _day_totals(spark: SparkSession, lines: DataFrame, members: DataFrame, today) -> DataFrame:
@@ -133,7 +132,7 @@ def signups_by_channel(spark: SparkSession, members: DataFrame, today, days: int
            .groupBy(F.to_date("join_ts").alias("day"), "channel")
            .agg(F.count("*").alias("signups")))
     buckets = spine(spark, [(d, c) for d in period.day_list() for c in cfg.channels], "day date, channel string")
-    return densify(agg, buckets, ["day", "channel"], {"signups": 0}).orderBy("day", "channel")
+    return densify(agg, buckets, ["day", "channel"], {"signups": 0})
 
 
 def series_peaks(overview: DataFrame, channel_signups: DataFrame) -> DataFrame:
@@ -168,7 +167,7 @@ def hourly_comparison(overview: DataFrame, today) -> DataFrame:
         "hour", "revenue_before", "revenue_yesterday", mid("revenue_before", "revenue_yesterday").alias("revenue_mid"),
         "orders_before", "orders_yesterday", mid("orders_before", "orders_yesterday").alias("orders_mid"),
         "signups_before", "signups_yesterday", mid("signups_before", "signups_yesterday").alias("signups_mid"),
-    ).orderBy("hour")
+    )
 
 
 def formatted_headlines(changes: DataFrame) -> DataFrame:

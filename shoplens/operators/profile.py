@@ -26,7 +26,7 @@ def monthly_customers(spark: SparkSession, lines: DataFrame, period: Period, cfg
     agg = (paying_member_lines(lines, period, cfg)
            .groupBy(month_of().alias("month"))
            .agg(F.count_distinct("member_id").alias("customers")))
-    return densify(agg, month_spine(spark, period.months()), ["month"], {"customers": 0}).orderBy("month")
+    return densify(agg, month_spine(spark, period.months()), ["month"], {"customers": 0})
 
 
 def customers_by_county(spark: SparkSession, lines: DataFrame, period: Period, cfg: ShopConfig = DEFAULT) -> DataFrame:
@@ -43,7 +43,7 @@ def customers_by_county(spark: SparkSession, lines: DataFrame, period: Period, c
                   .groupBy("key")
                   .agg(F.count_distinct("member_id").alias("customers")))
     return (densify(per_county, counties, ["key"], {"customers": 0})
-            .select("county", "display_order", "customers").orderBy("display_order"))
+            .select("county", "display_order", "customers"))
 
 
 def purchasing_member_ids(lines: DataFrame, period: Period) -> DataFrame:
@@ -87,7 +87,7 @@ def customers_by_age(spark: SparkSession, lines: DataFrame, members: DataFrame,
     bands = spark.range(1, count + 1).select(F.col("id").cast("int").alias("display_order"))
     bands = bands.withColumn("band", band_label("display_order", width))
     return (densify(agg, bands, ["display_order"], {"customers": 0})
-            .select("band", "display_order", "customers").orderBy("display_order"))
+            .select("band", "display_order", "customers"))
 
 
 def customers_by_sex(spark: SparkSession, lines: DataFrame, members: DataFrame, period: Period) -> DataFrame:
@@ -98,7 +98,7 @@ def customers_by_sex(spark: SparkSession, lines: DataFrame, members: DataFrame,
            .where(F.col("sex_code").isin(list(SEX_WORDS)))
            .groupBy("sex_code").agg(F.count_distinct("member_id").alias("customers")))
     return (densify(agg, codes, ["sex_code"], {"customers": 0})
-            .select("sex", "display_order", "customers").orderBy("display_order"))
+            .select("sex", "display_order", "customers"))
 
 
 def customer_profile(monthly: DataFrame, county: DataFrame, age: DataFrame, sex: DataFrame) -> DataFrame:

@@ -88,7 +88,7 @@ def new_returning_monthly(spark: SparkSession, lines: DataFrame, period: Period,
            .groupBy(month_of().alias("month"), "label")
            .agg(F.sum("total").cast(MONEY).alias("revenue"), F.count("*").alias("orders")))
     buckets = spine(spark, [(m, lab) for m in period.months() for lab in LABELS], "month date, label string")
-    return densify(agg, buckets, ["month", "label"], {"revenue": 0, "orders": 0}).orderBy("month", "label")
+    return densify(agg, buckets, ["month", "label"], {"revenue": 0, "orders": 0})
 
 
 def new_returning_share(spark: SparkSession, lines: DataFrame, period: Period,
@@ -103,4 +103,4 @@ def new_returning_share(spark: SparkSession, lines: DataFrame, period: Period,
         "label", "revenue", "orders",
         percent("revenue", F.sum("revenue").over(both)).alias("revenue_pct"),
         percent("orders", F.sum("orders").over(both)).alias("orders_pct"),
-    ).orderBy("label")
+    )

@@ -69,9 +69,7 @@ def rfm_quartiles(base: DataFrame) -> DataFrame:
     qs = pct.groupBy("dimension").agg(*[F.max(F.when(F.col("p") == p, F.col("percentile"))).alias(f"q{i + 1}")
                                          for i, p in enumerate(QUARTILES)])
     ext = values.groupBy("dimension").agg(F.min("value").alias("min"), F.max("value").alias("max"))
-    order = F.when(F.col("dimension") == "recency", 1).when(F.col("dimension") == "frequency", 2).otherwise(3)
-    return (ext.join(qs, "dimension").select("dimension", "min", "q1", "q2", "q3", "max")
-            .orderBy(order))
+    return ext.join(qs, "dimension").select("dimension", "min", "q1", "q2", "q3", "max")
 
 
 def rfm_quartiles_approx(base: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -125,7 +123,7 @@ def rfm_segments(spark: SparkSession, scores: DataFrame) -> DataFrame:
            .agg(F.count("*").alias("customers"), F.sum("frequency").alias("orders"),
                 F.sum("monetary").cast(MONEY).alias("spend")))
     return densify(agg, cell_spine(spark), ["r_score", "f_score", "m_score"],
-                   {"customers": 0, "orders": 0, "spend": 0}).orderBy("r_score", "f_score", "m_score")
+                   {"customers": 0, "orders": 0, "spend": 0})
 
 
 def rfm_segment_members(scores: DataFrame, cells: Iterable[tuple[int, int, int]]) -> DataFrame:
@@ -159,7 +157,7 @@ def rfm_compare(spark: SparkSession, lines: DataFrame, scores: DataFrame, vs_per
                 F.coalesce(F.sum("compare_spend"), F.lit(0)).cast(MONEY).alias("compare_spend")))
     return densify(agg, cell_spine(spark), ["r_score", "f_score", "m_score"],
                    {"customers": 0, "orders": 0, "spend": 0, "compare_orders": 0, "compare_spend": 0}
-                   ).orderBy("r_score", "f_score", "m_score")
+                   )
 
 
 def rfm_cells(scores: DataFrame) -> DataFrame:

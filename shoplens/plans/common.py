@@ -29,11 +29,16 @@ def store_members(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_members(read_table(spark, tables_dir, "shop_members"))
 
 
-def write_json_records(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+def write_json_records(df: DataFrame, path: str, mode: str = "errorifexists", single_file: bool = False) -> None:
     """JSON lines, one object per row; non-ASCII text is written as UTF-8, unescaped.
 
-    An existing output is kept (the write fails) unless ``mode`` says otherwise.
+    ``single_file`` is for small dashboard results: one file, rows sorted by
+    their columns in order (key columns come first) with a local sort, so no
+    extra shuffle.  An existing output is kept (the write fails) unless
+    ``mode`` says otherwise.
     """
+    if single_file:
+        df = df.coalesce(1).sortWithinPartitions(*df.columns)
     df.write.mode(mode).option("encoding", "UTF-8").json(path)
 
 

@@ -110,7 +110,7 @@ def run_consumption_report(spark: SparkSession, lines: DataFrame, out_dir: str,
     written = {}
     for name, df in outputs.items():
         path = os.path.join(out_dir, name)
-        write_json_records(df.coalesce(1), path, mode)
+        write_json_records(df, path, mode, single_file=True)
         written[name] = path
     return written
 

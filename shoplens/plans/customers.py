@@ -90,11 +90,9 @@ def repurchase_analysis(spark: SparkSession, tables_dir: str, today=REPORTING_DA
 
 def run_repurchase_analysis(spark: SparkSession, lines: DataFrame, out_dir: str, today, mode: str = "errorifexists") -> dict[str, str]:
     """Write the histogram rows and the numbered cycle rows as JSON records."""
-    outputs = {
-        "histogram": rep.repurchase_histogram(spark, lines),
-        "cycles": rep.repurchase_analysis(lines, today),
-    }
-    return _write_all(outputs, out_dir, mode)
+    write_json_records(rep.repurchase_histogram(spark, lines), f"{out_dir}/histogram", mode, single_file=True)
+    write_json_records(rep.repurchase_analysis(lines, today), f"{out_dir}/cycles", mode)
+    return {"histogram": f"{out_dir}/histogram", "cycles": f"{out_dir}/cycles"}
 
 
 def _write_all(outputs: dict[str, DataFrame], out_dir: str, mode: str = "errorifexists") -> dict[str, str]:

@@ -69,7 +69,7 @@ def run_daily_overview(spark: SparkSession, lines: DataFrame, members: DataFrame
     try:
         for name, df in outputs.items():
             path = os.path.join(out_dir, name)
-            write_json_records(df.coalesce(1), path, mode)
+            write_json_records(df, path, mode, single_file=True)
             written[name] = path
     finally:
         overview.unpersist()

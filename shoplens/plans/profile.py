@@ -56,7 +56,7 @@ def run_customer_profile(spark: SparkSession, lines: DataFrame, members: DataFra
     written = {}
     for name, df in zip(("monthly", "county", "age", "sex"), _views(spark, lines, members, today)):
         path = os.path.join(out_dir, name)
-        write_json_records(df.coalesce(1), path, mode)
+        write_json_records(df, path, mode, single_file=True)
         written[name] = path
     return written
 
