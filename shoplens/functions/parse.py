@@ -49,13 +49,18 @@ def parse_int(c, dtype: str = "int") -> Column:
     return F.when(c.rlike(_INTEGER), c.try_cast(dtype))
 
 
+def _known_year(c: Column) -> Column:
+    """Year 0000 marks an unknown date (Spark would read it as 1 BC)."""
+    return ~c.startswith("0000")
+
+
 def parse_ts(c) -> Column:
     """``YYYY-MM-DD HH:MM[:SS]`` -> timestamp without zone; bad or zero dates -> NULL."""
     c = as_col(c)
-    return F.when(c.rlike(_TIMESTAMP), c.try_cast("timestamp_ntz"))
+    return F.when(c.rlike(_TIMESTAMP) & _known_year(c), c.try_cast("timestamp_ntz"))
 
 
 def parse_date(c) -> Column:
     """``YYYY-MM-DD`` -> date; year 0000 and impossible dates -> NULL."""
     c = as_col(c)
-    return F.when(c.rlike(_DATE), c.try_cast("date"))
+    return F.when(c.rlike(_DATE) & _known_year(c), c.try_cast("date"))

@@ -21,11 +21,13 @@ def money(col: str) -> str:
 
 
 def ts(col: str) -> str:
-    return f"CASE WHEN regexp_matches({col}, {_TS}) THEN try_cast({col} AS TIMESTAMP) END"
+    return (f"CASE WHEN regexp_matches({col}, {_TS}) AND NOT starts_with({col}, '0000') "
+            f"THEN try_cast({col} AS TIMESTAMP) END")
 
 
 def day(col: str) -> str:
-    return f"CASE WHEN regexp_matches({col}, {_DATE}) THEN try_cast({col} AS DATE) END"
+    return (f"CASE WHEN regexp_matches({col}, {_DATE}) AND NOT starts_with({col}, '0000') "
+            f"THEN try_cast({col} AS DATE) END")
 
 
 def integer(col: str) -> str:

@@ -62,7 +62,7 @@ def streaming_hourly_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 STREAMING_HOURLY_SALES_SQL = """WITH typed AS (
   SELECT order_id, product, line_seq,
     CASE WHEN regexp_matches(purchase_date, '^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}(:[0-9]{2})?$')
-      THEN try_cast(purchase_date AS TIMESTAMP) END AS purchase_ts,
+      AND NOT starts_with(purchase_date, '0000') THEN try_cast(purchase_date AS TIMESTAMP) END AS purchase_ts,
     CASE WHEN regexp_matches(regexp_replace(regexp_replace(line_sum, '^\\s+|\\s+$', '', 'g'), '[$,]', '', 'g'),
         '^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)$')
       THEN try_cast(regexp_replace(regexp_replace(line_sum, '^\\s+|\\s+$', '', 'g'), '[$,]', '', 'g')

@@ -101,3 +101,47 @@ def test_csv_upload_with_byte_order_mark(spark, scratch_dir):
     row = df.first()
     assert row["order_no"] == 10 and row["sku"] == "D1" and row["subtotal"] == 120
     assert row["note"] == 'a, "quoted"\nnote' and row["upload"] == "export.CSV"
+
+
+def _money_rule(text):
+    """The money rule in plain Python: strip, drop '$' and ',', then a signed decimal number."""
+    import re as _re
+    if text is None:
+        return None
+    t = text.strip().replace("$", "").replace(",", "")
+    if not _re.fullmatch(r"[+-]?(\d+(\.\d*)?|\.\d+)", t):
+        return None
+    value = Decimal(t).quantize(Decimal("0.01"), rounding="ROUND_HALF_UP")
+    return value if abs(value) < Decimal(10) ** 16 else None
+
+
+def _ts_rule(text):
+    import re as _re
+    if text is None or not _re.fullmatch(r"\d{4}-\d{2}-\d{2} \d{2}:\d{2}(:\d{2})?", text):
+        return None
+    try:
+        value = datetime.fromisoformat(text)
+    except ValueError:
+        return None
+    return None if value.year == 0 else value
+
+
+def test_parsers_against_plain_rules(spark):
+    import random
+    rng = random.Random(11)
+    alphabet = "$,-+0123456789. O"
+    texts = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 9))) for _ in range(3000)]
+    texts += ["nan", " $1,200 ", "-$150", "$-150", "1e3", "12.", ".5", "$", ",", "\t$7\n"]
+    stamps = [f"{rng.choice(['2024', '0000', '1999'])}-{rng.randint(0, 13):02d}-{rng.randint(0, 32):02d} "
+              f"{rng.randint(0, 25):02d}:{rng.randint(0, 61):02d}" + rng.choice(["", ":05", ":99", " "])
+              for _ in range(1500)]
+    df = spark.createDataFrame([(t, s) for t, s in zip(texts, stamps + [None] * len(texts))], "m string, t string")
+    got = df.select("m", "t", parse_money("m").alias("pm"), parse_ts("t").alias("pt"),
+                    parse_int("m").alias("pi")).collect()
+    for r in got:
+        assert r["pm"] == _money_rule(r["m"]), r["m"]
+        assert r["pt"] == _ts_rule(r["t"]), r["t"]
+        want_int = int(r["m"]) if r["m"] and __import__("re").fullmatch(r"[+-]?\d+", r["m"]) else None
+        if want_int is not None and not (-2**31 <= want_int < 2**31):
+            want_int = None
+        assert r["pi"] == want_int, r["m"]
