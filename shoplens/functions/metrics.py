@@ -113,9 +113,6 @@ def count_tag(count, tag: str) -> Column:
     return F.when(c.isNotNull() & (c == 0), F.lit("")).otherwise(F.lit(tag))
 
 
-def in_values(c, values: Sequence) -> Column:
-    return as_col(c).isin(list(values))
-
 
 def time_bucket(ts, unit: str) -> Column:
     """Hour of day (0-23), calendar day, or first day of the month of a timestamp."""

@@ -37,18 +37,6 @@ def order_totals(lines: DataFrame) -> DataFrame:
             .select("order_id", "member_id", "purchase_ts", "buyer_name", "payment_status", "lines", "total"))
 
 
-def member_orders(lines: DataFrame) -> DataFrame:
-    """(order_id, member_id, purchase_ts, total) with the order's latest-line member and last line key.
-
-    Also keeps ``last_line`` = struct(purchase_ts, line_seq, buyer_name) of
-    the order's latest line, used to pick a member's latest buyer name.
-    """
-    return (lines.groupBy("order_id")
-            .agg(latest("member_id").alias("member_id"),
-                 F.max("purchase_ts").alias("purchase_ts"),
-                 F.sum("line_total").cast(MONEY).alias("total"),
-                 F.max(F.struct("purchase_ts", "line_seq", "buyer_name")).alias("last_line")))
-
 
 def repeat_buyers(lines: DataFrame, before=None, cfg: ShopConfig = DEFAULT) -> DataFrame:
     """Members with at least two distinct paid orders (optionally only lines before a time)."""

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.operators.loading import lines_only, load_members
+from shoplens.sources.exports import write_json
 from shoplens.sources.tables import read_table
 from shoplens.work import fresh_folder, materialize, work_root
 
@@ -30,15 +31,10 @@ def store_members(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_json_records(df: DataFrame, path: str, mode: str = "errorifexists", single_file: bool = False) -> None:
-    """JSON lines, one object per row; non-ASCII text is written as UTF-8, unescaped.
+    """JSON records of a dashboard view (see :func:`shoplens.sources.exports.write_json`).
 
-    ``single_file`` is for small dashboard results: one file, rows sorted by
-    their columns in order (key columns come first) with a local sort, so no
-    extra shuffle.  An existing output is kept (the write fails) unless
-    ``mode`` says otherwise.
+    An existing output is kept (the write fails) unless ``mode`` says otherwise.
     """
-    if single_file:
-        df = df.coalesce(1).sortWithinPartitions(*df.columns)
-    df.write.mode(mode).option("encoding", "UTF-8").json(path)
+    write_json(df, path, mode, single_file)
 
 

@@ -103,9 +103,6 @@ def run_rfm_analysis(spark: SparkSession, lines: DataFrame, out_dir: str, period
     return written
 
 
-def period_for(today) -> Period:
-    return trailing_year(as_date(today))
-
 
 # --- Expected results as SQL (DuckDB over the raw stores) ------------------------------------------------
 

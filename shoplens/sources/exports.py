@@ -90,6 +90,13 @@ def write_csv_per_upload(df: DataFrame, path: str, upload_column: str, mode: str
        .option("header", True).option("encoding", "UTF-8").option("escape", '"').csv(path))
 
 
-def write_json(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """JSON lines with non-ASCII text written as UTF-8 (not escaped)."""
+def write_json(df: DataFrame, path: str, mode: str = "errorifexists", single_file: bool = False) -> None:
+    """JSON lines, one object per row, with non-ASCII text written as UTF-8 (not escaped).
+
+    ``single_file`` is for small dashboard results: one file, rows sorted by
+    their columns in order (key columns come first) with a local sort, so no
+    extra shuffle.
+    """
+    if single_file:
+        df = df.coalesce(1).sortWithinPartitions(*df.columns)
     df.write.mode(mode).option("encoding", "UTF-8").json(path)

@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shoplens.operators.maintenance import new_members_since
 from shoplens.sources import pages as pg
+from shoplens.sources.exports import append_rows
 from shoplens.sources.schemas import MEMBERS, PAGES
 
 MEMBER_COLUMNS = [f.name for f in MEMBERS.fields]
@@ -33,7 +34,7 @@ def append_new_members(spark: SparkSession, pages: DataFrame, members_path: str)
     fresh = new_members_since(stored, candidates)
     rows = fresh.select(*[F.col(c) if c in fresh.columns else F.lit(None).cast(MEMBERS[c].dataType).alias(c)
                           for c in MEMBER_COLUMNS])
-    rows.write.mode("append").parquet(members_path)
+    append_rows(rows, members_path)
 
 
 def start_member_ingest(spark: SparkSession, source: str, members_path: str, checkpoint: str,
