@@ -136,3 +136,40 @@ def test_gap_edges(spark):
     assert gaps == {1: 0, 2: 11, 3: 730, 4: 731}
     hist = {r["bin_no"]: r["members"] for r in repo.repurchase_histogram(spark, lines).collect()}
     assert hist[1] == 1 and hist[2] == 1 and hist[73] == 1 and sum(hist.values()) == 3
+
+
+def test_gaps_with_one_hot_member_match_brute_force(spark):
+    """Member 1 holds a third of all orders, many on the same day and minute (made-up rows)."""
+    import random
+    from datetime import timedelta
+
+    rng = random.Random(5)
+    start = datetime(2023, 1, 1, 9, 0)
+    rows, orders = [], []
+    oid = 1000
+    for member in range(1, 61):
+        count = 600 if member == 1 else rng.randint(1, 25)
+        for _ in range(count):
+            oid += 1
+            day = rng.randint(0, 40 if member == 1 else 700)
+            minute = rng.choice([0, 0, 5, 30]) if member == 1 else rng.randint(0, 600)
+            ts = start + timedelta(days=day, minutes=minute)
+            orders.append((member, oid, ts))
+            rows.append((oid, "p", "D1", 1, Decimal(5), Decimal(5), None, oid, None, None, None, "b", None, None,
+                         None, "已付款", None, None, None, None, None, ts, None, None, None, None, member, ts.date()))
+    lines = spark.createDataFrame(rows, ORDER_LINES).repartition(16)
+    want = set()
+    by_member = {}
+    for member, o, ts in orders:
+        by_member.setdefault(member, []).append((ts, o))
+    for member, items in by_member.items():
+        items.sort()
+        for (t0, o0), (t1, o1) in zip(items, items[1:]):
+            want.add((member, o1, o0, (t1.date() - t0.date()).days))
+    got = {(r["member_id"], r["order_id"], r["prev_order_id"], r["gap_days"]) for r in repo.purchase_gaps(lines).collect()}
+    assert got == want
+    latest = {r["member_id"]: r["gap_days"] for r in repo.latest_gaps(lines).collect()}
+    for member, items in by_member.items():
+        items.sort()
+        if len(items) > 1:
+            assert latest[member] == (items[-1][0].date() - items[-2][0].date()).days
