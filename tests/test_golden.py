@@ -173,3 +173,36 @@ def test_gaps_with_one_hot_member_match_brute_force(spark):
         items.sort()
         if len(items) > 1:
             assert latest[member] == (items[-1][0].date() - items[-2][0].date()).days
+
+
+def test_cycles_with_one_hot_member_match_brute_force(spark):
+    """Cycle rows for made-up members, one of them holding a third of all orders."""
+    import random
+    from datetime import timedelta
+    from decimal import ROUND_HALF_UP
+
+    rng = random.Random(9)
+    start = datetime(2023, 1, 1, 9, 0)
+    rows, by_member = [], {}
+    oid = 5000
+    for member in range(1, 41):
+        for _ in range(400 if member == 1 else rng.randint(1, 12)):
+            oid += 1
+            ts = start + timedelta(days=rng.randint(0, 500), minutes=rng.randint(0, 900))
+            by_member.setdefault(member, []).append((ts, oid))
+            rows.append((oid, "p", "D1", 1, Decimal(5), Decimal(5), None, oid, None, None, None, f"b{oid}", None,
+                         None, None, "已付款", None, None, None, None, None, ts, None, None, None, None, member,
+                         ts.date()))
+    lines = spark.createDataFrame(rows, ORDER_LINES).repartition(12)
+    got = {r["member_id"]: r for r in repo.repurchase_cycles(lines, TODAY).collect()}
+    expected_members = {m for m, items in by_member.items() if len(items) >= 2}
+    assert set(got) == expected_members
+    for member in expected_members:
+        items = sorted(by_member[member])
+        n = len(items)
+        span = (items[-1][0].date() - items[0][0].date()).days
+        mean = int((Decimal(span) / Decimal(n - 1)).quantize(Decimal(1), rounding=ROUND_HALF_UP))
+        since = (TODAY - items[-1][0].date()).days
+        r = got[member]
+        assert (r["mean_gap"], r["repurchases"], r["days_since"], r["overdue"]) == (mean, n - 1, since, since - mean)
+        assert r["buyer_name"] == f"b{items[-1][1]}"
