@@ -29,15 +29,12 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.llm.text import slices
+from shoplens.llm.text import BATCH_BYTES, in_small_batches, slices
 from shoplens.work import materialize
 
 BLOCK_LINES = 1000
 """Captures in a block of the index."""
 
-BATCH_BYTES = 4 << 20
-"""Payload that a reading task passes on at once, about."""
-
 OPEN_FILES = 32
 """Archives that a reading task keeps open."""
 
@@ -174,7 +171,7 @@ def write_archive(pages: DataFrame, folder: str, least_bytes: int = 0, date: str
 
     store, root = _place(folder)
     store.create_dir(root, recursive=True)
-    pages = pages.select(F.col("page_id").cast("long"), "url", "html")
+    pages = in_small_batches(pages).select(F.col("page_id").cast("long"), "url", "html")
     lines = materialize(_with_originals(pages, least_bytes).mapInArrow(written, "key string, page_id long, place string"))
     ordered = lines.repartitionByRange("key", "page_id").sortWithinPartitions("key", "page_id")
     parts = materialize(ordered.mapInArrow(indexed, "first string, last string, name string")).collect()

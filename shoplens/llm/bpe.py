@@ -23,7 +23,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm.text import slices
+from shoplens.llm.text import in_small_batches, slices
 
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 """Word pattern of byte-level BPE vocabularies."""
@@ -176,7 +176,7 @@ def encode(docs: DataFrame, vocabulary: str, text: str = "text", to: str = "toke
                 ends = np.cumsum([0, *map(len, found)]) // 4
                 yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), np.int32)))
 
-    return docs.withColumn(to, ids_of(_column(docs, text)))
+    return in_small_batches(docs).withColumn(to, ids_of(_column(docs, text)))
 
 
 def decode(tokens: DataFrame, vocabulary: str, ids: str = "token_ids", to: str = "decoded") -> DataFrame:
@@ -193,7 +193,7 @@ def decode(tokens: DataFrame, vocabulary: str, ids: str = "token_ids", to: str =
             values, ends = batch.flatten().to_numpy(zero_copy_only=False), np.cumsum([0, *(batch.value_lengths().fill_null(0).to_pylist())])
             yield pa.array([known.decode(values[a:b].tolist()) for a, b in zip(ends[:-1], ends[1:], strict=True)], pa.string())
 
-    return tokens.withColumn(to, text_of(_column(tokens, ids)))
+    return in_small_batches(tokens).withColumn(to, text_of(_column(tokens, ids)))
 
 
 def _column(df: DataFrame, name: str) -> Column:

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.llm.text import distinct, shingles, slices, utf8, word_hashes
+from shoplens.llm.text import distinct, in_small_batches, shingles, slices, utf8, word_hashes
 
 SHINGLE_WORDS = 5
 FRACTION = 16
@@ -52,7 +52,7 @@ def fingerprints(docs: DataFrame, text: str = "text", to: str = "fingerprint") -
                 kept = (sketch(values[a:b]) for a, b in zip(at[:-1], at[1:], strict=True))
                 yield pa.array(["".join(h[16 - DIGITS:] for h in _hexadecimal(k)) for k in kept], pa.string())
 
-    return docs.withColumn(to, printed(docs[f"`{text}`"]))
+    return in_small_batches(docs).withColumn(to, printed(docs[f"`{text}`"]))
 
 
 def _hexadecimal(values: np.ndarray) -> list[str]:

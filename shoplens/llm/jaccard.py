@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from shoplens.llm.components import components
 from shoplens.llm.partenum import errors, signatures
-from shoplens.llm.text import distinct, mix, shingles, slices, utf8, word_hashes
+from shoplens.llm.text import distinct, in_small_batches, mix, shingles, slices, utf8, word_hashes
 from shoplens.work import materialize
 
 SKETCH_BITS = 2048
@@ -199,7 +199,7 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     equal texts are in one group, also under one doc_id; a row without doc_id
     has no links and no component.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    docs = in_small_batches(docs).select(F.col("doc_id").cast("long"), "text")
     sets = materialize(shingle_sets(docs, size))
     classes = (sets.where("n_shingles > 0 and doc_id is not null").groupBy("set_key")
                .agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch")))

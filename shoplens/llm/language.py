@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.llm.text import slices, utf8
+from shoplens.llm.text import in_small_batches, slices, utf8
 
 SAMPLE_DOCS = 64
 """Documents that training takes of each language at most."""
@@ -190,5 +190,5 @@ def languages(docs: DataFrame, model: Model, text: str = "text", to: str = "lang
     column = "_found"
     while column in docs.columns:
         column += "_"
-    return (docs.withColumn(column, found(docs[f"`{text}`"]))
+    return (in_small_batches(docs).withColumn(column, found(docs[f"`{text}`"]))
             .withColumns({to: F.col(f"{column}.language"), score: F.col(f"{column}.score")}).drop(column))

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.llm.text import slices, utf8, word_hashes
+from shoplens.llm.text import in_small_batches, slices, utf8, word_hashes
 
 BITS = 18
 """Buckets for words, as a power of two."""
@@ -62,7 +62,7 @@ def word_counts(docs: DataFrame) -> DataFrame:
         found = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], ["bucket", "count"])
 
-    return docs.select("text").mapInArrow(counted, "bucket long, count long").groupBy("bucket").agg(F.sum("count").alias("count"))
+    return in_small_batches(docs).select("text").mapInArrow(counted, "bucket long, count long").groupBy("bucket").agg(F.sum("count").alias("count"))
 
 
 @dataclass(frozen=True)
@@ -191,5 +191,5 @@ def likelihoods(docs: DataFrame, words: Words, network: Network, text: str = "te
     column = "_scored"
     while column in docs.columns:
         column += "_"
-    return (docs.withColumn(column, scored(docs[f"`{text}`"]))
+    return (in_small_batches(docs).withColumn(column, scored(docs[f"`{text}`"]))
             .withColumns({number: F.col(f"{column}.number"), to: F.col(f"{column}.total")}).drop(column))

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.llm.samples import labelled_sample
-from shoplens.llm.text import distinct, slices, utf8, word_hashes
+from shoplens.llm.text import distinct, in_small_batches, slices, utf8, word_hashes
 
 BITS = 15
 """Buckets for words, as a power of two."""
@@ -133,7 +133,7 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "quality", per_class:
                     [pa.array([np.unique(buckets[a:b]).tobytes() for a, b in zip(at[:-1], at[1:], strict=True)], pa.binary()),
                      pa.array([t.tobytes() for t in table], pa.binary())], ["buckets", "statistics"])
 
-    rows = labelled_sample(docs, labels, label, per_class).select("doc_id", "label", found("text").alias("x")).collect()
+    rows = labelled_sample(in_small_batches(docs), labels, label, per_class).select("doc_id", "label", found("text").alias("x")).collect()
     rows.sort(key=lambda r: r.doc_id)
     share = labels.where(F.col(label).isin(0, 1)).agg(F.avg(label)).first()[0]
     return fit([(np.frombuffer(r.x.buckets, np.int32), np.frombuffer(r.x.statistics, np.float32)) for r in rows],
@@ -154,4 +154,4 @@ def quality(docs: DataFrame, model: Model, text: str = "text", to: str = "qualit
             for part in slices(batch):
                 yield pa.array(known.score(part), pa.float64())
 
-    return docs.withColumn(to, scores(docs[f"`{text}`"]))
+    return in_small_batches(docs).withColumn(to, scores(docs[f"`{text}`"]))

@@ -13,8 +13,12 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
-SLICE_BYTES = 4 << 20
+BATCH_BYTES = 4 << 20
+"""Arrow batches of texts that Spark sends to Python, about."""
+
+SLICE_BYTES = 1 << 20
 """Text handled at once; it bounds a worker's memory whatever the batch size."""
 
 PIECE_BYTES = 1 << 20
@@ -29,6 +33,16 @@ _BASE = 0x9E3779B97F4A7C15
 _ODD = 0xD6E8FEB86659FD93
 
 
+def in_small_batches(docs: DataFrame) -> DataFrame:
+    """``docs``, whose session from now on bounds Arrow batches by their bytes.
+
+    Spark's own bounds let one batch hold 64 MB of texts, and a task has
+    several of them at once in the executor and in Python.
+    """
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+    return docs
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread every input bit over all 64 output bits (a bijection)."""
     x = x ^ (x >> np.uint64(30))

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.llm.samples import labelled_sample
-from shoplens.llm.text import LOWER, slices, utf8
+from shoplens.llm.text import LOWER, in_small_batches, slices, utf8
 
 BITS = 18
 """Buckets for n-grams, as a power of two."""
@@ -111,7 +111,7 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", per_class: i
         for batch in batches:
             yield pa.array([ngram_buckets(t).tobytes() for t in _texts(batch)], pa.binary())
 
-    rows = labelled_sample(docs, labels, label, per_class).select("doc_id", "label", buckets("text").alias("found")).collect()
+    rows = labelled_sample(in_small_batches(docs), labels, label, per_class).select("doc_id", "label", buckets("text").alias("found")).collect()
     rows.sort(key=lambda r: r.doc_id)
     share = labels.where(F.col(label).isin(0, 1)).agg(F.avg(label)).first()[0]
     return fit([np.frombuffer(r.found, np.int32) for r in rows], np.array([r.label for r in rows], np.int64),
@@ -131,4 +131,4 @@ def toxicity(docs: DataFrame, model: Model, text: str = "text", to: str = "toxic
         for batch in batches:
             yield pa.array([known.score(t) for t in _texts(batch)], pa.float64())
 
-    return docs.withColumn(to, scores(docs[f"`{text}`"]))
+    return in_small_batches(docs).withColumn(to, scores(docs[f"`{text}`"]))
