@@ -37,7 +37,7 @@ PART_CHARS = 1 << 20
 SHORT_WORD = 256
 """Bytes up to which scanning for the smallest rank beats a heap."""
 
-CACHED_WORDS = 400_000
+CACHED_WORDS = 200_000
 """Words whose ids a worker keeps; then it starts afresh.  Results don't depend on it."""
 
 NONE = 1 << 60

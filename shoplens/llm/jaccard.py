@@ -155,38 +155,38 @@ def shingle_sets(docs: DataFrame, size: int) -> DataFrame:
 
 
 def _signed(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """(signature, set_key) of every signature of every document's set."""
+    """(signature, doc_id) of every signature of every document's set; of equal sets that a task meets, the first only."""
 
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sent: set[int] = set()
         for batch in batches:
-            for part in slices(batch.column(0)):
-                found, keys = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-                for elements in _sets(part, size):
+            ids = iter(batch.column("doc_id").to_pylist())
+            for part in slices(batch.column("text")):
+                found, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+                for elements, doc_id in zip(_sets(part, size), ids, strict=False):
                     key = _key(elements)
                     if key not in sent:
                         if len(sent) >= KNOWN_KEYS:
                             sent.clear()
                         sent.add(key)
                         found.append(signatures(elements, percent))
-                        keys.append(np.full(len(found[-1]), key, np.int64))
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64)), pa.array(np.concatenate(keys))], ["signature", "set_key"])
+                        owners.append(np.full(len(found[-1]), doc_id, np.int64))
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64)), pa.array(np.concatenate(owners))], ["signature", "doc_id"])
 
-    return docs.select("text").mapInArrow(signed, "signature long, set_key long")
+    return docs.mapInArrow(signed, "signature long, doc_id long")
 
 
 def _elements(docs: DataFrame, size: int) -> DataFrame:
-    """``docs`` (doc_id, text, ...) with each set's key and elements."""
+    """``docs`` (text, set_key, ...) with the elements of each text's set; rows whose set has another key go."""
 
-    @F.arrow_udf("set_key long, elements binary")
-    def found(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            for part in slices(batch):
-                sets = list(_sets(part, size))
-                yield pa.StructArray.from_arrays([pa.array([_key(s) for s in sets], pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())],
-                                                 ["set_key", "elements"])
+    @F.arrow_udf("binary")
+    def found(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for texts, keys in batches:
+            own = iter(keys.to_pylist())
+            for part in slices(texts):
+                yield pa.array([s.tobytes() if _key(s) == key else None for s, key in zip(_sets(part, size), own, strict=False)], pa.binary())
 
-    return docs.withColumn("found", found("text")).drop("text")
+    return docs.withColumn("elements", found("text", "set_key")).where(F.col("elements").isNotNull()).drop("text")
 
 
 def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -205,15 +205,16 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
                .agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch")))
 
     signed = _signed(docs.where(F.col("doc_id").isNotNull()), size, percent)
-    least = F.min("set_key").over(Window.partitionBy("signature")).alias("gathering")
-    met = signed.select("set_key", least).where("gathering <> set_key").distinct()
-    members = met.unionByName(met.select(F.col("gathering").alias("set_key"), "gathering").distinct())
+    least = F.min("doc_id").over(Window.partitionBy("signature")).alias("gathering")
+    met = signed.select("doc_id", least).where("gathering <> doc_id").distinct()
+    members = met.unionByName(met.select(F.col("gathering").alias("doc_id"), "gathering").distinct())
+    members = members.join(sets.select("doc_id", "set_key"), "doc_id").select("gathering", "set_key").distinct()
     gathered = _in_blocks(members.join(classes, "set_key").drop("set_key").withColumn("one", F.lit(1)), "gathering", "one", BLOCK_SETS)
     near = gathered.groupBy("gathering", "low", "high").applyInArrow(_gathering(percent), "a long, b long")
     clusters = materialize(components(near).join(classes.select(F.col("id").alias("node"), "set_key", "n_shingles"), "node"))
 
-    texts = (_elements(docs.join(clusters.withColumnRenamed("set_key", "own"), F.col("doc_id") == F.col("node")), size)
-             .where("found.set_key = own").select(F.col("node").alias("id"), "component", "n_shingles", "found.elements").distinct())
+    texts = (_elements(docs.join(clusters, F.col("doc_id") == F.col("node")), size)
+             .select(F.col("node").alias("id"), "component", "n_shingles", "elements").distinct())
     compared = _in_blocks(texts, "component", "n_shingles", BLOCK_ELEMENTS)
     links = compared.groupBy("component", "low", "high").applyInArrow(_cluster(percent), "a long, b long")
     found = components(links)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from shoplens.llm.text import in_small_batches, slices, utf8
 
-SAMPLE_DOCS = 64
+SAMPLE_DOCS = 24
 """Documents that training takes of each language at most."""
 
 SAMPLE_CHARS = 1000

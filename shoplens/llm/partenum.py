@@ -22,7 +22,7 @@ import numpy as np
 
 from shoplens.llm.text import mix
 
-WIDTH = 1.35
+WIDTH = 1.6
 """Ratio of a band's largest size to its smallest."""
 
 MISS = 1e-10

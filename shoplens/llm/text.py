@@ -21,7 +21,7 @@ BATCH_BYTES = 4 << 20
 SLICE_BYTES = 1 << 20
 """Text handled at once; it bounds a worker's memory whatever the batch size."""
 
-PIECE_BYTES = 1 << 20
+PIECE_BYTES = 1 << 18
 """Bytes hashed with one set of powers; longer texts are cut between words."""
 
 WHITE = np.zeros(256, dtype=bool)
