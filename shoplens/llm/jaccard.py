@@ -206,7 +206,7 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
 
     signed = _signed(docs.where(F.col("doc_id").isNotNull()), size, percent)
     least = F.min("doc_id").over(Window.partitionBy("signature")).alias("gathering")
-    met = signed.select("doc_id", least).where("gathering <> doc_id").distinct()
+    met = materialize(signed.select("doc_id", least).where("gathering <> doc_id").distinct())
     members = met.unionByName(met.select(F.col("gathering").alias("doc_id"), "gathering").distinct())
     members = members.join(sets.select("doc_id", "set_key"), "doc_id").select("gathering", "set_key").distinct()
     gathered = _in_blocks(members.join(classes, "set_key").drop("set_key").withColumn("one", F.lit(1)), "gathering", "one", BLOCK_SETS)
