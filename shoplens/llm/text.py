@@ -148,7 +148,7 @@ def shingles(words: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndar
     if not len(words):
         return words, offsets
     total = np.zeros(len(words), np.uint64)
-    for j in range(size):
+    for j in range(min(size, len(words))):
         total[:len(words) - j] = total[:len(words) - j] * np.uint64(_ODD) + words[j:]
     keep = np.ones(len(words), bool)
     for j in range(1, size):
