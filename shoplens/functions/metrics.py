@@ -16,16 +16,18 @@ from shoplens.functions.columns import as_col
 
 MONEY = "decimal(18,2)"
 _WIDE = "decimal(38,12)"
+# A quotient of two such numbers keeps 16 places, too many for a second rounding to change the result.
+_EXACT = "decimal(22,2)"
 
 
 def ratio(numerator, denominator, scale: int = 2, on_zero=0, dtype: str = MONEY) -> Column:
-    """numerator / denominator rounded half up to ``scale`` places.
+    """numerator / denominator, both with at most 2 places, rounded half up to ``scale`` places.
 
     ``on_zero`` is returned when the denominator is 0 or NULL (a month with
     no orders shows 0, not an error or infinity).
     """
     n, d = as_col(numerator), as_col(denominator)
-    quotient = F.round(n.cast(_WIDE) / d.cast(_WIDE), scale)
+    quotient = F.round(n.cast(_EXACT) / d.cast(_EXACT), scale)
     fallback = F.lit(on_zero).cast(dtype) if on_zero is not None else F.lit(None).cast(dtype)
     return F.when(d.isNull() | (d == 0), fallback).otherwise(quotient.cast(dtype))
 

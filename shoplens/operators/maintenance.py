@@ -29,6 +29,11 @@ def snapshot_window(snapshot_date, cfg: ShopConfig = DEFAULT) -> Period:
 
 
 def typed_snapshot_rows(snapshots: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """:func:`first_snapshot_rows` of raw snapshots."""
+    return first_snapshot_rows(type_order_lines(snapshots))
+
+
+def first_snapshot_rows(typed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Typed snapshot rows, one per (night, order_id, product), and the quarantined ones.
 
     Exact repeats of a night (a night delivered twice) count once; rows
@@ -37,7 +42,6 @@ def typed_snapshot_rows(snapshots: DataFrame) -> tuple[DataFrame, DataFrame]:
     (NULL first) so that the choice is reproducible.  Rows with an unreadable purchase time or line total
     go to the quarantine ``(snapshot_date, page_no, row_no, order_id, reason)``.
     """
-    typed = type_order_lines(snapshots)
     tiebreak = [F.col(c).asc_nulls_first() for c in SNAPSHOT_TIEBREAK if c in typed.columns]
     typed = keep_first(typed, ["snapshot_date", "order_id", "product"],
                        [F.col("page_no").asc(), F.col("row_no").asc(), *tiebreak])
@@ -95,7 +99,7 @@ def write_window(spark: SparkSession, window_rows: DataFrame, table_path: str, d
     ``window_rows`` hold the new rows of those days (in the table's
     layout).  Days with rows are rewritten with dynamic partition overwrite;
     days without rows are emptied with a static-partition overwrite of no
-    rows, through a session-scoped table over the same location (dropping it
+    rows, through a table of a unique name over the same location (dropping it
     keeps the data).  Statements run in the rows' own session, which inside
     a streaming ``foreachBatch`` is not the caller's.  Partitions outside ``days`` are left untouched.
     """
@@ -130,13 +134,13 @@ def purge_members(members: DataFrame, cutoff: datetime) -> DataFrame:
     return members.where(F.col("join_ts").isNull() | (F.col("join_ts") <= ts_lit(cutoff)))
 
 
-def new_members_since(stored: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Candidates at or after the newest stored join time and not stored yet.
+def new_members_since(stored: DataFrame, candidates: DataFrame, since: DataFrame | None = None) -> DataFrame:
+    """Candidates at or after the newest join time, of ``stored`` or of ``since``, and not stored yet.
 
     With no stored members every candidate with a join time is new.
     Existing members are never updated.
     """
-    high = stored.agg(F.max("join_ts").alias("_high"))
+    high = (stored if since is None else since).agg(F.max("join_ts").alias("_high"))
     fresh = (candidates.where(F.col("join_ts").isNotNull())
              .crossJoin(F.broadcast(high))
              .where(F.col("_high").isNull() | (F.col("join_ts") >= F.col("_high")))

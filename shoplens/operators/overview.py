@@ -16,19 +16,16 @@ from pyspark.sql import functions as F
 from shoplens.config import DEFAULT, ShopConfig
 from shoplens.functions import (
     Period,
-    as_col,
     date_lit,
     format_change,
     format_money,
     last_days,
-    pct_change,
     ratio,
     yesterday,
 )
 from shoplens.operators.spine import day_hour_spine, densify, spine
 
 MONEY = "decimal(18,2)"
-_WIDE = "decimal(38,12)"
 
 
 def overview_days(today) -> Period:
@@ -89,39 +86,26 @@ def _day_totals(spark: SparkSession, lines: DataFrame, members: DataFrame, today
     return sales.crossJoin(joined)
 
 
-def _exact_ratio(n, d) -> Column:
-    n, d = as_col(n), as_col(d)
-    return F.when(d == 0, F.lit(0).cast(_WIDE)).otherwise(n.cast(_WIDE) / d.cast(_WIDE))
-
-
 def day_over_day(spark: SparkSession, lines: DataFrame, members: DataFrame, today) -> DataFrame:
     """Four rows (revenue, orders, order_value, signups): both days and the % change.
 
     The change is computed on unrounded values and is NULL without a
     baseline; every value is rounded half up to 2 places only at the end.
     """
-    t = _day_totals(spark, lines, members, today).select(
-        "*",
-        _exact_ratio("revenue_b", "orders_b").alias("value_b"),
-        _exact_ratio("revenue_y", "orders_y").alias("value_y"),
-    )
-
-    def metric(name, b, y) -> Column:
-        b, y = F.col(b).cast(_WIDE), F.col(y).cast(_WIDE)
+    def metric(name: str, total: str, per: str | None = None) -> Column:
+        count = {day: F.col(f"{per}_{day}") if per else F.lit(1) for day in ("b", "y")}
+        n = {day: F.when(count[day] == 0, F.lit(0)).otherwise(F.col(f"{total}_{day}")) for day in count}
+        d = {day: F.greatest(count[day], F.lit(1)) for day in count}
         return F.struct(
             F.lit(name).alias("metric"),
-            F.round(b, 2).cast(MONEY).alias("day_before"),
-            F.round(y, 2).cast(MONEY).alias("yesterday"),
-            pct_change(y, b).alias("change_pct"),
+            ratio(n["b"], d["b"]).alias("day_before"),
+            ratio(n["y"], d["y"]).alias("yesterday"),
+            ratio((n["y"] * d["b"] - n["b"] * d["y"]) * 100, n["b"] * d["y"], on_zero=None).alias("change_pct"),
         )
 
-    rows = F.array(
-        metric("revenue", "revenue_b", "revenue_y"),
-        metric("orders", "orders_b", "orders_y"),
-        metric("order_value", "value_b", "value_y"),
-        metric("signups", "signups_b", "signups_y"),
-    )
-    return t.select(F.inline(rows))
+    rows = F.array(metric("revenue", "revenue"), metric("orders", "orders"),
+                   metric("order_value", "revenue", "orders"), metric("signups", "signups"))
+    return _day_totals(spark, lines, members, today).select(F.inline(rows))
 
 
 def signups_by_channel(spark: SparkSession, members: DataFrame, today, days: int = 15,

@@ -109,18 +109,10 @@ RECORD_LINE_COLUMNS = ("line_seq", "order_id", "utm_source", "product", "quantit
 def user_record(members: DataFrame, lines: DataFrame, ids: DataFrame, today) -> DataFrame:
     """For listed members: sex, age and join time with each of their lines, or one padded row.
 
-    Lines are keyed to members by id.  A typed list of members is small, so
-    it is broadcast to the line scan: no shuffle of the lines and no skew even
-    when a listed member is the shop's largest account.  Lists above the
-    broadcast limit fall back to a shuffle join.
+    Lines are keyed to members by id; Spark picks the joins by the size of the list.
     """
-    from shoplens.operators.search import BROADCAST_ID_LIMIT, small_ids
-
-    wanted = small_ids(ids)
-    chosen = _member_facts(members.join(wanted, "member_id", "left_semi"), as_date(today).year)
-    small = ids.distinct().limit(BROADCAST_ID_LIMIT + 1).count() <= BROADCAST_ID_LIMIT
-    with_lines = lines.select("member_id", *RECORD_LINE_COLUMNS).join(
-        F.broadcast(chosen) if small else chosen, "member_id")
+    chosen = _member_facts(members.join(ids.distinct(), "member_id", "left_semi"), as_date(today).year)
+    with_lines = lines.select("member_id", *RECORD_LINE_COLUMNS).join(chosen, "member_id")
     buyers = with_lines.select("member_id").distinct()
     padded = chosen.join(buyers, "member_id", "left_anti")
     out = with_lines.unionByName(padded, allowMissingColumns=True)

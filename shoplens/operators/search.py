@@ -9,9 +9,10 @@ matching everything.  Positions are global and computed in parallel.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.config import DEFAULT, SEX_CHAR_DEFAULT, SEX_CHARS, TIER_DEFAULT, TIER_LABELS, ShopConfig
@@ -26,9 +27,9 @@ def contains_text(column: str, text: str) -> Column:
 
 @dataclass(frozen=True)
 class OrderCriteria:
-    """Order-listing search form.  ``period`` is required; everything else is optional."""
+    """Order-listing search form.  Everything is optional; without any criterion every line matches."""
 
-    period: Period
+    period: Period | None = None
     brand: str | None = None
     order_status: str | None = None
     payment_status: str | None = None
@@ -50,7 +51,7 @@ class OrderCriteria:
 
     def predicate(self, cfg: ShopConfig = DEFAULT) -> Column:
         self.validate(cfg)
-        cond = self.period.contains("purchase_ts")
+        cond = self.period.contains("purchase_ts") if self.period else F.lit(True)
         if self.brand is not None:
             cond &= brand_of("sku") == F.lit(self.brand)
         if self.order_status is not None:
@@ -65,10 +66,28 @@ class OrderCriteria:
         return F.coalesce(cond, F.lit(False))
 
 
-def search_orders(lines: DataFrame, criteria: OrderCriteria, cfg: ShopConfig = DEFAULT) -> DataFrame:
-    """Matching lines numbered newest first (purchase_ts, then line_seq, descending)."""
-    matches = criteria.period.scope(lines).where(criteria.predicate(cfg))
-    return with_positions(matches, [F.col("purchase_ts").desc(), F.col("line_seq").desc()])
+# The listings' order, as (direction, column).
+NEWEST_FIRST = ((F.desc, "purchase_ts"), (F.desc, "line_seq"))
+
+
+def matching_orders(lines: DataFrame, criteria: OrderCriteria, cfg: ShopConfig = DEFAULT) -> DataFrame:
+    """The lines that fit all criteria given."""
+    scoped = criteria.period.scope(lines) if criteria.period else lines
+    return scoped.where(criteria.predicate(cfg))
+
+
+def search_orders(lines: DataFrame, criteria: OrderCriteria, columns: Sequence[str] = ("*",),
+                  cfg: ShopConfig = DEFAULT) -> DataFrame:
+    """``columns`` of the matching lines, numbered newest first (purchase_ts, then line_seq, descending)."""
+    return with_positions(matching_orders(lines, criteria, cfg).select(*columns), [by(c) for by, c in NEWEST_FIRST])
+
+
+def order_page(lines: DataFrame, criteria: OrderCriteria, number: int, columns: Sequence[str] = ("*",),
+               cfg: ShopConfig = DEFAULT) -> DataFrame:
+    """Page ``number`` of the matching lines: the newest ``number`` pages' rows are found without a full sort."""
+    order, per_page = [by(c) for by, c in NEWEST_FIRST], cfg.order_page_size
+    newest = matching_orders(lines, criteria, cfg).select(*columns).orderBy(*order).limit(max(number, 0) * per_page)
+    return page(newest.withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("bigint")), number, per_page)
 
 
 def page(listing: DataFrame, number: int, per_page: int) -> DataFrame:
@@ -108,9 +127,9 @@ class MemberCriteria:
         return F.coalesce(cond, F.lit(False))
 
 
-def search_members(members: DataFrame, criteria: MemberCriteria) -> DataFrame:
-    """Matching members numbered newest first (join_ts, then member_id, descending)."""
-    return with_positions(members.where(criteria.predicate()),
+def search_members(members: DataFrame, criteria: MemberCriteria, columns: Sequence[str] = ("*",)) -> DataFrame:
+    """``columns`` of the matching members, numbered newest first (join_ts, then member_id, descending)."""
+    return with_positions(members.where(criteria.predicate()).select(*columns),
                           [F.col("join_ts").desc(), F.col("member_id").desc()])
 
 
@@ -125,8 +144,6 @@ def member_listing(members: DataFrame, number: int = 1, cfg: ShopConfig = DEFAUL
 
     The first page is a top-k (no full sort); deeper pages use global positions.
     """
-    from pyspark.sql import Window
-
     per_page = cfg.member_page_size
     dated = member_labels(members.where(F.col("join_ts").isNotNull()))
     order = [F.col("join_ts").desc(), F.col("member_id").desc()]
@@ -136,17 +153,6 @@ def member_listing(members: DataFrame, number: int = 1, cfg: ShopConfig = DEFAUL
     return page(with_positions(dated, order), number, per_page).withColumn("position", F.col("position").cast("int"))
 
 
-# Id lists up to this many rows are broadcast to the table they filter;
-# longer lists (e.g. an uploaded file of ids) are joined with a shuffle.
-BROADCAST_ID_LIMIT = 100_000
-
-
-def small_ids(ids: DataFrame) -> DataFrame:
-    """``ids`` de-duplicated, marked for broadcast only when its size is proven small."""
-    distinct = ids.distinct()
-    return F.broadcast(distinct) if distinct.limit(BROADCAST_ID_LIMIT + 1).count() <= BROADCAST_ID_LIMIT else distinct
-
-
 def ids_from_text(spark, text: str) -> DataFrame:
     """Distinct member ids from white-space-separated text; non-numeric tokens are ignored."""
     ids = sorted({int(t) for t in text.split() if t.lstrip("+-").isdigit()})
@@ -155,4 +161,4 @@ def ids_from_text(spark, text: str) -> DataFrame:
 
 def members_by_id(members: DataFrame, ids: DataFrame) -> DataFrame:
     """Members named in ``ids``; unknown ids are ignored and a repeated id gives one row."""
-    return members.join(small_ids(ids), "member_id", "left_semi")
+    return members.join(ids.distinct(), "member_id", "left_semi")

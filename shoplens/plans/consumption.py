@@ -8,14 +8,17 @@ tables folder and returns one view of the dashboard for the reporting day.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoplens.config import DEFAULT, ShopConfig
 from shoplens.functions import last_months, twelve_calendar_months
 from shoplens.operators import consumption as ops
 from shoplens.plans.common import REPORTING_DAY, store_lines, write_json_records
 from shoplens.plans.lines_sql import months_series, ratio_sql, with_lines
+from shoplens.work import materialize
 
 _TWELVE = twelve_calendar_months(REPORTING_DAY)
 _LAST3 = last_months(REPORTING_DAY, 3)
@@ -91,6 +94,24 @@ def top_by_spend_last_months(spark: SparkSession, tables_dir: str, today=REPORTI
     return ops.top_by_spend(store_lines(spark, tables_dir), last_months(today, n))
 
 
+def _rankings(lines: DataFrame, today, months: int, cfg: ShopConfig = DEFAULT) -> dict[str, DataFrame]:
+    """The four rankings over the last ``months`` months, each with its figure as ``value``."""
+    period = last_months(today, months)
+    found = {"spend": ops.top_by_spend(lines, period, cfg), "orders": ops.top_by_orders(lines, period, cfg),
+             "items_per_order": ops.top_by_items_per_order(lines, period, cfg),
+             "order_value": ops.top_by_order_value(lines, period, cfg)}
+    return {name: df.select(F.lit(months).alias("months"), F.lit(name).alias("ranking"), "rank", "member_id", "buyer_name",
+                            F.col(name).cast("decimal(18,2)").alias("value")) for name, df in found.items()}
+
+
+def rankings_last_months(spark: SparkSession, tables_dir: str, today=REPORTING_DAY, months: tuple[int, ...] = (6, 3)) -> DataFrame:
+    """All four rankings, each over the last 6 and the last 3 months, counted from the lines of that period only."""
+    recent = last_months(today, max(months)).scope(store_lines(spark, tables_dir))
+    lines = materialize(recent.select("line_seq", "member_id", "order_id", "buyer_name", "payment_status", "unit_price",
+                                      "quantity", "line_total", "purchase_ts"))
+    return reduce(DataFrame.unionByName, (df for n in months for df in _rankings(lines, today, n).values()))
+
+
 def run_consumption_report(spark: SparkSession, lines: DataFrame, out_dir: str, today,
                            cfg: ShopConfig = DEFAULT, mode: str = "errorifexists") -> dict[str, str]:
     """Write the consumption dashboard as JSON records; returns the written folders.
@@ -107,6 +128,8 @@ def run_consumption_report(spark: SparkSession, lines: DataFrame, out_dir: str,
         "top_by_items_per_order": ops.top_by_items_per_order(lines, period, cfg),
         "top_by_order_value": ops.top_by_order_value(lines, period, cfg),
     }
+    for months in (6, 3):
+        outputs |= {f"top_by_{name}_{months}_months": df for name, df in _rankings(lines, today, months, cfg).items()}
     written = {}
     for name, df in outputs.items():
         path = os.path.join(out_dir, name)

@@ -27,6 +27,7 @@ ORDER_SEARCH = srch.OrderCriteria(period=Period.days(date(2024, 6, 1), date(2024
                                   payment_status="已付款", product="面膜")
 MEMBER_SEARCH = srch.MemberCriteria(period=Period.days(date(2024, 6, 1), date(2024, 6, 30)),
                                     member_id="12", channel="line")
+ORDER_FRAGMENT = "1005"
 MEMBER_IDS = "10000 10001 10002 99999999 10001"
 HISTORY_PERIOD = Period(date(2024, 6, 1), date(2024, 7, 1))
 PURGE_CUTOFF = datetime(2024, 6, 1, 0, 0, 0)
@@ -37,14 +38,21 @@ ORDER_SEARCH_COLUMNS = ("position", "line_seq", "order_id", "product", "sku", "q
 
 def order_search(spark: SparkSession, tables_dir: str, criteria: srch.OrderCriteria = ORDER_SEARCH) -> DataFrame:
     """Matching lines, newest first, numbered from 1."""
-    return srch.search_orders(store_lines(spark, tables_dir), criteria).select(*ORDER_SEARCH_COLUMNS)
+    return srch.search_orders(store_lines(spark, tables_dir), criteria, ORDER_SEARCH_COLUMNS[1:]).select(*ORDER_SEARCH_COLUMNS)
+
+
+def order_lookup(spark: SparkSession, tables_dir: str, fragment: str = ORDER_FRAGMENT) -> DataFrame:
+    """All lines of orders with ``fragment`` in their id, over all history, newest first, numbered from 1."""
+    columns = ("line_seq", "order_id", "product", "sku", "quantity", "line_total", "payment_status", "order_status",
+               "purchase_ts", "member_id")
+    found = srch.search_orders(store_lines(spark, tables_dir), srch.OrderCriteria(order_id=fragment), columns)
+    return found.select("position", *columns)
 
 
 def order_page(spark: SparkSession, tables_dir: str, criteria: srch.OrderCriteria = ORDER_SEARCH,
                number: int = 2) -> DataFrame:
-    listing = srch.search_orders(store_lines(spark, tables_dir), criteria)
-    return srch.page(listing, number, DEFAULT.order_page_size).select(
-        "position", "line_seq", "order_id", "product", "line_total", "purchase_ts")
+    columns = ("line_seq", "order_id", "product", "line_total", "purchase_ts")
+    return srch.order_page(store_lines(spark, tables_dir), criteria, number, columns).select("position", *columns)
 
 
 def match_count(spark: SparkSession, tables_dir: str, criteria: srch.OrderCriteria = ORDER_SEARCH) -> DataFrame:
@@ -64,8 +72,8 @@ def order_report(spark: SparkSession, tables_dir: str, criteria: srch.OrderCrite
 
 
 def member_search(spark: SparkSession, tables_dir: str, criteria: srch.MemberCriteria = MEMBER_SEARCH) -> DataFrame:
-    return srch.search_members(store_members(spark, tables_dir), criteria).select(
-        "position", "member_id", "join_ts", "channel", "tier_code", "sex_code", "name")
+    columns = ("member_id", "join_ts", "channel", "tier_code", "sex_code", "name")
+    return srch.search_members(store_members(spark, tables_dir), criteria, columns).select("position", *columns)
 
 
 def member_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -128,19 +136,19 @@ def run_order_search(lines: DataFrame, members: DataFrame, criteria: srch.OrderC
 
 
 def run_order_report(lines: DataFrame, criteria: srch.OrderCriteria, path: str, mode: str = "errorifexists") -> None:
-    """Write the order report for ``criteria`` as one headed UTF-8 CSV file."""
-    write_csv(rep.order_report(criteria.period.scope(lines).where(criteria.predicate())), path, mode)
+    """Write the order report for ``criteria`` as headed UTF-8 CSV files."""
+    write_csv(rep.order_report(srch.matching_orders(lines, criteria)), path, mode)
 
 
 def run_member_report(members: DataFrame, criteria: srch.MemberCriteria, path: str,
                       mode: str = "errorifexists") -> None:
-    """Write the member report (raw codes, no load sequence) as one headed CSV file."""
+    """Write the member report (raw codes, no load sequence) as headed CSV files."""
     write_csv(rep.member_report(members.where(criteria.predicate())), path, mode)
 
 
 def run_user_record(spark: SparkSession, members: DataFrame, lines: DataFrame, ids: str, today, path: str,
                     mode: str = "errorifexists") -> None:
-    """Write the user record for an id list as one CSV file, highest member id first."""
+    """Write the user record for an id list as CSV files that continue one another, highest member id first."""
     record = rep.user_record(members, lines, srch.ids_from_text(spark, ids), today)
     write_csv(record.orderBy(F.col("member_id").desc(), F.col("purchase_ts").asc_nulls_first(),
                              F.col("line_seq").asc_nulls_first()), path, mode)

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shoplens.functions import twelve_calendar_months
+from shoplens.functions import last_months, twelve_calendar_months
 from shoplens.operators import profile as ops
 from shoplens.plans.common import REPORTING_DAY, store_lines, store_members, write_json_records
 from shoplens.plans.lines_sql import months_series, with_lines
+from shoplens.work import materialize
 
 _PERIOD = twelve_calendar_months(REPORTING_DAY)
 
@@ -37,9 +40,10 @@ def purchasing_members(spark: SparkSession, tables_dir: str, today=REPORTING_DAY
                                   twelve_calendar_months(today))
 
 
-def _views(spark, lines, members, today):
-    period = twelve_calendar_months(today)
-    return (ops.monthly_customers(spark, lines, period),
+def _views(spark, lines, members, today, months: int | None = None):
+    """The four views over twelve calendar months, or over the last ``months`` months only."""
+    period = last_months(today, months) if months else twelve_calendar_months(today)
+    return (ops.monthly_customers(spark, period.scope(lines), twelve_calendar_months(today)),
             ops.customers_by_county(spark, lines, period),
             ops.customers_by_age(spark, lines, members, period, today),
             ops.customers_by_sex(spark, lines, members, period))
@@ -50,14 +54,24 @@ def customer_profile(spark: SparkSession, tables_dir: str, today=REPORTING_DAY)
     return ops.customer_profile(*_views(spark, store_lines(spark, tables_dir), store_members(spark, tables_dir), today))
 
 
+def customer_profile_last_months(spark: SparkSession, tables_dir: str, today=REPORTING_DAY, months: tuple[int, ...] = (6, 3)) -> DataFrame:
+    """The four profile views over the last 6 and the last 3 months; the monthly view keeps its twelve months."""
+    recent = last_months(today, max(months)).scope(store_lines(spark, tables_dir))
+    lines = materialize(recent.select("member_id", "order_id", "payment_status", "address", "purchase_ts"))
+    members = store_members(spark, tables_dir)
+    found = (ops.customer_profile(*_views(spark, lines, members, today, n)).select(F.lit(n).alias("months"), "*") for n in months)
+    return reduce(DataFrame.unionByName, found)
+
+
 def run_customer_profile(spark: SparkSession, lines: DataFrame, members: DataFrame, out_dir: str,
                          today, mode: str = "errorifexists") -> dict[str, str]:
     """Write the four profile views as JSON records."""
     written = {}
-    for name, df in zip(("monthly", "county", "age", "sex"), _views(spark, lines, members, today)):
-        path = os.path.join(out_dir, name)
-        write_json_records(df, path, mode, single_file=True)
-        written[name] = path
+    for suffix, months in (("", None), ("_6_months", 6), ("_3_months", 3)):
+        for view, df in zip(("monthly", "county", "age", "sex"), _views(spark, lines, members, today, months), strict=True):
+            name = view + suffix
+            written[name] = os.path.join(out_dir, name)
+            write_json_records(df, written[name], mode, single_file=True)
     return written
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shoplens.operators.loading import write_order_lines
 from shoplens.plans.common import fresh_folder, store_lines, store_members
 from shoplens.plans.lines_sql import LINES_CTE, typed_lines_select
+from shoplens.sources.tables import table_files
 from shoplens.streaming import hourly, members, refresh
 
 REFRESH_COLUMNS = ("line_seq", "snapshot_date", "order_id", "product", "sku", "quantity", "unit_price", "line_total",
@@ -29,8 +30,7 @@ def refresh_order_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = fresh_folder(spark, "refresh")
     table = os.path.join(work, "order_lines")
     write_order_lines(refresh.initial_table(store_lines(spark, tables_dir)), table)
-    query = refresh.start_refresh(spark, tables_dir, table, os.path.join(work, "checkpoint"),
-                                  glob="order_snapshots.parquet")
+    query = refresh.start_refresh(spark, table_files(tables_dir, "order_snapshots"), table, os.path.join(work, "checkpoint"))
     query.awaitTermination()
     return spark.read.parquet(table).select(*REFRESH_COLUMNS)
 
@@ -41,8 +41,7 @@ def ingest_new_members(spark: SparkSession, tables_dir: str) -> DataFrame:
     table = os.path.join(work, "members")
     stored = store_members(spark, tables_dir)
     stored.write.parquet(table)
-    query = members.start_member_ingest(spark, tables_dir, table, os.path.join(work, "checkpoint"),
-                                        glob="backoffice_pages.parquet")
+    query = members.start_member_ingest(spark, table_files(tables_dir, "backoffice_pages"), table, os.path.join(work, "checkpoint"))
     query.awaitTermination()
     appended = spark.read.parquet(table).join(stored.select("member_id"), "member_id", "left_anti")
     return appended.select(*NEW_MEMBER_COLUMNS)
@@ -51,8 +50,8 @@ def ingest_new_members(spark: SparkSession, tables_dir: str) -> DataFrame:
 def streaming_hourly_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly revenue, distinct orders and lines from the order-line store read as a stream."""
     work = fresh_folder(spark, "hourly")
-    query = hourly.start_hourly_sales(spark, tables_dir, os.path.join(work, "state"),
-                                      os.path.join(work, "checkpoint"), glob="shop_order_lines.parquet")
+    query = hourly.start_hourly_sales(spark, table_files(tables_dir, "shop_order_lines"), os.path.join(work, "state"),
+                                      os.path.join(work, "checkpoint"))
     query.awaitTermination()
     return hourly.read_hours(spark, os.path.join(work, "state"))
 

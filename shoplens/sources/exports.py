@@ -44,14 +44,17 @@ def read_export_csv(spark: SparkSession, path: str, schema: T.StructType | None
     return raw.select(*cols)
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", labels: dict[str, str] | None = None) -> None:
-    """One headed UTF-8 CSV file (no index column) under the folder ``path``.
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", labels: dict[str, str] | None = None,
+              single_file: bool = False) -> None:
+    """Headed UTF-8 CSV files (no index column) under the folder ``path``, one for each part of ``df``.
+
+    ``single_file`` gathers the finished rows in one file; the work before that stays parallel.
 
     ``labels`` maps column names to display headers (e.g. Chinese titles).
     """
     if labels:
         df = df.withColumnsRenamed({k: v for k, v in labels.items() if k in df.columns})
-    (df.coalesce(1).write.mode(mode).option("header", True).option("encoding", "UTF-8")
+    ((df.repartition(1) if single_file else df).write.mode(mode).option("header", True).option("encoding", "UTF-8")
        .option("escape", '"').csv(path))
 
 

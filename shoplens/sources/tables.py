@@ -20,6 +20,11 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
+def table_files(tables_dir: str, name: str) -> str:
+    """A pattern for a table's own path, for streams: it matches a single file as well as a folder of part files."""
+    return f"{table_path(tables_dir, name)[:-1]}[t]"
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read a raw store with its declared schema (no inference)."""
     reader = spark.read

@@ -79,9 +79,9 @@ def apply_lines_batch(spark: SparkSession, batch: DataFrame, batch_id: int, stat
     arrivals = first_arrivals(batch).withColumn("block", F.floor(F.col("order_id") / block_size).cast("bigint"))
     arrivals = arrivals.persist()
     try:
-        blocks = [r["block"] for r in arrivals.select("block").distinct().collect() if r["block"] is not None]
         seen = (read_state(spark, keys_path, KEYS_SCHEMA)
-                .where(F.col("block").isin(blocks) & (F.col("batch_id") < batch_id))
+                .where(F.col("batch_id") < batch_id)
+                .join(arrivals.select("block").distinct(), "block", "left_semi")
                 .select("order_id", "product"))
         key = (arrivals["order_id"] == seen["order_id"]) & arrivals["product"].eqNullSafe(seen["product"])
         new = (arrivals.join(seen, key, "left_anti")
@@ -110,11 +110,9 @@ def apply_lines_batch(spark: SparkSession, batch: DataFrame, batch_id: int, stat
 
 
 def start_hourly_sales(spark: SparkSession, source: str, state_dir: str, checkpoint: str,
-                       glob: str | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Start the hourly-sales stream over order-line files under ``source`` (``availableNow``)."""
+                       max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Start the hourly-sales stream over order-line files that the path or pattern ``source`` names (``availableNow``)."""
     reader = spark.readStream.schema(RAW_ORDER_LINES)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(source)

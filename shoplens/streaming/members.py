@@ -2,7 +2,7 @@
 
 Member pages arrive as files of ``(page_id, url, html, fetched_at)`` rows.
 Each micro-batch extracts member records (the earliest fetch of a member
-wins), keeps those at or after the newest stored join time and not stored
+wins), keeps those who joined since the last full load and aren't stored
 yet, and appends them to the member table.  Existing members are never
 updated.  Replaying a batch after a failure appends nothing twice, because
 stored ids are always excluded.
@@ -18,6 +18,7 @@ from shoplens.operators.maintenance import new_members_since
 from shoplens.sources import pages as pg
 from shoplens.sources.exports import append_rows
 from shoplens.sources.schemas import MEMBERS, PAGES
+from shoplens.streaming.hourly import path_exists
 
 MEMBER_COLUMNS = [f.name for f in MEMBERS.fields]
 
@@ -28,23 +29,27 @@ def ensure_table(spark: SparkSession, members_path: str) -> None:
 
 
 def append_new_members(spark: SparkSession, pages: DataFrame, members_path: str) -> None:
-    """Append members of ``pages`` that are newer than the table's newest and not in it."""
+    """Append members of ``pages`` that aren't stored and joined since the newest one that this job didn't add.
+
+    That mark is written once, beside the table.  So it doesn't matter how the
+    pages are cut into files and runs, or in which order they come.
+    """
+    mark_path = members_path.rstrip("/") + "_since"
     stored = spark.read.schema(MEMBERS).parquet(members_path)
     candidates = pg.first_fetched_members(pages)
-    fresh = new_members_since(stored, candidates)
+    if not path_exists(spark, mark_path):
+        stored.agg(F.max("join_ts").alias("join_ts")).write.parquet(mark_path)
+    fresh = new_members_since(stored, candidates, spark.read.parquet(mark_path))
     rows = fresh.select(*[F.col(c) if c in fresh.columns else F.lit(None).cast(MEMBERS[c].dataType).alias(c)
                           for c in MEMBER_COLUMNS])
     append_rows(rows, members_path)
 
 
 def start_member_ingest(spark: SparkSession, source: str, members_path: str, checkpoint: str,
-                        glob: str | None = None) -> StreamingQuery:
-    """Start the ingestion stream over page files under ``source`` (``availableNow``)."""
+                        ) -> StreamingQuery:
+    """Start the ingestion stream over page files that the path or pattern ``source`` names (``availableNow``)."""
     ensure_table(spark, members_path)
-    reader = spark.readStream.schema(PAGES)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    stream = reader.parquet(source).where(F.col("url").contains("route=customer/customer/edit"))
+    stream = spark.readStream.schema(PAGES).parquet(source).where(F.col("url").contains("route=customer/customer/edit"))
 
     def each(batch: DataFrame, batch_id: int) -> None:
         append_new_members(spark, batch, members_path)

@@ -6,106 +6,77 @@ delivered as a snapshot file.  This job reads those files as a stream
 restates the covered days of the day-partitioned order-line table.
 
 Exactly-once behaviour comes from three pieces: the stream checkpoint
-(each file is read in exactly one micro-batch, even across restarts), an
-applied-nights log next to the table, and window writes that are
+(each file is read in exactly one micro-batch, even across restarts), the
+delivered rows staged by night and batch, and window writes that are
 idempotent (rewriting a day with the same night's rows changes nothing).
-Nights are applied oldest first; a night delivered twice, or one that
-arrives after a newer night, only restates the days no newer applied night
-covers.  There is no watermark: late corrections are exactly what the job
+Each day ends up with the rows of the latest delivered night that covers it,
+however late, often or piecemeal the nights arrive.  There is no watermark: late corrections are exactly what the job
 exists to apply.
 """
 
 from __future__ import annotations
 
-import os
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoplens.config import DEFAULT, ShopConfig
+from shoplens.functions import date_lit
 from shoplens.operators import maintenance as mnt
+from shoplens.operators.loading import type_order_lines
 from shoplens.sources.schemas import RAW_ORDER_SNAPSHOTS
 
 
-LOG_SCHEMA = "snapshot_date date"
 
 
-def ensure_log(spark: SparkSession, log_path: str) -> None:
-    """Create the applied-nights log if it does not exist yet (appending nothing)."""
-    spark.createDataFrame([], LOG_SCHEMA).write.mode("append").parquet(log_path)
-
-
-def _applied_nights(spark: SparkSession, log_path: str) -> set[date]:
-    return {r["snapshot_date"] for r in spark.read.schema(LOG_SCHEMA).parquet(log_path).collect()}
-
-
-def effective_days(night: date, applied: set[date], cfg: ShopConfig = DEFAULT) -> list[date]:
-    """Days of ``night``'s window that no newer applied night covers."""
-    days = mnt.window_days(night, cfg)
-    later = [n for n in applied if n > night]
-    if later:
-        first_covered = min(later) - timedelta(days=cfg.restatement_days - 1)
-        days = [d for d in days if d < first_covered]
-    return days
-
-
-def winning_nights(nights: list[date], applied: set[date], cfg: ShopConfig = DEFAULT) -> dict[date, date]:
-    """Day -> night whose rows the day ends up with, applying ``nights`` oldest first.
-
-    Equivalent to applying each new night in turn: a later night overrides
-    the days it covers, and days covered by an already applied newer night
-    are left alone.  The result is bounded by the nights times the window.
-    """
-    done = set(applied)
-    owner: dict[date, date] = {}
-    for night in sorted(n for n in nights if n not in applied):
-        for day in effective_days(night, done, cfg):
-            owner[day] = night
-        done.add(night)
-    return owner
+def winning_nights(nights: list[date], cfg: ShopConfig = DEFAULT) -> dict[date, date]:
+    """Day -> the latest of the delivered nights whose window covers it (bounded by nights times window)."""
+    return {day: night for night in sorted(nights) for day in mnt.window_days(night, cfg)}
 
 
 def apply_snapshot_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table_path: str,
-                         log_path: str, quarantine_path: str, cfg: ShopConfig = DEFAULT) -> None:
-    """Apply the nights of one micro-batch: one write for all the days they restate.
+                         staging_path: str, quarantine_path: str, cfg: ShopConfig = DEFAULT) -> None:
+    """Stage the batch's rows by night, then restate the days that its nights win from all rows staged for them.
 
-    The nights are only logged after the write, so a batch replayed after a
-    failure computes the same days and rows again and rewrites them.
+    A night may come in pieces, over several batches or runs, or more than
+    once.  Staged rows are keyed by night and batch, so a batch replayed
+    after a failure replaces its own rows and restates the same days.
     """
-    rows, bad = mnt.typed_snapshot_rows(batch)
-    bad.write.mode("overwrite").parquet(os.path.join(quarantine_path, f"batch={batch_id}"))
-    nights = sorted(r["snapshot_date"] for r in batch.select("snapshot_date").distinct().collect()
-                    if r["snapshot_date"] is not None)
-    applied = _applied_nights(spark, log_path)
-    fresh = [n for n in nights if n not in applied]
+    typed = type_order_lines(batch).where(F.col("snapshot_date").isNotNull()).withColumn("batch_id", F.lit(batch_id).cast("long"))
+    (typed.hint("rebalance", "snapshot_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+          .partitionBy("snapshot_date", "batch_id").parquet(staging_path))
+    staged = spark.read.schema(typed.schema).parquet(staging_path)
+    delivered = staged.select("snapshot_date", "batch_id").distinct().collect()
+    fresh = {r["snapshot_date"] for r in delivered if r["batch_id"] == batch_id}
     if not fresh:
         return
-    owner = winning_nights(fresh, applied, cfg)
+    owner = {day: night for day, night in winning_nights([r["snapshot_date"] for r in delivered], cfg).items() if night in fresh}
+    rows, bad = mnt.first_snapshot_rows(staged.where(F.col("snapshot_date").isin([date_lit(n) for n in sorted(fresh)])))
+    (bad.hint("rebalance", "snapshot_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .partitionBy("snapshot_date").parquet(quarantine_path))
     if owner:
         days = sorted(owner)
-        plan = batch.sparkSession.createDataFrame(sorted(owner.items()), "purchase_day date, snapshot_date date")
+        plan = spark.createDataFrame(sorted(owner.items()), "purchase_day date, snapshot_date date")
         window_rows = (mnt.night_rows_as_lines(rows, None, days)
                        .join(F.broadcast(plan), ["purchase_day", "snapshot_date"], "left_semi"))
         mnt.write_window(spark, window_rows, table_path, days)
-    spark.createDataFrame([(n,) for n in fresh], LOG_SCHEMA).write.mode("append").parquet(log_path)
 
 
 def start_refresh(spark: SparkSession, source: str, table_path: str, checkpoint: str,
-                  log_path: str | None = None, quarantine_path: str | None = None,
-                  glob: str | None = None, cfg: ShopConfig = DEFAULT) -> StreamingQuery:
-    """Start the refresh stream over snapshot files under ``source`` (``availableNow``)."""
-    log_path = log_path or table_path.rstrip("/") + "_applied_nights"
+                  staging_path: str | None = None, quarantine_path: str | None = None,
+                  cfg: ShopConfig = DEFAULT) -> StreamingQuery:
+    """Start the refresh stream over snapshot files that the path or pattern ``source`` names (``availableNow``).
+
+    The staged nights belong to the checkpoint, whose batches they are keyed by.
+    """
+    staging_path = staging_path or checkpoint.rstrip("/") + "_nights"
     quarantine_path = quarantine_path or table_path.rstrip("/") + "_snapshot_quarantine"
-    ensure_log(spark, log_path)
-    reader = spark.readStream.schema(RAW_ORDER_SNAPSHOTS)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    stream = reader.parquet(source)
+    stream = spark.readStream.schema(RAW_ORDER_SNAPSHOTS).parquet(source)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        apply_snapshot_batch(spark, batch, batch_id, table_path, log_path, quarantine_path, cfg)
+        apply_snapshot_batch(batch.sparkSession, batch, batch_id, table_path, staging_path, quarantine_path, cfg)
 
     return (stream.writeStream.foreachBatch(each)
             .option("checkpointLocation", checkpoint)

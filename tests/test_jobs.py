@@ -120,7 +120,7 @@ def test_messaging_tag_list_csv(spark, tables_dir, scratch_dir):
 def test_order_report_csv(spark, tables_dir, scratch_dir):
     report = listings.order_report(spark, tables_dir)
     out = os.path.join(scratch_dir, "order_report")
-    write_csv(report, out)
+    write_csv(report, out, single_file=True)
     files = glob.glob(os.path.join(out, "*.csv"))
     assert len(files) == 1
     with open(files[0], encoding="utf-8") as fh:
@@ -216,17 +216,24 @@ def test_extract_and_dedup_jobs(spark, tables_dir, scratch_dir):
     assert again.count() == store.count()
 
 
+def csv_rows(folder: str) -> list[dict]:
+    """The rows of all part files of a report."""
+    rows = []
+    for path in sorted(glob.glob(os.path.join(folder, "*.csv"))):
+        with open(path, encoding="utf-8") as fh:
+            rows += csv.DictReader(fh)
+    return rows
+
+
 def test_csv_report_jobs(spark, tables_dir, scratch_dir):
     from shoplens.plans.common import store_members
     lines, mems = store_lines(spark, tables_dir), store_members(spark, tables_dir)
     orders_out, members_out = os.path.join(scratch_dir, "orders.csv"), os.path.join(scratch_dir, "members.csv")
     listings.run_order_report(lines, listings.ORDER_SEARCH, orders_out)
     listings.run_member_report(mems, listings.MEMBER_SEARCH, members_out)
-    with open(glob.glob(os.path.join(orders_out, "*.csv"))[0], encoding="utf-8") as fh:
-        rows = list(csv.DictReader(fh))
+    rows = csv_rows(orders_out)
     assert len(rows) == listings.order_report(spark, tables_dir).count()
     assert sum(r["is_total"] == "true" for r in rows) == 1 and "line_seq" not in rows[0]
-    with open(glob.glob(os.path.join(members_out, "*.csv"))[0], encoding="utf-8") as fh:
-        members = list(csv.DictReader(fh))
+    members = csv_rows(members_out)
     assert len(members) == listings.member_report(spark, tables_dir).count()
     assert "member_seq" not in members[0] and "tier_code" in members[0]

@@ -10,7 +10,7 @@ import pytest
 from shoplens.plans import streams
 from shoplens.plans.common import store_members
 from shoplens.sources import pages as pg
-from shoplens.sources.tables import read_table
+from shoplens.sources.tables import read_table, table_files
 from shoplens.streaming import hourly, members, refresh
 from tests.compare import assert_same_rows, rows_of_spark
 
@@ -40,9 +40,9 @@ def test_new_members_match_brute_force(spark, folder):
 
 def test_streams_restart_without_double_counting(spark, tables_dir, scratch_dir):
     state, cp = os.path.join(scratch_dir, "state"), os.path.join(scratch_dir, "cp")
-    hourly.start_hourly_sales(spark, tables_dir, state, cp, glob="shop_order_lines.parquet").awaitTermination()
+    hourly.start_hourly_sales(spark, table_files(tables_dir, "shop_order_lines"), state, cp).awaitTermination()
     first = sorted(rows_of_spark(hourly.read_hours(spark, state)))
-    hourly.start_hourly_sales(spark, tables_dir, state, cp, glob="shop_order_lines.parquet").awaitTermination()
+    hourly.start_hourly_sales(spark, table_files(tables_dir, "shop_order_lines"), state, cp).awaitTermination()
     assert sorted(rows_of_spark(hourly.read_hours(spark, state))) == first
     # replaying the same batch id (as after a failure before commit) changes nothing
     hourly.apply_lines_batch(spark, read_table(spark, tables_dir, "shop_order_lines"), 0, state)
@@ -51,30 +51,40 @@ def test_streams_restart_without_double_counting(spark, tables_dir, scratch_dir)
 
 def test_member_ingest_restart_appends_nothing_twice(spark, tables_dir, scratch_dir):
     table, cp = os.path.join(scratch_dir, "members"), os.path.join(scratch_dir, "cp")
-    members.start_member_ingest(spark, tables_dir, table, cp, glob="backoffice_pages.parquet").awaitTermination()
+    members.start_member_ingest(spark, table_files(tables_dir, "backoffice_pages"), table, cp).awaitTermination()
     n = spark.read.parquet(table).count()
     assert n > 0, "a first run with no stored members takes all candidates"
-    members.start_member_ingest(spark, tables_dir, table, cp, glob="backoffice_pages.parquet").awaitTermination()
+    members.start_member_ingest(spark, table_files(tables_dir, "backoffice_pages"), table, cp).awaitTermination()
     members.append_new_members(spark, read_table(spark, tables_dir, "backoffice_pages"), table)
     assert spark.read.parquet(table).count() == n
 
 
-def test_winning_nights_match_sequential_application():
-    nights = [date(2024, 6, 24), date(2024, 6, 28), date(2024, 6, 30)]
-    owner = refresh.winning_nights(nights, set())
+def test_each_day_belongs_to_the_latest_night_that_covers_it():
+    owner = refresh.winning_nights([date(2024, 6, 28), date(2024, 6, 30), date(2024, 6, 24)])
     assert owner[date(2024, 6, 5)] == date(2024, 6, 24)
     assert owner[date(2024, 6, 9)] == date(2024, 6, 28)
     assert owner[date(2024, 6, 11)] == date(2024, 6, 30)
     assert min(owner) == date(2024, 6, 5) and max(owner) == date(2024, 6, 30)
-    later = refresh.winning_nights([date(2024, 6, 28)], {date(2024, 6, 30)})
-    assert sorted(later) == [date(2024, 6, 9), date(2024, 6, 10)]
 
 
-def test_late_older_night_only_fills_uncovered_days():
-    applied = {date(2024, 6, 30)}
-    days = refresh.effective_days(date(2024, 6, 28), applied)
-    assert days == [date(2024, 6, 9), date(2024, 6, 10)]
-    assert refresh.effective_days(date(2024, 6, 30), set())[0] == date(2024, 6, 11)
+@pytest.mark.parametrize("job", [streams.refresh_order_window, streams.ingest_new_members, streams.streaming_hourly_sales])
+def test_tables_of_part_files_give_the_same_rows(spark, small_tables_dir, scratch_dir, job):
+    for name in ("order_snapshots", "backoffice_pages", "shop_order_lines", "shop_members"):
+        read_table(spark, small_tables_dir, name).repartition(3).write.parquet(os.path.join(scratch_dir, f"{name}.parquet"))
+    want = sorted(rows_of_spark(job(spark, small_tables_dir)), key=str)
+    assert want and sorted(rows_of_spark(job(spark, scratch_dir)), key=str) == want
+
+
+def test_members_arrive_whatever_the_order_of_their_pages(spark, tables_dir, scratch_dir):
+    """The newest members' pages come first, in a run of their own."""
+    pages, source = read_table(spark, tables_dir, "backoffice_pages"), os.path.join(scratch_dir, "source")
+    found = pg.first_fetched_members(pages).where("join_ts is not null").orderBy("join_ts", ascending=False)
+    newest = found.limit(1).select("page_id")
+    table, cp = os.path.join(scratch_dir, "members"), os.path.join(scratch_dir, "cp")
+    for part in (pages.join(newest, "page_id", "left_semi"), pages.join(newest, "page_id", "left_anti")):
+        part.select(pages.columns).write.mode("append").parquet(source)
+        members.start_member_ingest(spark, source, table, cp).awaitTermination()
+    assert spark.read.parquet(table).count() == found.count()
 
 
 def test_hourly_sales_over_several_batches(spark, tables_dir, scratch_dir):
@@ -99,7 +109,7 @@ def test_hourly_sales_over_several_batches(spark, tables_dir, scratch_dir):
 
 
 def test_refresh_night_by_night_with_restart_and_redelivery(spark, tables_dir, scratch_dir):
-    """Nights arrive as separate files; the job restarts halfway; one night is delivered again late."""
+    """Nights arrive as separate files, the last in pieces; the job restarts halfway; one night is delivered again late."""
     import glob as _glob
     import shutil
 
@@ -124,12 +134,14 @@ def test_refresh_night_by_night_with_restart_and_redelivery(spark, tables_dir, s
     for i, night in enumerate(nights[:3]):
         deliver(f"{i:02d}.parquet", night)
     refresh.start_refresh(spark, source, table, cp).awaitTermination()
-    for i, night in enumerate(nights[3:], start=3):
+    for i, night in enumerate(nights[3:-1], start=3):
         deliver(f"{i:02d}.parquet", night)
     deliver("99.parquet", nights[2])
+    last = snaps.where(f"snapshot_date = DATE'{nights[-1]}'")
+    for piece in range(3):
+        last.where(f"(page_no + row_no) % 3 = {piece}").write.mode("append").parquet(source)
+        refresh.start_refresh(spark, source, table, cp).awaitTermination()
     # the same checkpoint continues where the first run stopped
     refresh.start_refresh(spark, source, table, cp).awaitTermination()
     got = spark.read.parquet(table).select(*streams.REFRESH_COLUMNS)
     assert_same_rows(got, tables_dir, streams.REFRESH_ORDER_WINDOW_SQL)
-    applied = sorted(r[0] for r in spark.read.parquet(table.rstrip("/") + "_applied_nights").collect())
-    assert applied == nights
