@@ -50,7 +50,7 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def tokenized(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """(doc_id, source, token_ids, n_tokens, intact) of each passage; ``intact``: decoding gives back its text."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
-    tokens = bpe.decode(bpe.encode(docs.select("doc_id", "source", "text"), path), path)
+    tokens = bpe.encode(docs.select("doc_id", "source", "text"), path, back="decoded")
     return tokens.select("doc_id", "source", "token_ids", F.size("token_ids").cast("long").alias("n_tokens"),
                          (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("intact"))
 

@@ -158,25 +158,34 @@ def _shared(spark: SparkSession, path: str) -> Broadcast:
         return spark.sparkContext.broadcast(file.read())
 
 
-def encode(docs: DataFrame, vocabulary: str, text: str = "text", to: str = "token_ids") -> DataFrame:
+def encode(docs: DataFrame, vocabulary: str, text: str = "text", to: str = "token_ids", back: str | None = None) -> DataFrame:
     """``docs`` with the token ids of each whole text in column ``to`` (array of int).
 
+    ``back`` names a column for the text decoded from these ids in the same
+    pass, as :func:`decode` gives it, for checking what the tokens hold.
+
     Special tokens written out in a text get their own id, none is added.
     Null and empty texts have no ids.  A column already named ``to`` is
     replaced; repeated rows are encoded each.
     """
     content = _shared(docs.sparkSession, vocabulary)
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("ids array<int>, back string")
     def ids_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known = _vocabulary(content.value)
         for batch in batches:
             for part in slices(batch):
                 found = [known.encode(t) for t in part.to_pylist()]
                 ends = np.cumsum([0, *map(len, found)]) // 4
-                yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), np.int32)))
-
-    return in_small_batches(docs).withColumn(to, ids_of(_column(docs, text)))
+                ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), np.int32)))
+                texts = [known.decode(np.frombuffer(f, np.int32).tolist()) for f in found] if back else [None] * len(found)
+                yield pa.StructArray.from_arrays([ids, pa.array(texts, pa.string())], ["ids", "back"])
+
+    column = "_tokens"
+    while column in docs.columns:
+        column += "_"
+    added = {to: F.col(f"{column}.ids")} | ({back: F.col(f"{column}.back")} if back else {})
+    return in_small_batches(docs).withColumn(column, ids_of(_column(docs, text))).withColumns(added).drop(column)
 
 
 def decode(tokens: DataFrame, vocabulary: str, ids: str = "token_ids", to: str = "decoded") -> DataFrame:

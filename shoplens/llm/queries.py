@@ -24,8 +24,7 @@ VOCABULARY = "byte_bpe_50k.json"
 def byte_bpe_round_trip(spark: SparkSession, tables_dir: str, vocabulary: str | None = None) -> DataFrame:
     """Every text's token ids and the text decoded from them, as their number and SHA-256 digests."""
     path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
-    tokens = bpe.encode(read_table(spark, tables_dir, "documents").select("doc_id", "text"), path).drop("text")
-    return bpe.decode(tokens, path).select(
+    return bpe.encode(read_table(spark, tables_dir, "documents").select("doc_id", "text"), path, back="decoded").select(
         "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))

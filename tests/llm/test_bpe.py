@@ -23,11 +23,11 @@ def test_ids_and_text(docs_of, vocabulary, prose, part, monkeypatch):
     monkeypatch.setattr(bpe, "PART_CHARS", part)
     texts = [*TEXTS, prose(400, 1), prose(400, 1)]
     docs = docs_of(texts, token_ids=["clash"] * len(texts))
-    rows = bpe.decode(bpe.encode(docs, vocabulary), vocabulary).orderBy("doc_id").collect()
+    rows = bpe.decode(bpe.encode(docs, vocabulary, back="back"), vocabulary).orderBy("doc_id").collect()
     known = Tokenizer.from_file(vocabulary)
     for text, row in zip(texts, rows, strict=True):
         assert row.token_ids == known.encode(text or "", add_special_tokens=False).ids
-        assert row.decoded == (text or "") and row.text == text
+        assert row.decoded == row.back == (text or "") and row.text == text
 
 
 def test_no_documents(docs_of, vocabulary):
