@@ -47,6 +47,17 @@ def member_report(matches: DataFrame, labelled: bool = False) -> DataFrame:
     return report
 
 
+def records_by_month(report: DataFrame, name: str, time: str, measure: str | None = None) -> DataFrame:
+    """Records and summed ``measure`` of a report per month of ``time``, and one row with the whole report's figures."""
+    amount = F.col(measure) if measure else F.lit(None)
+    figures = [F.count("*").alias("records"), F.sum(amount.cast(MONEY)).cast(MONEY).alias("line_total")]
+    months = report.groupBy(F.trunc(F.to_date(time), "month").alias("month")).agg(*figures).withColumn("is_total", F.lit(False))
+    whole = report.agg(*figures).withColumns({"is_total": F.lit(True), "month": F.lit(None).cast("date")})
+    if measure:
+        whole = whole.withColumn("line_total", F.coalesce("line_total", F.lit(0).cast(MONEY)))
+    return months.unionByName(whole).select(F.lit(name).alias("report"), "is_total", "month", "records", "line_total")
+
+
 def drop_personal_columns(exports: DataFrame, cfg: ShopConfig = DEFAULT) -> DataFrame:
     """Remove the buyer, recipient and invoice contact columns of an order export."""
     return exports.drop(*[c for c in cfg.export_contact_columns if c in exports.columns])

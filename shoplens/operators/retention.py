@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplens.config import DEFAULT, ShopConfig
-from shoplens.functions import Period, before, percent
+from shoplens.functions import Period, before, date_lit, percent, yesterday
 from shoplens.operators.consumption import month_of
 from shoplens.operators.orders import latest, repeat_buyers
 from shoplens.operators.spine import densify, spine
@@ -91,6 +91,30 @@ def new_returning_monthly(spark: SparkSession, lines: DataFrame, period: Period,
     return densify(agg, buckets, ["month", "label"], {"revenue": 0, "orders": 0})
 
 
+def cohort_retention(lines: DataFrame, today, cfg: ShopConfig = DEFAULT) -> DataFrame:
+    """Customers and revenue of each monthly cohort, for every month from its own through yesterday's.
+
+    A member's cohort is the month of their first paid line before ``today``.
+    Lines are first summed per member and month, so a reseller's many lines
+    are added up before the shuffle; what a cohort gathers is one entry per
+    calendar month.
+    """
+    paid = before(today).scope(lines).where((F.col("payment_status") == F.lit(cfg.paid_status)) & F.col("member_id").isNotNull())
+    monthly = paid.groupBy("member_id", month_of().alias("month")).agg(F.sum("line_total").alias("spent"))
+    active = (monthly.withColumn("cohort", F.min("month").over(Window.partitionBy("member_id")))
+              .groupBy("cohort", "month").agg(F.count("*").alias("customers"), F.sum("spent").cast(MONEY).alias("revenue")))
+    cohorts = active.groupBy("cohort").agg(
+        F.map_from_entries(F.collect_list(F.struct("month", F.struct("customers", "revenue")))).alias("by_month"))
+    last = date_lit(yesterday(today).replace(day=1))
+    months = F.posexplode(F.sequence("cohort", last, F.expr("INTERVAL 1 MONTH"))).alias("months_since", "month")
+    size, found = F.col("by_month")[F.col("cohort")]["customers"], F.try_element_at("by_month", F.col("month"))
+    customers = F.coalesce(found["customers"], F.lit(0).cast("bigint"))
+    return cohorts.select("cohort", "by_month", months).select(
+        "cohort", "months_since", size.alias("cohort_size"), customers.alias("customers"),
+        F.coalesce(found["revenue"], F.lit(0).cast(MONEY)).alias("revenue"),
+        percent(customers, size).alias("retention_pct"))
+
+
 def new_returning_share(spark: SparkSession, lines: DataFrame, period: Period,
                         cfg: ShopConfig = DEFAULT) -> DataFrame:
     """Revenue and orders per label with their percentage of both labels together."""

@@ -12,6 +12,8 @@ from shoplens.operators import repurchase as rep
 from shoplens.operators import retention as ret
 from shoplens.plans.common import REPORTING_DAY, store_lines, write_json_records
 from shoplens.plans.lines_sql import months_series, ratio_sql, with_lines
+from shoplens.sources.exports import write_csv
+from shoplens.sources.tables import read_table
 
 _YEAR = trailing_year(REPORTING_DAY)
 
@@ -61,6 +63,11 @@ def new_returning_share(spark: SparkSession, tables_dir: str, today=REPORTING_DA
     return ret.new_returning_share(spark, store_lines(spark, tables_dir), trailing_year(today))
 
 
+def cohort_retention(spark: SparkSession, tables_dir: str, today=REPORTING_DAY) -> DataFrame:
+    """How many members of each first-purchase month buy again in each later month, and what they spend."""
+    return ret.cohort_retention(store_lines(spark, tables_dir), today)
+
+
 def run_new_vs_returning(spark: SparkSession, lines: DataFrame, out_dir: str, period, mode: str = "errorifexists") -> dict[str, str]:
     """Write the monthly rows, counts, return rate and shares as JSON records for ``period``."""
     outputs = {
@@ -88,6 +95,16 @@ def repurchase_analysis(spark: SparkSession, tables_dir: str, today=REPORTING_DA
     return rep.repurchase_analysis(store_lines(spark, tables_dir), today)
 
 
+def repurchase_reminder_list(spark: SparkSession, tables_dir: str, today=REPORTING_DAY) -> DataFrame:
+    """Whom to remind: LINE ids of overdue repeat buyers with the campaign tag."""
+    return rep.repurchase_reminders(store_lines(spark, tables_dir), read_table(spark, tables_dir, "member_exports"), today)
+
+
+def run_repurchase_reminders(lines: DataFrame, exports: DataFrame, today, path: str, mode: str = "errorifexists") -> None:
+    """Write the messaging import file (userid, tag1) of the overdue repeat buyers."""
+    write_csv(rep.repurchase_reminders(lines, exports, today).select("userid", "tag1"), path, mode, single_file=True)
+
+
 def run_repurchase_analysis(spark: SparkSession, lines: DataFrame, out_dir: str, today, mode: str = "errorifexists") -> dict[str, str]:
     """Write the histogram rows and the numbered cycle rows as JSON records."""
     write_json_records(rep.repurchase_histogram(spark, lines), f"{out_dir}/histogram", mode, single_file=True)
@@ -206,3 +223,23 @@ SELECT member_id, buyer_name, mg AS mean_gap, CAST(n - 1 AS BIGINT) AS repurchas
 REPURCHASE_ANALYSIS_SQL = f"""
 SELECT CAST(row_number() OVER (ORDER BY overdue DESC, member_id ASC) AS INTEGER) AS position, *
 FROM ({REPURCHASE_CYCLES_SQL}) c"""
+
+REPURCHASE_REMINDER_LIST_SQL = f"""
+SELECT line_user_id AS userid, '結帳頁拿回購金' AS tag1, member_id, mean_gap, days_since, overdue
+FROM ({REPURCHASE_CYCLES_SQL}) c JOIN member_exports e ON e.member_no = c.member_id
+WHERE overdue > 0 AND trim(line_user_id, ' \t\n\r　') <> ''
+QUALIFY row_number() OVER (PARTITION BY line_user_id ORDER BY overdue DESC, member_id) = 1"""
+
+COHORT_RETENTION_SQL = with_lines(f""",
+paid AS (SELECT member_id, date_trunc('month', purchase_ts)::DATE AS month, line_total FROM lines
+  WHERE payment_status = '已付款' AND member_id IS NOT NULL AND purchase_ts < TIMESTAMP '{REPORTING_DAY}'),
+firsts AS (SELECT member_id, min(month) AS cohort FROM paid GROUP BY member_id),
+sizes AS (SELECT cohort, count(*) AS cohort_size FROM firsts GROUP BY cohort),
+grid AS (SELECT cohort, cohort_size, CAST(m AS DATE) AS month FROM sizes,
+  LATERAL (SELECT unnest(generate_series(cohort, DATE '{REPORTING_DAY}' - 1, INTERVAL 1 MONTH)) AS m)),
+agg AS (SELECT cohort, month, count(DISTINCT member_id) AS customers, sum(line_total) AS revenue
+  FROM paid JOIN firsts USING (member_id) GROUP BY cohort, month)
+SELECT cohort, CAST(date_diff('month', cohort, month) AS INTEGER) AS months_since, cohort_size,
+  coalesce(customers, 0) AS customers, CAST(coalesce(revenue, 0) AS DECIMAL(18,2)) AS revenue,
+  {ratio_sql('coalesce(customers, 0) * 100', 'cohort_size')} AS retention_pct
+FROM grid LEFT JOIN agg USING (cohort, month)""")

@@ -15,9 +15,9 @@ from shoplens.config import DEFAULT
 from shoplens.functions import Period
 from shoplens.operators import reports as rep
 from shoplens.operators import search as srch
-from shoplens.plans.common import REPORTING_DAY, store_lines, store_members
+from shoplens.plans.common import REPORTING_DAY, fresh_folder, store_lines, store_members
 from shoplens.plans.lines_sql import with_lines, with_members
-from shoplens.sources.exports import read_export_csv, write_csv, write_csv_per_upload
+from shoplens.sources.exports import export_whole, read_export_csv, write_csv, write_csv_per_upload
 from shoplens.sources.schemas import MEMBER_EXPORTS, ORDER_EXPORTS
 from shoplens.sources.tables import read_table
 
@@ -71,6 +71,19 @@ def order_report(spark: SparkSession, tables_dir: str, criteria: srch.OrderCrite
         "purchase_ts", "member_id")
 
 
+def full_report_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every order line and every member as CSV reports in a new folder, and the account of what the files hold."""
+    return run_full_export(store_lines(spark, tables_dir), store_members(spark, tables_dir), fresh_folder(spark, "reports"))
+
+
+def run_full_export(lines: DataFrame, members: DataFrame, out_dir: str, mode: str = "errorifexists") -> DataFrame:
+    """Write the reports 'orders' and 'members' without search criteria; records and line totals by month and in all."""
+    orders = export_whole(lines.drop("line_seq"), f"{out_dir}/orders", mode)
+    people = export_whole(members.drop("member_seq"), f"{out_dir}/members", mode)
+    return rep.records_by_month(orders, "orders", "purchase_ts", "line_total").unionByName(
+        rep.records_by_month(people, "members", "join_ts"))
+
+
 def member_search(spark: SparkSession, tables_dir: str, criteria: srch.MemberCriteria = MEMBER_SEARCH) -> DataFrame:
     columns = ("member_id", "join_ts", "channel", "tier_code", "sex_code", "name")
     return srch.search_members(store_members(spark, tables_dir), criteria, columns).select("position", *columns)
@@ -247,3 +260,10 @@ PURGE_MEMBERS_SQL = with_members("""
 SELECT member_id, join_ts, channel, tier_code FROM members
 WHERE join_ts IS NULL OR join_ts <= TIMESTAMP '2024-06-01 00:00:00'""")
 
+FULL_REPORT_EXPORT_SQL = with_lines(""",
+r AS (SELECT 'orders' AS report, date_trunc('month', purchase_ts)::DATE AS month, line_total FROM lines
+  UNION ALL SELECT 'members', date_trunc('month', join_ts)::DATE, NULL FROM members)
+SELECT report, false AS is_total, month, count(*) AS records, CAST(sum(line_total) AS DECIMAL(18,2)) AS line_total
+FROM r GROUP BY report, month
+UNION ALL SELECT 'orders', true, NULL, count(*), CAST(coalesce(sum(line_total), 0) AS DECIMAL(18,2)) FROM lines
+UNION ALL SELECT 'members', true, NULL, count(*), NULL FROM members""", members=True)

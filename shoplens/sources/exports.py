@@ -8,12 +8,16 @@ doubled quotes as the escape, and written back the same way.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 CSV_GLOB = "*.[cC][sS][vV]"
 
+# Every cell in quotes and outer white space kept, so that reading a file gives back the same text.
+WHOLE_CELLS = {"header": True, "encoding": "UTF-8", "escape": '"', "quoteAll": True,
+               "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
 # Writers keep an existing output (the write fails) unless the caller passes
 # mode="overwrite": replacing a folder is the caller's decision.
 
@@ -58,6 +62,25 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", labels: dic
        .option("escape", '"').csv(path))
 
 
+def export_whole(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
+    """Write every row of ``df`` as CSV report files and return what they hold, checked against ``df``.
+
+    The result has the columns and types of ``df``; empty text comes back as
+    NULL.  Row count and a checksum of all cells are taken while writing and
+    again from the files; if they differ, the export fails.
+    """
+    text = df.select(*[F.col(c).cast("string").alias(c) for c in df.columns])
+    cells = F.xxhash64(*[F.coalesce(F.col(c), F.lit("")) for c in df.columns])
+    figures = [F.count("*").alias("records"), F.sum(cells.cast("decimal(20,0)")).alias("checksum")]
+    written = Observation()
+    text.observe(written, *figures).write.mode(mode).options(**WHOLE_CELLS).csv(path)
+    back = df.sparkSession.read.schema(text.schema).options(multiLine=True, lineSep="\n", **WHOLE_CELLS).csv(path)
+    found = back.agg(*figures).first().asDict()
+    if found != written.get:
+        raise RuntimeError(f"{path} holds {found}, written were {written.get}")
+    return back.select(*[F.nullif(F.col(f.name), F.lit("")).cast(f.dataType).alias(f.name) for f in df.schema.fields])
+
+
 def append_rows(df: DataFrame, path: str) -> None:
     """Append rows to a Parquet table (ingested records)."""
     df.write.mode("append").parquet(path)
