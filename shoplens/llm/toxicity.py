@@ -26,6 +26,9 @@ BITS = 18
 LENGTHS = (4, 6)
 """Lengths of the n-grams in bytes."""
 
+SURE = 3.0
+"""Standard errors that a log-count ratio must differ from 0 by; smaller ratios are left out as chance."""
+
 PER_CLASS = 3000
 """Labelled texts of each class that training uses at most."""
 
@@ -59,7 +62,7 @@ def _texts(batch: pa.Array) -> Iterator[np.ndarray]:
 
 @dataclass(frozen=True)
 class Model:
-    """Weight of each bucket and the constant; the score is the logistic function of their mean effect."""
+    """Weight of each bucket and the constant; the score is the logistic function of their sum."""
 
     weights: np.ndarray
     constant: float
@@ -81,7 +84,7 @@ def fit(texts: list[np.ndarray], toxic: np.ndarray, prior: float, epochs: int =
         (in_toxic if label else in_other)[buckets] += 1
     n_toxic, n_other = toxic.sum() + 2, len(toxic) - toxic.sum() + 2
     ratio = np.log(in_toxic / n_toxic) - np.log(in_other / n_other)
-    ratio[in_toxic + in_other < 5] = 0
+    ratio[(in_toxic + in_other < 5) | (np.abs(ratio) < SURE * np.sqrt(1 / in_toxic + 1 / in_other))] = 0
     weights, squares, constant, constant_squares = np.zeros(size), np.full(size, 1e-8), 0.0, 1e-8
     order = np.random.default_rng(0)
     for _ in range(epochs):
