@@ -45,13 +45,6 @@ def rfm_base(lines: DataFrame, period: Period, cfg: ShopConfig = DEFAULT) -> Dat
                     "frequency", "monetary", "buyer_name"))
 
 
-def _stack(rows: Iterable[DataFrame]) -> DataFrame:
-    out = None
-    for df in rows:
-        out = df if out is None else out.unionByName(df)
-    return out
-
-
 def dimension_values(base: DataFrame) -> DataFrame:
     """(dimension, value double) rows: the three RFM measures of every member, stacked."""
     rows = F.array(*[F.struct(F.lit(name).alias("dimension"), F.col(column).cast("double").alias("value"))
@@ -78,15 +71,13 @@ def rfm_quartiles_approx(base: DataFrame, accuracy: int = 10000) -> DataFrame:
     ``percentile_approx`` merges per-partition sketches, so memory stays
     bounded however many members there are.  Each quartile is an input value.
     """
-    parts = []
-    for name, column in DIMENSIONS:
-        q = F.percentile_approx(F.col(column).cast("double"), list(QUARTILES), accuracy)
-        parts.append(base.agg(F.min(column).cast("double").alias("min"), q.alias("_q"),
-                              F.max(column).cast("double").alias("max"))
-                     .select(F.lit(name).alias("dimension"), "min",
-                             F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("q2"), F.col("_q")[2].alias("q3"),
-                             "max"))
-    return _stack(parts)
+    def figures(name: str, column: str) -> Column:
+        value = F.col(column).cast("double")
+        q = F.percentile_approx(value, list(QUARTILES), accuracy)
+        return F.struct(F.lit(name).alias("dimension"), F.min(value).alias("min"),
+                        q[0].alias("q1"), q[1].alias("q2"), q[2].alias("q3"), F.max(value).alias("max"))
+
+    return base.agg(F.array(*[figures(name, column) for name, column in DIMENSIONS]).alias("dimensions")).select(F.inline("dimensions"))
 
 
 def _below(value: Column, prefix: str) -> Column:

@@ -5,7 +5,10 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shoplens.functions import Period
+from shoplens.functions.parse import parse_ts
 from shoplens.operators.loading import lines_only, load_members
 from shoplens.sources.exports import write_json
 from shoplens.sources.tables import read_table
@@ -20,9 +23,18 @@ __all__ = ["REPORTING_DAY", "fresh_folder", "materialize", "store_lines", "store
 REPORTING_DAY = date(2024, 7, 1)
 
 
-def store_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The typed, de-duplicated order lines of the raw store in ``tables_dir``."""
-    return lines_only(read_table(spark, tables_dir, "shop_order_lines"))
+def store_lines(spark: SparkSession, tables_dir: str, period: Period | None = None) -> DataFrame:
+    """The typed, de-duplicated order lines of the raw store in ``tables_dir``.
+
+    With a short ``period`` only orders with a line in it are loaded, each of
+    them whole, so that the first loaded line still wins; the rest of the
+    history is read but not shuffled.  Lines outside the period can remain.
+    """
+    raw = read_table(spark, tables_dir, "shop_order_lines")
+    if period:
+        recent = raw.where(period.contains(parse_ts(F.col("purchase_date")))).select("order_id").distinct()
+        raw = raw.join(recent, "order_id", "left_semi")
+    return lines_only(raw)
 
 
 def store_members(spark: SparkSession, tables_dir: str) -> DataFrame:

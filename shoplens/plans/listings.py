@@ -38,7 +38,7 @@ ORDER_SEARCH_COLUMNS = ("position", "line_seq", "order_id", "product", "sku", "q
 
 def order_search(spark: SparkSession, tables_dir: str, criteria: srch.OrderCriteria = ORDER_SEARCH) -> DataFrame:
     """Matching lines, newest first, numbered from 1."""
-    return srch.search_orders(store_lines(spark, tables_dir), criteria, ORDER_SEARCH_COLUMNS[1:]).select(*ORDER_SEARCH_COLUMNS)
+    return srch.search_orders(store_lines(spark, tables_dir, criteria.period), criteria, ORDER_SEARCH_COLUMNS[1:]).select(*ORDER_SEARCH_COLUMNS)
 
 
 def order_lookup(spark: SparkSession, tables_dir: str, fragment: str = ORDER_FRAGMENT) -> DataFrame:
@@ -52,11 +52,11 @@ def order_lookup(spark: SparkSession, tables_dir: str, fragment: str = ORDER_FRA
 def order_page(spark: SparkSession, tables_dir: str, criteria: srch.OrderCriteria = ORDER_SEARCH,
                number: int = 2) -> DataFrame:
     columns = ("line_seq", "order_id", "product", "line_total", "purchase_ts")
-    return srch.order_page(store_lines(spark, tables_dir), criteria, number, columns).select("position", *columns)
+    return srch.order_page(store_lines(spark, tables_dir, criteria.period), criteria, number, columns).select("position", *columns)
 
 
 def match_count(spark: SparkSession, tables_dir: str, criteria: srch.OrderCriteria = ORDER_SEARCH) -> DataFrame:
-    matches = store_lines(spark, tables_dir).where(criteria.predicate())
+    matches = store_lines(spark, tables_dir, criteria.period).where(criteria.predicate())
     return srch.match_count(matches, DEFAULT.order_page_size)
 
 
@@ -65,7 +65,7 @@ def data_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def order_report(spark: SparkSession, tables_dir: str, criteria: srch.OrderCriteria = ORDER_SEARCH) -> DataFrame:
-    matches = store_lines(spark, tables_dir).where(criteria.predicate())
+    matches = store_lines(spark, tables_dir, criteria.period).where(criteria.predicate())
     return rep.order_report(matches).select(
         "is_total", "order_id", "product", "sku", "quantity", "unit_price", "line_total", "payment_status",
         "purchase_ts", "member_id")
@@ -112,7 +112,7 @@ def user_record(spark: SparkSession, tables_dir: str, ids: str = MEMBER_IDS, tod
 
 
 def member_history(spark: SparkSession, tables_dir: str, period: Period = HISTORY_PERIOD) -> DataFrame:
-    return rep.member_history(store_members(spark, tables_dir), store_lines(spark, tables_dir), period)
+    return rep.member_history(store_members(spark, tables_dir), store_lines(spark, tables_dir, period), period)
 
 
 def brand_report(spark: SparkSession, tables_dir: str, brand: str = "D") -> DataFrame:
@@ -142,8 +142,7 @@ def run_order_search(lines: DataFrame, members: DataFrame, criteria: srch.OrderC
     listing = srch.search_orders(lines, criteria)
     return {
         "page": srch.page(listing, number, DEFAULT.order_page_size),
-        "match_count": srch.match_count(criteria.period.scope(lines).where(criteria.predicate()),
-                                        DEFAULT.order_page_size),
+        "match_count": srch.match_count(srch.matching_orders(lines, criteria), DEFAULT.order_page_size),
         "freshness": srch.data_freshness(lines, members),
     }
 

@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shoplens.functions import last_days
 from shoplens.operators import overview as ops
 from shoplens.plans.common import REPORTING_DAY, store_lines, store_members, write_json_records
 from shoplens.plans.lines_sql import rational_sql, ratio_sql, with_lines, with_members
@@ -13,19 +14,19 @@ from shoplens.plans.lines_sql import rational_sql, ratio_sql, with_lines, with_m
 
 def daily_overview(spark: SparkSession, tables_dir: str, today=REPORTING_DAY) -> DataFrame:
     """48 hourly rows of revenue, orders, order value and sign-ups."""
-    return ops.daily_overview(spark, store_lines(spark, tables_dir), store_members(spark, tables_dir), today)
+    return ops.daily_overview(spark, store_lines(spark, tables_dir, last_days(today, 2)), store_members(spark, tables_dir), today)
 
 
 def hourly_revenue(spark: SparkSession, tables_dir: str, today=REPORTING_DAY) -> DataFrame:
-    return ops.hourly_sales(spark, store_lines(spark, tables_dir), today).select("day", "hour", "revenue")
+    return ops.hourly_sales(spark, store_lines(spark, tables_dir, last_days(today, 2)), today).select("day", "hour", "revenue")
 
 
 def hourly_orders(spark: SparkSession, tables_dir: str, today=REPORTING_DAY) -> DataFrame:
-    return ops.hourly_sales(spark, store_lines(spark, tables_dir), today).select("day", "hour", "orders")
+    return ops.hourly_sales(spark, store_lines(spark, tables_dir, last_days(today, 2)), today).select("day", "hour", "orders")
 
 
 def hourly_order_value(spark: SparkSession, tables_dir: str, today=REPORTING_DAY) -> DataFrame:
-    return ops.hourly_sales(spark, store_lines(spark, tables_dir), today).select("day", "hour", "order_value")
+    return ops.hourly_sales(spark, store_lines(spark, tables_dir, last_days(today, 2)), today).select("day", "hour", "order_value")
 
 
 def hourly_signups(spark: SparkSession, tables_dir: str, today=REPORTING_DAY) -> DataFrame:
@@ -33,7 +34,7 @@ def hourly_signups(spark: SparkSession, tables_dir: str, today=REPORTING_DAY) ->
 
 
 def day_over_day(spark: SparkSession, tables_dir: str, today=REPORTING_DAY) -> DataFrame:
-    return ops.day_over_day(spark, store_lines(spark, tables_dir), store_members(spark, tables_dir), today)
+    return ops.day_over_day(spark, store_lines(spark, tables_dir, last_days(today, 2)), store_members(spark, tables_dir), today)
 
 
 def formatted_headlines(spark: SparkSession, tables_dir: str, today=REPORTING_DAY) -> DataFrame:
@@ -46,7 +47,7 @@ def signups_by_channel(spark: SparkSession, tables_dir: str, today=REPORTING_DAY
 
 def series_peaks(spark: SparkSession, tables_dir: str, today=REPORTING_DAY) -> DataFrame:
     members = store_members(spark, tables_dir)
-    overview = ops.daily_overview(spark, store_lines(spark, tables_dir), members, today)
+    overview = ops.daily_overview(spark, store_lines(spark, tables_dir, last_days(today, 2)), members, today)
     return ops.series_peaks(overview, ops.signups_by_channel(spark, members, today))
 
 
