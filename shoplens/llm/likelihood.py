@@ -3,10 +3,12 @@
 Every word is masked in turn and predicted from the words on both sides; the
 sum of the logarithms of these conditional probabilities scores the text.  The
 network predicts a word's class, and the word within its class has its share
-of the class in the whole corpus.  So the counts of all words of all documents
-enter every score; the network itself is trained on a bounded sample.
+of the class in the whole corpus.
 
-The most frequent words have a class each, all others share classes by hash.
+The counts are of all words of all documents, in a table with a row for each
+distinct word.  The network trains on a bounded sample in the tasks that read it,
+in a few rounds: each takes its part of the documents, and between rounds the
+tasks' weights are averaged.
 """
 
 from __future__ import annotations
@@ -20,15 +22,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.llm.text import in_small_batches, slices, utf8, word_hashes
+from shoplens.work import materialize
 
-BITS = 18
-"""Buckets for words, as a power of two."""
+SAMPLE_DOCS = 600
+"""Documents that the network is trained on at most."""
+
+SAMPLE_WORDS = 1000
+"""Words that training takes of each of these at most."""
+
+KNOWN = 1 << 18
+"""Most frequent words whose counts every task has, at most; the counts of all others are joined."""
+
+NEAR = 1024
+"""Classes of words around a masked one; class 0 stands for the place before a text and after it."""
+
+NEAR_SHARED = 256
+"""How many of these are for words that aren't frequent, a power of two."""
 
 CLASSES = 128
-"""Classes of words; class 0 stands for the place before a text and after it."""
+"""Classes of masked words."""
 
 SHARED = 24
-"""Classes for words that aren't frequent."""
+"""How many of these are for words that aren't frequent."""
 
 REACH = 3
 """Words on each side that a prediction sees."""
@@ -36,160 +51,295 @@ REACH = 3
 HIDDEN = 32
 """Width of the network."""
 
-SAMPLE_DOCS = 600
-"""Documents that the network is trained on at most."""
+ROUNDS = 3
+"""Parts of the documents between which weights are averaged."""
 
-SAMPLE_WORDS = 1000
-"""Words that training takes of each of these at most."""
+LEAST_WORDS = 3_000_000
+"""A corpus with fewer words is gone through repeatedly, up to MOST_PASSES times."""
 
-AT_ONCE = 1 << 14
-"""Words predicted at once."""
+MOST_PASSES = 20
 
+AVERAGED_IN = 16
+"""Tasks that add up the weights of all others."""
 
-def _buckets(part: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    words, at = word_hashes(*utf8(part), lower=True)
-    return (words >> np.uint64(64 - BITS)).astype(np.int32), at
+COUNTED = 1 << 21
+"""Words that a task counts before it passes the counts on."""
+
+TOGETHER = 32
+"""Neighbouring classes whose slopes are added up in one matrix product."""
+
+AT_ONCE = 1 << 12
+"""Words predicted at once, or learnt in one step."""
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
-    """(bucket, count) of the words of all texts; each task adds up its own documents first."""
+    """(word, count) of the words of all texts by their 64-bit hashes; each task adds up its own documents first."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << BITS, np.int64)
+        def added() -> pa.RecordBatch:
+            found, number = np.unique(np.concatenate(waiting), return_counts=True)
+            return pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(number.astype(np.int64))], ["word", "count"])
+
+        waiting: list[np.ndarray] = []
         for batch in batches:
             for part in slices(batch.column(0)):
-                total += np.bincount(_buckets(part)[0], minlength=1 << BITS)
-        found = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], ["bucket", "count"])
+                waiting.append(word_hashes(*utf8(part), lower=True)[0])
+                if sum(map(len, waiting)) >= COUNTED:
+                    yield added()
+                    waiting = []
+        if waiting:
+            yield added()
 
-    return in_small_batches(docs).select("text").mapInArrow(counted, "bucket long, count long").groupBy("bucket").agg(F.sum("count").alias("count"))
+    return in_small_batches(docs).select("text").mapInArrow(counted, "word long, count long").groupBy("word").agg(F.sum("count").alias("count"))
 
 
 @dataclass(frozen=True)
 class Words:
-    """Class of each word bucket, and the logarithm of its share of that class."""
-
-    classes: np.ndarray
-    shares: np.ndarray
+    """What all tasks know of the words: ``hashes``, in order, of the frequent ones and for each
+    its class among neighbours and the logarithm of its count, and the logarithm of each masked
+    class's total.
 
+    Logarithms are of one more than counted, which keeps unseen words possible.
+    """
 
-def classify(counts: np.ndarray) -> Words:
-    """Classes from the count of each bucket; one more than counted keeps unseen words possible."""
-    classes = (1 + np.arange(len(counts)) % SHARED).astype(np.int32)
-    order = np.argsort(-counts, kind="stable")[:CLASSES - 1 - SHARED]
-    order = order[counts[order] > 0]
-    classes[order] = 1 + SHARED + np.arange(len(order))
-    total = np.bincount(classes, counts + 1.0, CLASSES)
-    return Words(classes, np.log((counts + 1.0) / total[classes]).astype(np.float32))
+    hashes: np.ndarray
+    near: np.ndarray
+    logs: np.ndarray
+    totals: np.ndarray
+
+    def find(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each word is in ``hashes``, and whether it is there."""
+        if not len(self.hashes):
+            return np.zeros(len(words), np.int64), np.zeros(len(words), bool)
+        at = np.minimum(np.searchsorted(self.hashes, words), len(self.hashes) - 1)
+        return at, self.hashes[at] == words
+
+    def frequent(self) -> Words:
+        """Only the words with a class of their own, which is all that training needs."""
+        own = self.near > 0
+        return Words(self.hashes[own], self.near[own], self.logs[own], self.totals)
+
+    def classes(self, words: np.ndarray, at: np.ndarray, found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each word's class as a neighbour and as a masked word."""
+        near = (words & np.uint64(NEAR_SHARED - 1)).astype(np.int16) + np.int16(NEAR - NEAR_SHARED)
+        if len(self.hashes):
+            own = np.where(found, self.near[at], 0)
+            near = np.where(own > 0, own, near)
+        masked = ((words & np.uint64(0xFFFF)) % np.uint64(SHARED)).astype(np.int16) + np.int16(CLASSES - SHARED)
+        return near, np.where(near <= CLASSES - SHARED, near - np.int16(1), masked)
+
+
+def classify(counts: DataFrame, known: int = KNOWN) -> tuple[Words, DataFrame]:
+    """Classes and totals from (word, count), and the rows of all words that :class:`Words` doesn't have."""
+    size = F.floor(F.log2("count") * 16)
+    least, held = 0, 0
+    for row in sorted(counts.groupBy(size.alias("size")).count().collect(), reverse=True):
+        held += row["count"]
+        if held > known:
+            least = row["size"] + 1
+            break
+    top = counts.where(size >= least).toArrow()
+    hashes, number = top["word"].to_numpy().view(np.uint64), top["count"].to_numpy()
+    order = np.argsort(hashes)
+    hashes, number = hashes[order], number[order]
+    near, ranked = np.zeros(len(hashes), np.int16), np.lexsort((hashes, -number))[:NEAR - NEAR_SHARED - 1]
+    near[ranked] = 1 + np.arange(len(ranked))
+    totals = np.ones(CLASSES)
+    for row in counts.groupBy((F.col("word").bitwiseAND(0xFFFF) % SHARED).alias("shared")).agg(F.sum(F.col("count") + 1).alias("total")).collect():
+        totals[CLASSES - SHARED + row["shared"]] += row["total"]
+    for i in ranked[:CLASSES - SHARED]:
+        totals[near[i] - 1] = number[i] + 1
+        totals[CLASSES - SHARED + (int(hashes[i]) & 0xFFFF) % SHARED] -= number[i] + 1
+    return Words(hashes, near, np.log(number + 1.0), np.log(totals)), counts.where(size < least)
+
+
+def padded(values: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Texts' values with REACH zeros before and after each text, and where the values are."""
+    place = np.arange(len(values)) + REACH * np.repeat(np.arange(1, len(at)), np.diff(at))
+    wide = np.zeros(len(values) + REACH * len(at), values.dtype)
+    wide[place] = values
+    return wide, place
+
+
+def _sums(classes: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The classes that occur and the sum of each one's rows, as small matrix products of neighbouring classes."""
+    order = np.argsort(classes, kind="stable")
+    classes, rows = classes[order], rows.take(order, 0)
+    ends = np.searchsorted(classes, np.arange(0, NEAR + TOGETHER, TOGETHER))
+    own = np.zeros((len(classes), TOGETHER), np.float32)
+    own[np.arange(len(classes)), classes % TOGETHER] = 1
+    total = np.zeros((NEAR, rows.shape[1]), np.float32)
+    for i, (a, b) in enumerate(zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True)):
+        if b > a:
+            np.matmul(own[a:b].T, rows[a:b], out=total[i * TOGETHER:(i + 1) * TOGETHER])
+    found = np.flatnonzero(np.bincount(classes, minlength=NEAR))
+    return found, total.take(found, 0)
 
 
-@dataclass(frozen=True)
 class Network:
-    """``tables``: what each class adds to the hidden layer at each place around the masked word."""
+    """``tables``: what each class adds to the hidden layer at each place around the masked word, place by place.
 
-    tables: np.ndarray
-    bias: np.ndarray
-    out: np.ndarray
-    out_bias: np.ndarray
+    All weights are parts of one array, followed by the sums of squared slopes
+    that set the size of training's steps.
+    """
 
-    def hidden(self, around: np.ndarray) -> np.ndarray:
-        total = self.tables[0][around[0]] + self.bias
-        for table, classes in zip(self.tables[1:], around[1:], strict=True):
-            total += table[classes]
+    SHAPES = ((NEAR, 2 * REACH * HIDDEN), (HIDDEN,), (HIDDEN, CLASSES), (CLASSES,))
+    PLACES = tuple((slice(i * HIDDEN, (i + 1) * HIDDEN), REACH + step) for i, step in enumerate((*range(-REACH, 0), *range(1, REACH + 1))))
+
+    def __init__(self, state: np.ndarray | None = None) -> None:
+        ends = np.cumsum([0, *(int(np.prod(shape)) for shape in self.SHAPES * 2)])
+        if state is None:
+            state = np.zeros(ends[-1], np.float32)
+            state[:ends[1]] = np.random.default_rng(0).normal(0, 0.1, ends[1])
+            state[ends[4]:] = 1e-4
+        self.state = state
+        parts = [state[a:b].reshape(shape) for a, b, shape in zip(ends[:-1], ends[1:], self.SHAPES * 2, strict=True)]
+        self.weights, self.squares = parts[:4], parts[4:]
+        self.tables, self.bias, self.out, self.out_bias = self.weights
+
+    def __reduce__(self) -> tuple:
+        return Network, (self.state,)
+
+    def hidden(self, near: np.ndarray) -> np.ndarray:
+        """Of each word but the REACH first and last of ``near``."""
+        rows, size = self.tables.take(near, 0), len(near) - 2 * REACH
+        total = np.repeat(self.bias[None], size, 0)
+        for columns, begin in self.PLACES:
+            total += rows[begin:begin + size, columns]
         return np.tanh(total, out=total)
 
-    def log_probabilities(self, around: np.ndarray, classes: np.ndarray) -> np.ndarray:
-        """Of each masked word's class, given the classes around it."""
-        scores = self.hidden(around) @ self.out + self.out_bias
-        own = scores[np.arange(len(classes)), classes]
-        np.exp(scores, out=scores)
-        return own - np.log(scores.sum(1))
-
-
-def _around(classes: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """For each place around a word, the class there; 0 beyond the text."""
-    row = np.repeat(np.arange(len(at) - 1), np.diff(at))
-    low, high, here = at[:-1][row], at[1:][row], np.arange(len(classes))
-    found = []
-    for step in (*range(-REACH, 0), *range(1, REACH + 1)):
-        there = here + step
-        inside = (there >= low) & (there < high)
-        found.append(np.where(inside, classes[np.where(inside, there, 0)], 0))
-    return np.stack(found) if len(classes) else np.zeros((2 * REACH, 0), np.int32)
-
-
-def fit(texts: list[np.ndarray], epochs: int = 3, rate: float = 0.02, batch: int = 512) -> Network:
-    """Train on the classes of each text's words; without words every class stays as likely as any other."""
-    random = np.random.default_rng(0)
-    net = Network(random.normal(0, 0.1, (2 * REACH, CLASSES, HIDDEN)).astype(np.float32), np.zeros(HIDDEN, np.float32),
-                  np.zeros((HIDDEN, CLASSES), np.float32), np.zeros(CLASSES, np.float32))
-    classes = np.concatenate([np.zeros(0, np.int32), *texts])
-    around = _around(classes, np.cumsum([0, *map(len, texts)]))
-    parts = [net.tables, net.bias, net.out, net.out_bias]
-    squares = [np.full(p.shape, 1e-4, np.float32) for p in parts]
-    for _ in range(epochs):
-        order = random.permutation(len(classes))
-        for i in range(0, len(order), batch):
-            near, own = around[:, order[i:i + batch]], classes[order[i:i + batch]]
-            hidden = net.hidden(near)
-            scores = hidden @ net.out + net.out_bias
-            error = np.exp(scores - scores.max(1, keepdims=True))
-            error /= error.sum(1, keepdims=True)
-            error[np.arange(len(own)), own] -= 1
-            error /= np.sqrt(len(own))
-            inner = (error @ net.out.T) * (1 - hidden ** 2)
-            slopes = [np.zeros_like(net.tables), inner.sum(0), hidden.T @ error, error.sum(0)]
-            for place in range(2 * REACH):
-                slopes[0][place] = np.eye(CLASSES, dtype=np.float32)[near[place]].T @ inner
-            for part, square, slope in zip(parts, squares, slopes, strict=True):
-                square += slope ** 2
-                part -= rate * slope / np.sqrt(square)
-    return net
-
-
-def train(docs: DataFrame, sample_docs: int = SAMPLE_DOCS, sample_words: int = SAMPLE_WORDS) -> tuple[Words, Network]:
-    """Word classes from the counts of all ``docs`` (doc_id, text), and a network from a sample of them.
-
-    The driver gets a count for each of ``1 << BITS`` buckets and at most
-    ``sample_words`` words of the ``sample_docs`` documents whose ids' hashes are least.
+    def log_probabilities(self, near: np.ndarray, classes: np.ndarray) -> np.ndarray:
+        """Of the class of each masked word, all in a row, given the classes around it; both from :func:`padded`."""
+        found = np.zeros(len(classes))
+        for i in range(REACH, len(near) - REACH, AT_ONCE):
+            own = classes[i:min(i + AT_ONCE, len(near) - REACH)]
+            scores = self.hidden(near[i - REACH:i + len(own) + REACH]) @ self.out
+            scores += self.out_bias
+            given = scores[np.arange(len(own)), own]
+            found[i:i + len(own)] = given - np.log(np.exp(scores, out=scores) @ np.ones(CLASSES, np.float32))
+        return found
+
+    def learn(self, near: np.ndarray, classes: np.ndarray, words: np.ndarray, random: np.random.Generator, rate: float = 0.02) -> None:
+        """One pass over all masked words, a stretch of text at a time in random order; ``words``: 1 where there is a word, else 0."""
+        table, square = self.tables, self.squares[0]
+        errors, all_slopes = np.empty((AT_ONCE, CLASSES), np.float32), np.zeros((AT_ONCE + 2 * REACH, table.shape[1]), np.float32)
+        for i in random.permutation(np.arange(REACH, len(near) - REACH, AT_ONCE)):
+            stop = min(i + AT_ONCE, len(near) - REACH)
+            own, around, weight = classes[i:stop], near[i - REACH:stop + REACH], words[i:stop]
+            if not weight.any():
+                continue
+            hidden = self.hidden(around)
+            error = np.matmul(hidden, self.out, out=errors[:len(own)])
+            error += self.out_bias
+            np.exp(error, out=error)
+            scale = weight / np.sqrt(weight.sum())
+            error *= (scale / (error @ np.ones(CLASSES, np.float32)))[:, None]
+            error[np.arange(len(own)), own] -= scale
+            inner = (error @ self.out.T) * (1 - hidden ** 2)
+            for part, squares, slope in zip(self.weights[1:], self.squares[1:], (inner.sum(0), hidden.T @ error, error.sum(0)), strict=True):
+                squares += slope ** 2
+                part -= rate * slope / np.sqrt(squares)
+            slopes = all_slopes[:len(around)]
+            for columns, begin in self.PLACES:
+                slopes[:begin, columns] = slopes[begin + len(own):, columns] = 0
+                slopes[begin:begin + len(own), columns] = inner
+            rows, slope = _sums(around, slopes)
+            squares = square.take(rows, 0) + slope ** 2
+            square[rows] = squares
+            table[rows] -= rate * slope / np.sqrt(squares)
+
+
+def fit(docs: DataFrame, words: Words, passes: int = 1) -> Network:
+    """Train on all words of ``docs`` (doc_id, text); without words every class stays as likely as any other."""
+    network, spark = Network(), docs.sparkSession
+    for part in range(ROUNDS):
+        shared = spark.sparkContext.broadcast((words.frequent(), network))
+
+        def learnt(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+            known, start = shared.value
+            own, random, seen = Network(start.state.copy()), np.random.default_rng(0), 0
+            for batch in batches:
+                for texts in slices(batch.column(0)):
+                    hashes, at = word_hashes(*utf8(texts), lower=True)
+                    near, masked = known.classes(hashes, *known.find(hashes))
+                    (near, _), (masked, _), (there, _) = padded(near, at), padded(masked, at), padded(np.ones(len(hashes), np.float32), at)
+                    for _ in range(passes):
+                        own.learn(near, masked, there, random)
+                    seen += len(hashes)
+            if seen:
+                yield weighted(own.state.astype(np.float64) * seen, seen)
+
+        def weighted(total: np.ndarray, seen: int) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary()), pa.array([seen], pa.int64())], ["total", "seen"])
+
+        def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total, seen = 0, 0
+            for batch in batches:
+                for one, number in zip(batch.column(0), batch.column(1), strict=True):
+                    total, seen = total + np.frombuffer(one.as_buffer(), np.float64), seen + number.as_py()
+            if seen:
+                yield weighted(total, seen)
+
+        chosen = in_small_batches(docs).where(F.pmod(F.xxhash64("doc_id"), F.lit(ROUNDS)) == part).select("text")
+        sums = chosen.mapInArrow(learnt, "total binary, seen long").repartition(AVERAGED_IN).mapInArrow(added, "total binary, seen long").collect()
+        if sums:
+            total = sum(np.frombuffer(row["total"], np.float64) for row in sums)
+            network = Network((total / sum(row["seen"] for row in sums)).astype(np.float32))
+    return network
+
+
+def train(docs: DataFrame, known: int = KNOWN) -> tuple[Words, DataFrame, Network]:
+    """Words, the counts of those that aren't among the ``known`` most frequent, and a network, from ``docs`` (doc_id, text).
+
+    The driver gets at most ``known`` words with their counts, and weights whose size is fixed.
     """
-    counts = np.zeros(1 << BITS, np.int64)
-    for row in word_counts(docs).collect():
-        counts[row["bucket"]] = row["count"]
-    words = classify(counts)
-
-    @F.arrow_udf("binary")
-    def first_words(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            for part in slices(batch):
-                buckets, at = _buckets(part)
-                yield pa.array([buckets[a:min(b, a + sample_words)].tobytes() for a, b in zip(at[:-1], at[1:], strict=True)], pa.binary())
+    counts = materialize(word_counts(docs))
+    words, others = classify(counts, known)
+    number = counts.agg(F.sum("count")).first()[0] or 1
+    drawn = docs.select(F.col("doc_id").alias("_id")).distinct().orderBy(F.xxhash64("_id"), "_id").limit(SAMPLE_DOCS)
+    first_words = F.array_join(F.slice(F.split("text", r"[\x20\x09-\x0D]+"), 1, SAMPLE_WORDS), " ")
+    sample = docs.join(F.broadcast(drawn), F.col("doc_id") == F.col("_id")).select("doc_id", first_words.alias("text"))
+    return words, others, fit(sample, words, min(MOST_PASSES, -(-LEAST_WORDS // min(number, SAMPLE_DOCS * SAMPLE_WORDS))))
 
-    drawn = docs.select(F.col("doc_id").alias("_id")).distinct().orderBy(F.xxhash64("_id"), "_id").limit(sample_docs)
-    rows = (docs.select("doc_id", "text").join(F.broadcast(drawn), F.col("doc_id") == F.col("_id"))
-            .select("doc_id", first_words("text").alias("words")).collect())
-    return words, fit([words.classes[np.frombuffer(r["words"], np.int32)] for r in sorted(rows, key=lambda r: (r["doc_id"], bytes(r["words"])))])
 
+def likelihoods(docs: DataFrame, words: Words, others: DataFrame, network: Network, text: str = "text", to: str = "log_likelihood", number: str = "n_words") -> DataFrame:
+    """``docs`` with each whole text's number of words and its log pseudo-likelihood (0 without words).
 
-def likelihoods(docs: DataFrame, words: Words, network: Network, text: str = "text", to: str = "log_likelihood", number: str = "n_words") -> DataFrame:
-    """``docs`` with each whole text's number of words and its log pseudo-likelihood (0 without words)."""
+    The counts of words that tasks don't know are joined to the distinct words of each text.
+    """
     shared = docs.sparkSession.sparkContext.broadcast((words, network))
 
-    @F.arrow_udf("number long, total double")
+    @F.arrow_udf("number long, total double, words array<long>, times array<long>")
     def scored(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known, net = shared.value
         for batch in batches:
             for part in slices(batch):
-                buckets, at = _buckets(part)
-                classes = known.classes[buckets]
-                around, values = _around(classes, at), known.shares[buckets].astype(np.float64)
-                for i in range(0, len(classes), AT_ONCE):
-                    values[i:i + AT_ONCE] += net.log_probabilities(around[:, i:i + AT_ONCE], classes[i:i + AT_ONCE])
+                hashes, at = word_hashes(*utf8(part), lower=True)
+                place, found = known.find(hashes)
+                near, masked = known.classes(hashes, place, found)
+                values = -known.totals[masked]
+                values[found] += known.logs[place[found]]
+                (near, there), (masked, _) = padded(near, at), padded(masked, at)
+                values += net.log_probabilities(near, masked)[there]
                 sums = np.concatenate([[0.0], np.cumsum(values)])[at]
-                yield pa.StructArray.from_arrays([pa.array(np.diff(at), pa.int64()), pa.array(np.diff(sums))], ["number", "total"])
-
-    column = "_scored"
-    while column in docs.columns:
-        column += "_"
-    return (in_small_batches(docs).withColumn(column, scored(docs[f"`{text}`"]))
-            .withColumns({number: F.col(f"{column}.number"), to: F.col(f"{column}.total")}).drop(column))
+                row, rare = np.repeat(np.arange(len(part)), np.diff(at))[~found], hashes[~found]
+                order = np.lexsort((rare, row))
+                row, rare = row[order], rare[order]
+                first = np.flatnonzero(np.concatenate([np.ones(min(1, len(row)), bool), (row[1:] != row[:-1]) | (rare[1:] != rare[:-1])]))
+                ends = pa.array(np.searchsorted(row[first], np.arange(len(part) + 1)), pa.int32())
+                times = np.diff(np.append(first, len(row)))
+                yield pa.StructArray.from_arrays(
+                    [pa.array(np.diff(at), pa.int64()), pa.array(np.diff(sums)), pa.ListArray.from_arrays(ends, pa.array(rare[first].view(np.int64))),
+                     pa.ListArray.from_arrays(ends, pa.array(times, pa.int64()))], ["number", "total", "words", "times"])
+
+    kept = [c for c in docs.columns if c not in (to, number)]
+    rows = (in_small_batches(docs).select(F.monotonically_increasing_id().alias("id"), scored(docs[f"`{text}`"]).alias("scored"), F.struct(*(docs[f"`{c}`"] for c in kept)).alias("row"))
+            .select("id", "scored", *(F.col("row")[c].alias(f"column_{i}") for i, c in enumerate(kept)))
+            .select("*", F.posexplode_outer(F.arrays_zip("scored.words", "scored.times")).alias("nth", "rare")))
+    first = F.coalesce("nth", F.lit(0)) == 0
+    rows = rows.select("id", F.coalesce("rare.words", F.xxhash64("id")).alias("word"), F.coalesce("rare.times", F.lit(0)).alias("times"),
+                       *(F.when(first, F.col(c)).alias(n) for c, n in (("scored.number", "number"), ("scored.total", "total"))),
+                       *(F.when(first, F.col(f"column_{i}")).alias(f"column_{i}") for i in range(len(kept))))
+    whole = F.first("total", True) + F.sum(F.col("times") * F.log(F.coalesce("count", F.lit(0)) + 1))
+    return (rows.join(others, "word", "left").groupBy("id")
+            .agg(*(F.first(f"column_{i}", True).alias(c) for i, c in enumerate(kept)), F.first("number", True).alias(number), whole.alias(to)).drop("id"))

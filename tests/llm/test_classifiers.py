@@ -75,3 +75,15 @@ def test_likelihood_prefers_familiar_order(docs_of):
     rows = likelihood.likelihoods(docs, *likelihood.train(docs)).orderBy("doc_id").collect()
     assert rows[0].n_words == rows[65].n_words == 56 and rows[0].log_likelihood > rows[65].log_likelihood
     assert [r.log_likelihood for r in rows[60:63]] == [0.0] * 3 and all(math.isfinite(r.log_likelihood) for r in rows)
+
+
+def test_likelihood_counts_every_word_exactly(docs_of):
+    """Without neighbours' help a word's probability is its class's times its own share; rare words' counts come from the join."""
+    docs = docs_of([" ".join(f"w{i}" for i in range(3000)) + " often" * 500, "w7 w7 w8", None])
+    words, others, network = likelihood.train(docs, known=1)
+    assert len(words.hashes) == 1 and others.count() == 3000
+    assert sum(math.exp(t) for t in words.totals[-likelihood.SHARED:]) == 2 * 3000 + 3 + likelihood.SHARED
+    everything = likelihood.train(docs, known=5000)
+    assert len(everything[0].hashes) == 3001 and everything[1].count() == 0
+    seen, repeated, unseen = (r.log_likelihood for r in likelihood.likelihoods(docs_of(["w9", "w9 w9", "new"]), words, others, network).orderBy("doc_id").collect())
+    assert all(map(math.isfinite, (seen, repeated, unseen))) and repeated < seen
