@@ -5,8 +5,8 @@ sum of the logarithms of these conditional probabilities scores the text.  The
 network predicts a word's class, and the word within its class has its share
 of the class in the whole corpus.
 
-The counts are of all words of all documents, in a table with a row for each
-distinct word.  The network trains on a bounded sample in the tasks that read it,
+Both learn from all words of all documents.  The counts are a table with a row
+for each distinct word.  The network trains in the tasks that read the texts,
 in a few rounds: each takes its part of the documents, and between rounds the
 tasks' weights are averaged.
 """
@@ -24,12 +24,6 @@ from pyspark.sql import functions as F
 from shoplens.llm.text import in_small_batches, slices, utf8, word_hashes
 from shoplens.work import materialize
 
-SAMPLE_DOCS = 600
-"""Documents that the network is trained on at most."""
-
-SAMPLE_WORDS = 1000
-"""Words that training takes of each of these at most."""
-
 KNOWN = 1 << 18
 """Most frequent words whose counts every task has, at most; the counts of all others are joined."""
 
@@ -289,17 +283,14 @@ def fit(docs: DataFrame, words: Words, passes: int = 1) -> Network:
 
 
 def train(docs: DataFrame, known: int = KNOWN) -> tuple[Words, DataFrame, Network]:
-    """Words, the counts of those that aren't among the ``known`` most frequent, and a network, from ``docs`` (doc_id, text).
+    """Words, the counts of those that aren't among the ``known`` most frequent, and a network, from all texts of ``docs`` (doc_id, text).
 
     The driver gets at most ``known`` words with their counts, and weights whose size is fixed.
     """
     counts = materialize(word_counts(docs))
     words, others = classify(counts, known)
     number = counts.agg(F.sum("count")).first()[0] or 1
-    drawn = docs.select(F.col("doc_id").alias("_id")).distinct().orderBy(F.xxhash64("_id"), "_id").limit(SAMPLE_DOCS)
-    first_words = F.array_join(F.slice(F.split("text", r"[\x20\x09-\x0D]+"), 1, SAMPLE_WORDS), " ")
-    sample = docs.join(F.broadcast(drawn), F.col("doc_id") == F.col("_id")).select("doc_id", first_words.alias("text"))
-    return words, others, fit(sample, words, min(MOST_PASSES, -(-LEAST_WORDS // min(number, SAMPLE_DOCS * SAMPLE_WORDS))))
+    return words, others, fit(docs, words, min(MOST_PASSES, -(-LEAST_WORDS // number)))
 
 
 def likelihoods(docs: DataFrame, words: Words, others: DataFrame, network: Network, text: str = "text", to: str = "log_likelihood", number: str = "n_words") -> DataFrame:
