@@ -28,7 +28,7 @@ SAMPLE_CHARS = 1000
 """Characters that it takes of each of these at most."""
 
 LETTERS = 60
-"""Most frequent letters that the automata tell apart."""
+"""Most frequent letters, whose steps are in a table; those of all other letters are looked up."""
 
 SEGMENT = 256
 """Characters parsed in one go; a phrase ends at the latest with its segment."""
@@ -36,9 +36,10 @@ SEGMENT = 256
 UNDETERMINED = "und"
 
 
-def _automaton(symbols: list[int], width: int) -> np.ndarray:
+def _automaton(symbols: list[int], width: int) -> tuple[np.ndarray, np.ndarray]:
     """Transitions of the suffix automaton of ``symbols``, one row per state; 0 where there is none.
 
+    Those of symbols from ``width`` on are apart, as rows of state, symbol and target.
     State 0 is unused and state 1 the start, so that every target is positive.
     """
     links, lengths, steps, last = [0, 0], [0, 0], [{}, {}], 1
@@ -65,11 +66,18 @@ def _automaton(symbols: list[int], width: int) -> np.ndarray:
                 target = copy
             links[new] = target
         last = new
-    table = np.zeros((len(links), width), np.int32)
+    table, others = np.zeros((len(links), width), np.int32), []
     for state, step in enumerate(steps):
         for symbol, target in step.items():
-            table[state, symbol] = target
-    return table
+            if symbol < width:
+                table[state, symbol] = target
+            else:
+                others.append((state, symbol, target))
+    return table, np.array(others, np.int64).reshape(-1, 3)
+
+
+def _keys(states: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+    return states.astype(np.int64) << 21 | symbols
 
 
 @dataclass(frozen=True)
@@ -77,8 +85,11 @@ class Model:
     """The automata of all languages in one table of steps.
 
     ``steps[state + symbol]`` is the next state, already multiplied by the
-    number of symbols, and negative where a new phrase begins.  ``symbols``
-    maps code points: 0 no letter, then the frequent letters, last any other.
+    table's width, and negative where a new phrase begins.  ``symbols`` maps
+    code points: 0 no letter, then the frequent letters, then any letter that
+    no sample has, then the samples' other letters.  Steps of these are in
+    ``targets``, in the order of ``keys`` made of state and symbol.  ``unknown``
+    is the symbol of letters that no sample has.
     """
 
     languages: tuple[str, ...]
@@ -86,6 +97,19 @@ class Model:
     starts: np.ndarray
     costs: np.ndarray
     symbols: np.ndarray
+    keys: np.ndarray
+    targets: np.ndarray
+    unknown: int
+
+    def look_up(self, state: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+        """Steps of letters that the table doesn't have; without one the phrase ends and the letter begins the next."""
+        starts = self.starts[:, None]
+        step = np.repeat(-starts, len(symbols), 1)
+        for origin in (starts, state):
+            key = _keys(origin, symbols)
+            at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
+            step = np.where(self.keys[at] == key, self.targets[at], step)
+        return step
 
     def phrases(self, part: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Phrases that each row's text takes in each language, and whether it has a letter."""
@@ -105,10 +129,15 @@ class Model:
         order = np.argsort(-length, kind="stable")
         owner, begin, length = owner[order], begin[order], length[order]
         state = np.repeat(self.starts[:, None], len(owner), 1)
+        common = np.minimum(text, self.unknown)
+        rare = bool((text > self.unknown).any())
         count = np.zeros(state.shape, np.int32)
         for i in range(int(length[0]) if len(length) else 0):
             active = int(np.searchsorted(-length, -i, "left"))
-            step = self.steps[state[:, :active] + text[begin[:active] + i]]
+            here = begin[:active] + i
+            step = self.steps[state[:, :active] + common[here]]
+            if rare and len(apart := np.flatnonzero(text[here] > self.unknown)):
+                step[:, apart] = self.look_up(state[:, apart], text[here[apart]])
             count[:, :active] += step < 0
             state[:, :active] = np.abs(step)
         return np.stack([np.bincount(owner, c, len(part)) for c in count], 1), letters
@@ -127,29 +156,35 @@ class Model:
 def fit(samples: dict[str, str]) -> Model:
     """A model from one sample text for each language; ties go to the first by name."""
     counts = Counter(c for text in samples.values() for c in text.lower() if c.isalpha())
-    known = {c: i + 1 for i, (c, _) in enumerate(sorted(counts.items(), key=lambda x: (-x[1], x[0]))[:LETTERS])}
-    width, other = len(known) + 2, len(known) + 1
-    symbols = np.zeros(0x110000, np.uint8)
+    other = min(LETTERS, len(counts)) + 1
+    known = {c: i + 1 + (i + 1 >= other) for i, (c, _) in enumerate(sorted(counts.items(), key=lambda x: (-x[1], x[0])))}
+    width = other + 1
+    symbols = np.zeros(0x110000, np.int32)
     for code in range(len(symbols)):
         if (letter := chr(code)).isalpha():
             symbols[code] = known.get(letter.lower()[0], other)
     languages, tables, starts, costs, base = tuple(sorted(samples)), [], [], [], 0
+    keys, targets = [np.zeros(0, np.int64)], [np.zeros(0, np.int32)]
     for language in languages:
         text = symbols[np.frombuffer(samples[language].encode("utf-32-le", "replace"), np.uint32)]
         keep = text > 0
         keep[1:] |= text[:-1] > 0
-        table = _automaton(text[keep].tolist(), width)
+        table, others = _automaton(text[keep].tolist(), width)
         table[:, other] = 0
         again = np.where(table[1] > 0, table[1], 1)
         goes_on = table > 0
         goes_on[1] = False
         table = np.where(goes_on, (table + base) * width, -(again + base) * width)
         tables.append(table.astype(np.int32))
+        keys.append(_keys((others[:, 0] + base) * width, others[:, 1]))
+        targets.append((np.where(others[:, 0] == 1, -1, 1) * (others[:, 2] + base) * width).astype(np.int32))
         starts.append((base + 1) * width)
         costs.append(np.log(2 + keep.sum()))
         base += len(table)
     steps = np.concatenate(tables).ravel() if tables else np.zeros(0, np.int32)
-    return Model(languages, steps, np.array(starts, np.int32), np.array(costs), symbols)
+    found, to = np.concatenate(keys), np.concatenate(targets)
+    order = np.argsort(found)
+    return Model(languages, steps, np.array(starts, np.int32), np.array(costs), symbols, found[order], to[order], other)
 
 
 def train(docs: DataFrame, language: str = "lang", docs_each: int = SAMPLE_DOCS, chars_each: int = SAMPLE_CHARS) -> Model:

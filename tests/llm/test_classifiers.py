@@ -57,6 +57,23 @@ def test_phrases_of_the_automaton(prose):
         assert counts.tolist() == [phrases(samples[name], text) for name in ("one", "two")]
 
 
+def test_phrases_of_samples_with_many_letters():
+    """Texts made up of 400 and 300 different characters, of which the samples share a hundred."""
+    import random
+
+    import pyarrow as pa
+
+    from shoplens.llm.text import slices
+
+    draw = random.Random(1)
+    letters = [chr(0x4E00 + i) for i in range(600)]
+    samples = {"one": "".join(draw.choices(letters[:400], k=900)), "two": "".join(draw.choices(letters[300:], k=500)) + " ab"}
+    model = language.fit(samples)
+    for text in (samples["one"][50:90] + samples["two"][70:99], samples["two"][300:400], "".join(letters[290:410]), "ab" + letters[5] + " " + chr(0x9000)):
+        (counts,), _ = model.phrases(next(slices(pa.array([text]))))
+        assert counts.tolist() == [phrases(samples[name], text) for name in ("one", "two")]
+
+
 def test_languages(docs_of, prose):
     """Two made-up languages: one is the other with its letters moved on by five."""
     moved = str.maketrans("abcdefghijklmnopqrstuvwxyz", "fghijklmnopqrstuvwxyzabcde")
