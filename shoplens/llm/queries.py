@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import archive, bpe, jaccard, language, likelihood, mixing, quality, topk, toxicity
+from shoplens.llm import archive, bpe, infill, jaccard, language, likelihood, mixing, quality, topk, toxicity
 from shoplens.llm.samples import fold
 from shoplens.sources.tables import read_table
 from shoplens.work import fresh_folder
@@ -92,3 +92,11 @@ def page_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     pages = read_table(spark, tables_dir, "pages")
     records = archive.look_up(archive.write_archive(pages, fresh_folder(spark, "archive")), pages, payload=False)
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def infill_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every text rearranged to fill in its middle, and the text restored from that, as SHA-256 digests."""
+    made = infill.fill_in_middle(read_table(spark, tables_dir, "documents").select("doc_id", "text"), to="made")
+    return made.select("doc_id", F.col("made.n_lines").alias("n"), "made.form", "made.prefix_chars", "made.middle_chars",
+                       F.sha2(F.col("made.output").cast("binary"), 256).alias("output_sha256"),
+                       F.sha2(F.col("made.restored").cast("binary"), 256).alias("restored_sha256"))
