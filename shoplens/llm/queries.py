@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import archive, bpe, infill, jaccard, language, likelihood, mixing, quality, topk, toxicity
+from shoplens.llm import archive, bpe, infill, jaccard, language, likelihood, mixing, quality, topk, toxicity, whitening
 from shoplens.llm.samples import fold
 from shoplens.sources.tables import read_table
 from shoplens.work import fresh_folder
@@ -100,3 +100,19 @@ def infill_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return made.select("doc_id", F.col("made.n_lines").alias("n"), "made.form", "made.prefix_chars", "made.middle_chars",
                        F.sha2(F.col("made.output").cast("binary"), 256).alias("output_sha256"),
                        F.sha2(F.col("made.restored").cast("binary"), 256).alias("restored_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector's values on the four main components of all distinct vectors, scaled to variance 1.
+
+    Entries count as 256ths, rounded down; vectors with entries that aren't
+    finite are left out.  A deviation beyond 64 bits is null.
+    """
+    vectors = (read_table(spark, tables_dir, "embeddings").where(whitening.usable("embedding"))
+               .select("vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 256)).alias("vector")))
+    model = whitening.fit(vectors, components=4)
+    explained = F.array(*(F.lit(float(v / model.total_variance)) for v in model.variances)).cast("array<double>")
+    return (whitening.whiten(vectors, model, to="made").select("vec_id", "made.deviation", F.posexplode("made.whitened").alias("at", "whitened"))
+            .select("vec_id", (F.col("at") + 1).alias("component"), F.lit(model.count).cast("long").alias("n"),
+                    F.expr("try_cast(deviation as bigint)").alias("deviation"), "whitened",
+                    F.get(explained, F.col("at")).alias("explained"), F.lit(model.error).cast("double").alias("identity_error")))
