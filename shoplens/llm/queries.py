@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import archive, bpe, infill, jaccard, language, likelihood, mixing, quality, topk, toxicity, whitening
+from shoplens.llm import archive, bpe, infill, jaccard, language, likelihood, mixing, personal, quality, topk, toxicity, whitening
 from shoplens.llm.samples import fold
 from shoplens.sources.tables import read_table
 from shoplens.work import fresh_folder
@@ -116,3 +116,13 @@ def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("vec_id", (F.col("at") + 1).alias("component"), F.lit(model.count).cast("long").alias("n"),
                     F.expr("try_cast(deviation as bigint)").alias("deviation"), "whitened",
                     F.get(explained, F.col("at")).alias("explained"), F.lit(model.error).cast("double").alias("identity_error")))
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every text's personal data: how often the rules find each kind, a digest of their spans, and all spans."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = personal.personal_data(docs, personal.train(docs), to="found").withColumn("base", F.filter("found", lambda s: s.by_rule))
+    number = lambda kind: F.size(F.filter("base", lambda s: s.kind == kind)).cast("long")
+    written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start.cast("string"), s.end.cast("string"))), ",")
+    return found.select("doc_id", *(number(kind).alias(f"n_{kind}") for kind in personal.KINDS),
+                        F.sha2(written("base").cast("binary"), 256).alias("base_sha256"), written("found").alias("spans"))
