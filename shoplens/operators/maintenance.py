@@ -17,9 +17,8 @@ from shoplens.functions import Period, date_lit, ts_lit
 from shoplens.functions.calendar import as_date
 from shoplens.operators.loading import LINE_COLUMNS, is_readable_line, keep_first, quarantine_reason, type_order_lines
 
-# Fields that break a tie between different rows listed at the same page position.
-SNAPSHOT_TIEBREAK = ("purchase_ts", "line_total", "unit_price", "quantity", "member_id", "sku", "payment_status",
-                     "order_status", "buyer_name", "address", "order_subtotal", "order_amount")
+# Columns of typed snapshot rows that don't belong to the listed row itself.
+NOT_LISTED = ("snapshot_date", "page_no", "row_no", "purchase_day", "batch_id")
 
 
 def snapshot_window(snapshot_date, cfg: ShopConfig = DEFAULT) -> Period:
@@ -38,11 +37,11 @@ def first_snapshot_rows(typed: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     Exact repeats of a night (a night delivered twice) count once; rows
     equal in (order_id, product), NULL equal to NULL, keep the smallest
-    (page_no, row_no); rows tied on those are ordered by their other fields
-    (NULL first) so that the choice is reproducible.  Rows with an unreadable purchase time or line total
+    (page_no, row_no); of rows tied on those the one that sorts first by its
+    other columns, in the table's order (NULL first), stays.  Rows with an unreadable purchase time or line total
     go to the quarantine ``(snapshot_date, page_no, row_no, order_id, reason)``.
     """
-    tiebreak = [F.col(c).asc_nulls_first() for c in SNAPSHOT_TIEBREAK if c in typed.columns]
+    tiebreak = [F.col(c).asc_nulls_first() for c in typed.columns if c not in NOT_LISTED]
     typed = keep_first(typed, ["snapshot_date", "order_id", "product"],
                        [F.col("page_no").asc(), F.col("row_no").asc(), *tiebreak])
     good = typed.where(is_readable_line())

@@ -124,3 +124,10 @@ def rational_sql(num: str, den: str, scale: int = 2) -> str:
     q = f"sign({n}) * sign({d}) * ((2 * abs({n}) + abs({d})) // (2 * abs({d})))"
     return (f"CASE WHEN ({den}) = 0 THEN NULL "
             f"ELSE CAST(CAST({q} AS DECIMAL(38,0)) / {unit} AS DECIMAL(18,2)) END")
+
+
+# Order of snapshot rows listed at the same position: by their columns in the table's order.
+LISTED_FIRST = "page_no, row_no, " + ", ".join(f"{c} ASC NULLS FIRST" for c in (
+    "sku", "quantity", "unit_price", "line_total", "order_subtotal", "utm_source", "member_name", "member_group", "buyer_name",
+    "phone", "email", "order_amount", "payment_status", "order_status", "payment_method", "delivery_method", "ip", "browser",
+    "purchase_ts", "last_purchase_ts", "updated_ts", "address", "remarks", "member_id"))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.operators.loading import write_order_lines
 from shoplens.plans.common import fresh_folder, store_lines, store_members
-from shoplens.plans.lines_sql import LINES_CTE, typed_lines_select
+from shoplens.plans.lines_sql import LINES_CTE, LISTED_FIRST, typed_lines_select
 from shoplens.sources.tables import table_files
 from shoplens.streaming import hourly, members, refresh
 
@@ -76,7 +76,7 @@ FROM firsts WHERE purchase_ts IS NOT NULL AND line_total IS NOT NULL GROUP BY 1"
 REFRESH_ORDER_WINDOW_SQL = f"""WITH {LINES_CTE},
 snap_typed AS ({typed_lines_select('order_snapshots', 'snapshot_date, page_no, row_no,')}),
 snap AS (SELECT *, CAST(purchase_ts AS DATE) AS purchase_day FROM snap_typed
-  QUALIFY row_number() OVER (PARTITION BY snapshot_date, order_id, product ORDER BY page_no, row_no, purchase_ts ASC NULLS FIRST, line_total ASC NULLS FIRST, unit_price ASC NULLS FIRST, quantity ASC NULLS FIRST, member_id ASC NULLS FIRST, sku ASC NULLS FIRST, payment_status ASC NULLS FIRST, order_status ASC NULLS FIRST, buyer_name ASC NULLS FIRST, address ASC NULLS FIRST, order_subtotal ASC NULLS FIRST, order_amount ASC NULLS FIRST) = 1),
+  QUALIFY row_number() OVER (PARTITION BY snapshot_date, order_id, product ORDER BY {LISTED_FIRST}) = 1),
 nights AS (SELECT DISTINCT snapshot_date AS night FROM order_snapshots)
 SELECT line_seq, CAST(NULL AS DATE) AS snapshot_date, order_id, product, sku, quantity, unit_price, line_total,
   payment_status, order_status, purchase_ts, purchase_day, member_id, buyer_name, address

@@ -18,6 +18,9 @@ CSV_GLOB = "*.[cC][sS][vV]"
 WHOLE_CELLS = {"header": True, "encoding": "UTF-8", "escape": '"', "quoteAll": True,
                "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
+# The same with quotes only where a cell needs them, as other programs' import forms expect.
+REPORT_CELLS = WHOLE_CELLS | {"quoteAll": False}
+
 # Writers keep an existing output (the write fails) unless the caller passes
 # mode="overwrite": replacing a folder is the caller's decision.
 
@@ -58,8 +61,7 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", labels: dic
     """
     if labels:
         df = df.withColumnsRenamed({k: v for k, v in labels.items() if k in df.columns})
-    ((df.repartition(1) if single_file else df).write.mode(mode).option("header", True).option("encoding", "UTF-8")
-       .option("escape", '"').csv(path))
+    (df.repartition(1) if single_file else df).write.mode(mode).options(**REPORT_CELLS).csv(path)
 
 
 def export_whole(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
@@ -112,8 +114,7 @@ def write_csv_per_upload(df: DataFrame, path: str, upload_column: str, mode: str
     Rows are clustered by upload first, so each upload's rows are written by
     a single task into a single file.
     """
-    (df.repartition(upload_column).write.mode(mode).partitionBy(upload_column)
-       .option("header", True).option("encoding", "UTF-8").option("escape", '"').csv(path))
+    df.repartition(upload_column).write.mode(mode).partitionBy(upload_column).options(**REPORT_CELLS).csv(path)
 
 
 def write_json(df: DataFrame, path: str, mode: str = "errorifexists", single_file: bool = False) -> None:

@@ -6,9 +6,10 @@ from datetime import date, datetime
 
 import pytest
 
+from shoplens.operators.maintenance import first_snapshot_rows
 from shoplens.operators.history import order_status_history
 from shoplens.plans import customers, ingest, listings
-from shoplens.sources.exports import export_whole
+from shoplens.sources.exports import WHOLE_CELLS, export_whole, write_csv, write_csv_per_upload
 from shoplens.sources.pages import pages_to_refetch
 from tests.compare import assert_same_rows
 
@@ -44,6 +45,16 @@ def test_status_runs(spark):
                      (1, 5, 5, 1, "已付款", None, None), (2, 1, 4, 3, "已付款", None, "unlisted")}
 
 
+def test_rows_at_one_position_sort_by_the_tables_columns(spark):
+    """Made-up rows: the smaller SKU wins although its purchase time is later; NULL comes first."""
+    typed = spark.createDataFrame(
+        [(1, "b", 5, 1, None), (1, "a", 5, 2, None), (2, "a", None, 9, None), (2, "a", 3, 1, None)], "order_id long, sku string, quantity int, minute int, product string",
+    ).selectExpr("DATE'2024-06-30' snapshot_date", "1 page_no", "1 row_no", "product", "sku", "quantity", "1.0 line_total", "order_id",
+                 "make_timestamp_ntz(2024, 6, 1, 0, minute, 0) purchase_ts")
+    rows, _ = first_snapshot_rows(typed)
+    assert {(r.order_id, r.sku, r.quantity) for r in rows.collect()} == {(1, "a", 5), (2, "a", None)}
+
+
 def test_export_keeps_every_cell(spark, scratch_dir):
     """The texts are made up to hold everything that CSV treats specially."""
     texts = ['a,b', 'say "hi"', '"', '""', "two\nlines", "two\r\nlines", "\r", "\n", "back\\slash", "\\", '\\"', "  outer  ", "\t", "\u3000x",
@@ -54,6 +65,12 @@ def test_export_keeps_every_cell(spark, scratch_dir):
     assert back == {i: (t or None, at) for i, t, at in rows}
     assert export_whole(df.where("n < 0"), f"{scratch_dir}/empty").count() == 0
 
+    write_csv(df.select("n", "text"), f"{scratch_dir}/report.csv", single_file=True)
+    write_csv_per_upload(df.select("n", "text", (df.n % 3).alias("part")), f"{scratch_dir}/uploads", "part")
+    for folder in ("report.csv", "uploads"):
+        reader = spark.read.options(multiLine=True, lineSep="\n", **WHOLE_CELLS)
+        assert {int(r["n"]): r["text"] or None for r in reader.csv(f"{scratch_dir}/{folder}").collect()} == {i: t or None for i, t, _ in rows}
+
 
 def test_pages_to_refetch(spark):
     """The pages are made up: order 1 has a usable page, 2 a page cut off, 3 none; member 8 is stored."""

@@ -7,7 +7,7 @@ from datetime import date
 
 import pytest
 
-from shoplens.plans import streams
+from shoplens.plans import ingest, streams
 from shoplens.plans.common import store_members
 from shoplens.sources import pages as pg
 from shoplens.sources.tables import read_table, table_files
@@ -87,6 +87,20 @@ def test_members_arrive_whatever_the_order_of_their_pages(spark, tables_dir, scr
     assert spark.read.parquet(table).count() == found.count()
 
 
+def test_purged_members_return_when_fetched_again(spark, tables_dir, scratch_dir):
+    pages, source = read_table(spark, tables_dir, "backoffice_pages"), os.path.join(scratch_dir, "source")
+    table, cp = os.path.join(scratch_dir, "members"), os.path.join(scratch_dir, "cp")
+    joined = [r[0] for r in pg.first_fetched_members(pages).where("join_ts is not null").select("join_ts").orderBy("join_ts").collect()]
+    for cutoff in (joined[1], joined[len(joined) // 2], None):
+        pages.write.mode("append").parquet(source)
+        members.start_member_ingest(spark, source, table, cp).awaitTermination()
+        stored = spark.read.parquet(table)
+        assert stored.count() == stored.select("member_id").distinct().count() == len(joined)
+        if cutoff:
+            ingest.run_purge_members(spark, table, cutoff)
+            assert spark.read.parquet(table).count() == sum(j <= cutoff for j in joined)
+
+
 def test_hourly_sales_over_several_batches(spark, tables_dir, scratch_dir):
     """Repeats arriving in a later batch than their first row are not counted twice."""
     raw = read_table(spark, tables_dir, "shop_order_lines")
