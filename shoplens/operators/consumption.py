@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplens.config import DEFAULT, ShopConfig
-from shoplens.functions import Period, brand_of, ratio
+from shoplens.functions import Period, brand_of, county_key, ratio
 from shoplens.operators.spine import densify, month_spine, spine
 
 MONEY = "decimal(18,2)"
@@ -106,6 +106,32 @@ def brand_monthly_revenue(spark: SparkSession, lines: DataFrame, period: Period,
     return densify(agg, buckets, ["month", "brand"], {"revenue": 0, "orders": 0})
 
 
+def campaign_source() -> Column:
+    """A line's campaign source, lower-cased and without outer white space; NULL if there is none."""
+    return F.nullif(F.lower(F.regexp_replace(F.col("utm_source"), r"^\s+|\s+$", "")), F.lit(""))
+
+
+def sales_cube(lines: DataFrame, period: Period, cfg: ShopConfig = DEFAULT) -> DataFrame:
+    """Paid revenue, orders and customers by month, brand, campaign source and county, with every subtotal.
+
+    A dimension that a row covers as a whole is NULL there; lines without a
+    listed brand or county or without a source have the empty text.  Lines are
+    first added up by order, since each of the 16 groupings counts orders and
+    members anew.
+    """
+    brand, county = brand_of("sku"), county_key("address")
+    listed = F.create_map(*(F.lit(v) for name in cfg.counties for v in (name.replace("臺", "台"), name)))
+    empty = F.lit("")
+    sums = (paid_lines(lines, period, cfg)
+            .groupBy(month_of().alias("month"), F.when(brand.isin(list(cfg.brands)), brand).otherwise(empty).alias("brand"),
+                     F.coalesce(campaign_source(), empty).alias("source"), F.coalesce(F.try_element_at(listed, county), empty).alias("county"),
+                     "order_id", "member_id")
+            .agg(F.sum("line_total").alias("total")))
+    return (sums.cube("month", "brand", "source", "county")
+            .agg(F.sum("total").cast(MONEY).alias("revenue"), F.count_distinct("order_id").alias("orders"),
+                 F.count_distinct("member_id").alias("customers")))
+
+
 def source_monthly_revenue(lines: DataFrame, period: Period, cfg: ShopConfig = DEFAULT) -> DataFrame:
     """Paid revenue and distinct orders per (month, campaign source).
 
@@ -113,9 +139,8 @@ def source_monthly_revenue(lines: DataFrame, period: Period, cfg: ShopConfig = D
     'Google ' and 'google' are one source; lines without a source are
     grouped under NULL.  Only (month, source) pairs with lines appear.
     """
-    source = F.nullif(F.lower(F.regexp_replace(F.col("utm_source"), r"^\s+|\s+$", "")), F.lit(""))
     return (paid_lines(lines, period, cfg)
-            .groupBy(month_of().alias("month"), source.alias("utm_source"))
+            .groupBy(month_of().alias("month"), campaign_source().alias("utm_source"))
             .agg(F.sum("line_total").cast(MONEY).alias("revenue"),
                  F.count_distinct("order_id").alias("orders")))
 
