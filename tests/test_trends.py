@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import bisect
+import random
+import re
+from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
 
 import pytest
 
-from shoplens.functions import Period, add_months
-from shoplens.operators import customer_days, hours, nights, repurchase
-from shoplens.plans import profile, trends
+from shoplens.functions import Period, add_months, twelve_calendar_months
+from shoplens.operators import attribution, customer_days, forecast, hours, nights, repurchase, search_index
+from shoplens.operators.search import OrderCriteria, search_orders
+from shoplens.plans import listings, profile, trends
 from shoplens.plans.common import store_lines
 from tests.compare import assert_same_rows, rows_of_spark
 
@@ -19,6 +23,7 @@ CASES = [
     (trends.repurchase_curve, trends.REPURCHASE_CURVE_SQL),
     (trends.revenue_by_night, trends.REVENUE_BY_NIGHT_SQL),
     (trends.unusual_hours, trends.UNUSUAL_HOURS_SQL),
+    (trends.order_search_index, trends.ORDER_SEARCH_INDEX_SQL),
 ]
 
 
@@ -98,3 +103,96 @@ def test_quartiles_within_a_hundredth_of_the_ranks(request, spark, folder):
         for share, value in ((0.25, row.q1), (0.5, row.median), (0.75, row.q3)) if values else ():
             off = max(1, 0.01 * len(values))
             assert value in values and bisect.bisect_left(values, value) - off <= share * len(values) <= bisect.bisect_right(values, value) + off
+
+
+@pytest.mark.parametrize("criteria", [listings.ORDER_SEARCH, OrderCriteria(order_id=listings.ORDER_FRAGMENT), OrderCriteria(product="面膜", order_id="00"),
+                                      OrderCriteria(product="%"), OrderCriteria(product="none such")])
+def test_search_through_the_index(spark, tables_dir, scratch_dir, monkeypatch, criteria):
+    monkeypatch.setattr(search_index, "BLOCK_LINES", 3000)
+    monkeypatch.setattr(search_index, "LIST_LINES", 500)
+    lines = store_lines(spark, tables_dir)
+    middle = lines.approxQuantile("line_seq", [0.5], 0)[0]
+    for load, part in ((0, f"line_seq <= {middle}"), (1, f"line_seq > {middle}"), (1, f"line_seq > {middle}")):
+        search_index.write_index(lines.where(part), scratch_dir, load)
+    through = search_orders(search_index.indexed_lines(spark, scratch_dir, criteria), criteria, ("line_seq", "order_id", "product"))
+    assert sorted(rows_of_spark(through)) == sorted(rows_of_spark(search_orders(lines, criteria, ("line_seq", "order_id", "product"))))
+
+
+def test_search_reads_only_blocks_that_can_match(spark, tables_dir, scratch_dir, monkeypatch):
+    monkeypatch.setattr(search_index, "BLOCK_LINES", 1000)
+    search_index.write_index(store_lines(spark, tables_dir), scratch_dir)
+    one = spark.read.parquet(f"{scratch_dir}/lines").first().order_id
+    scanned = search_index.indexed_lines(spark, scratch_dir, OrderCriteria(order_id=str(one)))
+    files = scanned._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^]]*block", files)
+
+
+def test_credit_against_paths_walked_step_by_step(spark, tables_dir):
+    """P and Q by letting the share of paths flow through the chain until nothing is left of it."""
+    orders = attribution.sourced_orders(store_lines(spark, tables_dir), twelve_calendar_months("2024-07-01")).collect()
+    steps, members = Counter(), defaultdict(list)
+    for order in orders:
+        members[order.member_id].append(order)
+    for path in members.values():
+        state = "start"
+        for order in sorted(path, key=lambda o: (o.purchase_ts, o.order_id)):
+            steps[state, "of " + order.source] += 1
+            state = "of " + order.source
+            if order.paid:
+                steps[state, "sale"] += 1
+                state = "start"
+        if state != "start":
+            steps[state, "lost"] += 1
+
+    def sales(without=None):
+        leaving, flow, sold = Counter(), {"start": 1.0}, 0.0
+        for (state, _), n in steps.items():
+            leaving[state] += n
+        while sum(flow.values()) > 1e-13:
+            after = defaultdict(float)
+            for (state, to), n in steps.items():
+                if state in flow and state != without:
+                    after[to] += flow[state] * n / leaving[state]
+            sold += after.pop("sale", 0)
+            after.pop("lost", 0)
+            flow = after
+        return sold
+
+    rows = trends.source_credit(spark, tables_dir).collect()
+    assert {r.source for r in rows} == {o.source for o in orders}
+    for row in rows:
+        assert row.removal_effect == pytest.approx(1 - sales("of " + row.source) / sales())
+        assert (row.orders, row.revenue) == (sum(o.paid for o in orders if o.source == row.source), sum(o.total for o in orders if o.paid and o.source == row.source))
+    assert sum(r.credit for r in rows) == pytest.approx(float(sum(r.revenue for r in rows)))
+
+
+def test_credit_without_any_sale():
+    assert attribution.removal_effects([(None, "a", False, 2), ("a", None, False, 2)]) == {"a": None} and attribution.removal_effects([]) == {}
+
+
+def test_forecast_beats_the_plain_average(spark, tables_dir):
+    found = trends.expected_purchases(spark, tables_dir)
+    error = forecast.forecast_error(found).first()
+    assert error.error < 0.9 * error.average_error
+    rows = found.collect()
+    assert len(rows) == len({r.member_id for r in rows}) == store_lines(spark, tables_dir).where("payment_status = '已付款' AND (unit_price IS NULL OR unit_price <> 0)").groupBy("member_id").count().where("member_id is not null").count()
+    assert all(r.expected_orders >= 0 and (r.test_expected is None) == (r.test_orders is None) for r in rows)
+
+
+def test_fit_finds_the_spread_that_made_the_orders(spark):
+    """Made-up members whose rates and chances of leaving are drawn from a known spread; forecasts against what they do next."""
+    draw = random.Random(2)
+    counts, nexts = Counter(), []
+    for _ in range(20_000):
+        rate, leaves, age = draw.gammavariate(0.8, 1 / 40), draw.betavariate(1.5, 4), draw.randint(50, 700)
+        times, at = [], 0.0
+        while at < age + 90 and draw.random() >= (leaves if times or at else 0):
+            at += draw.expovariate(rate)
+            times.append(at)
+        seen = [t for t in times if t < age]
+        counts[len(seen), seen[-1] if seen else 0.0, float(age)] += 1
+        nexts.append((float(len(seen)), seen[-1] if seen else 0.0, float(age), sum(age <= t < age + 90 for t in times)))
+    spread = forecast.fit([(*key, n) for key, n in counts.items()])
+    people = spark.createDataFrame(nexts, "again double, last double, age double, next int")
+    made = people.select(forecast.expected(spread, 90, people.again, people.last, people.age).alias("e"), "next").agg({"e": "avg", "next": "avg"}).first()
+    assert made["avg(e)"] == pytest.approx(made["avg(next)"], rel=0.05)
