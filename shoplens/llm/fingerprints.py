@@ -1,10 +1,9 @@
 """Document fingerprints whose likeness estimates how much two texts share.
 
 A fingerprint keeps the hash of every word shingle that is below a fixed
-fraction of all hashes, and of short texts, which have few of those, the least
-``LEAST`` ones.  Up to its largest kept hash nothing is missing, so fingerprints
-of very unequal texts compare on the range that both cover, and the union of
-several, cut in the same way, is the fingerprint of the texts together.
+fraction of all hashes, however long the text is.  So fingerprints of very
+unequal texts compare hash by hash, and the union of several is the fingerprint
+of the texts together.
 """
 
 from __future__ import annotations
@@ -16,14 +15,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.llm.text import distinct, in_small_batches, shingles, slices, utf8, word_hashes
+from shoplens.llm.text import distinct, in_small_batches, mix, shingles, slices, utf8, word_hashes
 
 SHINGLE_WORDS = 5
-FRACTION = 16
+FRACTION = 4
 """One in so many hashes is below the threshold."""
 
-LEAST = 64
-"""Hashes kept of any text that has so many shingles."""
+NONE_KEPT = "="
+"""Begins the fingerprint of a text none of whose hashes is; a digest of all follows, which tells such texts apart."""
 
 BITS = 48
 DIGITS = BITS // 4
@@ -33,7 +32,13 @@ THRESHOLD = (1 << BITS) // FRACTION
 def sketch(elements: np.ndarray) -> np.ndarray:
     """The kept hashes of one text's distinct shingles, in order."""
     elements = elements >> np.uint64(64 - BITS)
-    return elements[:max(LEAST, int(np.searchsorted(elements, THRESHOLD)))]
+    return elements[:int(np.searchsorted(elements, THRESHOLD))]
+
+
+def written(elements: np.ndarray) -> str:
+    """The fingerprint of one text's distinct shingles."""
+    kept = "".join(h[16 - DIGITS:] for h in _hexadecimal(sketch(elements)))
+    return kept if kept or not len(elements) else NONE_KEPT + _hexadecimal(mix(elements.sum(keepdims=True)))[0]
 
 
 def fingerprints(docs: DataFrame, text: str = "text", to: str = "fingerprint") -> DataFrame:
@@ -49,8 +54,7 @@ def fingerprints(docs: DataFrame, text: str = "text", to: str = "fingerprint") -
         for batch in batches:
             for part in slices(batch):
                 values, at = distinct(*shingles(*word_hashes(*utf8(part)), SHINGLE_WORDS))
-                kept = (sketch(values[a:b]) for a, b in zip(at[:-1], at[1:], strict=True))
-                yield pa.array(["".join(h[16 - DIGITS:] for h in _hexadecimal(k)) for k in kept], pa.string())
+                yield pa.array([written(values[a:b]) for a, b in zip(at[:-1], at[1:], strict=True)], pa.string())
 
     return in_small_batches(docs).withColumn(to, printed(docs[f"`{text}`"]))
 
@@ -63,19 +67,15 @@ def _hexadecimal(values: np.ndarray) -> list[str]:
 def compared(one: str, other: str) -> tuple[float, float]:
     """Estimates of the share of all shingles that two texts have in common, and of the first one's that the other has.
 
-    Equal fingerprints give 1 and 1, an empty and another one 0 and 0.
+    Equal fingerprints give 1 and 1, others of which one has no hashes 0 and 0.
     """
     if one == other:
         return 1.0, 1.0
-    if not one or not other:
+    if not one or not other or NONE_KEPT in (one[0], other[0]):
         return 0.0, 0.0
-    cut = lambda text: [text[i:i + DIGITS] for i in range(0, len(text), DIGITS)]
-    full = "g"
-    first, second = cut(one), cut(other)
-    limit = min(full if len(x) < LEAST else max(f"{THRESHOLD - 1:0{DIGITS}x}", x[-1]) for x in (first, second))
-    a, b = {h for h in first if h <= limit}, {h for h in second if h <= limit}
-    both = len(a & b)
-    return both / max(1, len(a | b)), both / max(1, len(a))
+    first, second = ({text[i:i + DIGITS] for i in range(0, len(text), DIGITS)} for text in (one, other))
+    both = len(first & second)
+    return both / len(first | second), both / len(first)
 
 
 def likeness(one: str, other: str) -> Column:

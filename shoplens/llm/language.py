@@ -16,22 +16,28 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.llm.text import in_small_batches, slices, utf8
 
-SAMPLE_DOCS = 24
+SAMPLE_DOCS = 64
 """Documents that training takes of each language at most."""
 
 SAMPLE_CHARS = 1000
 """Characters that it takes of each of these at most."""
 
+PASSAGES = 8
+"""Places, from a text's beginning to its end, that these come from if the text is longer."""
+
 LETTERS = 60
 """Most frequent letters, whose steps are in a table; those of all other letters are looked up."""
 
-SEGMENT = 256
-"""Characters parsed in one go; a phrase ends at the latest with its segment."""
+SEGMENT = 512
+"""Characters parsed in one go."""
+
+RUN_UP = 64
+"""Characters before each segment that are parsed with it, so that phrases run across its beginning."""
 
 UNDETERMINED = "und"
 
@@ -125,9 +131,10 @@ class Model:
         owner = np.repeat(np.arange(len(part)), pieces)
         nth = np.arange(len(owner)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
         begin = np.repeat(np.cumsum(sizes) - sizes, pieces) + nth * SEGMENT
-        length = np.minimum(np.repeat(sizes, pieces) - nth * SEGMENT, SEGMENT)
+        ahead = np.where(nth > 0, RUN_UP, 0)
+        begin, length = begin - ahead, np.minimum(np.repeat(sizes, pieces) - nth * SEGMENT, SEGMENT) + ahead
         order = np.argsort(-length, kind="stable")
-        owner, begin, length = owner[order], begin[order], length[order]
+        owner, begin, length, ahead = owner[order], begin[order], length[order], ahead[order]
         state = np.repeat(self.starts[:, None], len(owner), 1)
         common = np.minimum(text, self.unknown)
         rare = bool((text > self.unknown).any())
@@ -138,7 +145,7 @@ class Model:
             step = self.steps[state[:, :active] + common[here]]
             if rare and len(apart := np.flatnonzero(text[here] > self.unknown)):
                 step[:, apart] = self.look_up(state[:, apart], text[here[apart]])
-            count[:, :active] += step < 0
+            count[:, :active] += (step < 0) & (ahead[:active] <= i)
             state[:, :active] = np.abs(step)
         return np.stack([np.bincount(owner, c, len(part)) for c in count], 1), letters
 
@@ -187,12 +194,20 @@ def fit(samples: dict[str, str]) -> Model:
     return Model(languages, steps, np.array(starts, np.int32), np.array(costs), symbols, found[order], to[order], other)
 
 
+def passages(text: str, chars: int) -> Column:
+    """A whole text of up to ``chars`` characters; of a longer one that many, in evenly spread passages."""
+    each, length = chars // PASSAGES, F.char_length(text)
+    start = lambda i: (i * (length - each) / (PASSAGES - 1)).cast("int") + 1
+    cut = F.transform(F.sequence(F.lit(0), F.lit(PASSAGES - 1)), lambda i: F.substring(text, start(i), F.lit(each)))
+    return F.when(length <= chars, F.col(text)).otherwise(F.array_join(cut, "\n"))
+
+
 def train(docs: DataFrame, language: str = "lang", docs_each: int = SAMPLE_DOCS, chars_each: int = SAMPLE_CHARS) -> Model:
     """A model from the labelled rows of ``docs`` (doc_id, text, ``language``).
 
     Of each language it takes one document for each of ``docs_each`` hash
-    buckets of ids, and of that at most ``chars_each`` characters; so the
-    driver gets a bounded sample for each language.  Rows without a label or
+    buckets of ids, and of that at most ``chars_each`` characters, in passages
+    from all of the text; so the driver gets a bounded sample for each language.  Rows without a label or
     without text don't count.
     """
     known = docs.where(F.col(language).isNotNull() & F.col("text").rlike(r"\p{L}"))
@@ -200,7 +215,7 @@ def train(docs: DataFrame, language: str = "lang", docs_each: int = SAMPLE_DOCS,
     drawn = (known.groupBy(F.col(language).alias("_language"), F.pmod(order, F.lit(docs_each)).alias("_bucket"))
              .agg(F.min(F.struct(order.alias("hash"), "doc_id")).doc_id.alias("_id")))
     rows = (known.join(F.broadcast(drawn), (F.col("doc_id") == F.col("_id")) & (F.col(language) == F.col("_language")))
-            .select("_language", "doc_id", F.substring("text", 1, chars_each).alias("text")).distinct().collect())
+            .select("_language", "doc_id", passages("text", chars_each).alias("text")).distinct().collect())
     samples: dict[str, list[str]] = {}
     for row in sorted(rows):
         samples.setdefault(row._language, []).append(row.text)

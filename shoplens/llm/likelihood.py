@@ -48,10 +48,8 @@ HIDDEN = 32
 ROUNDS = 3
 """Parts of the documents between which weights are averaged."""
 
-LEAST_WORDS = 3_000_000
-"""A corpus with fewer words is gone through repeatedly, up to MOST_PASSES times."""
-
-MOST_PASSES = 20
+PASSES = 1
+"""Times that training goes through all documents, however many there are; a small corpus needs more."""
 
 AVERAGED_IN = 16
 """Tasks that add up the weights of all others."""
@@ -243,10 +241,10 @@ class Network:
             table[rows] -= rate * slope / np.sqrt(squares)
 
 
-def fit(docs: DataFrame, words: Words, passes: int = 1) -> Network:
-    """Train on all words of ``docs`` (doc_id, text); without words every class stays as likely as any other."""
+def fit(docs: DataFrame, words: Words, passes: int = PASSES) -> Network:
+    """Go through all words of ``docs`` (doc_id, text) ``passes`` times; without words every class stays as likely as any other."""
     network, spark = Network(), docs.sparkSession
-    for part in range(ROUNDS):
+    for part in [*range(ROUNDS)] * passes:
         shared = spark.sparkContext.broadcast((words.frequent(), network))
 
         def learnt(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
@@ -257,8 +255,7 @@ def fit(docs: DataFrame, words: Words, passes: int = 1) -> Network:
                     hashes, at = word_hashes(*utf8(texts), lower=True)
                     near, masked = known.classes(hashes, *known.find(hashes))
                     (near, _), (masked, _), (there, _) = padded(near, at), padded(masked, at), padded(np.ones(len(hashes), np.float32), at)
-                    for _ in range(passes):
-                        own.learn(near, masked, there, random)
+                    own.learn(near, masked, there, random)
                     seen += len(hashes)
             if seen:
                 yield weighted(own.state.astype(np.float64) * seen, seen)
@@ -282,15 +279,14 @@ def fit(docs: DataFrame, words: Words, passes: int = 1) -> Network:
     return network
 
 
-def train(docs: DataFrame, known: int = KNOWN) -> tuple[Words, DataFrame, Network]:
+def train(docs: DataFrame, known: int = KNOWN, passes: int = PASSES) -> tuple[Words, DataFrame, Network]:
     """Words, the counts of those that aren't among the ``known`` most frequent, and a network, from all texts of ``docs`` (doc_id, text).
 
     The driver gets at most ``known`` words with their counts, and weights whose size is fixed.
     """
     counts = materialize(word_counts(docs))
     words, others = classify(counts, known)
-    number = counts.agg(F.sum("count")).first()[0] or 1
-    return words, others, fit(docs, words, min(MOST_PASSES, -(-LEAST_WORDS // number)))
+    return words, others, fit(docs, words, passes)
 
 
 def likelihoods(docs: DataFrame, words: Words, others: DataFrame, network: Network, text: str = "text", to: str = "log_likelihood", number: str = "n_words") -> DataFrame:

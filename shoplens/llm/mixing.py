@@ -100,6 +100,12 @@ def _slots(sources: DataFrame, shards: int, seed: int) -> DataFrame:
     return ranges.where("end > first").select("shard", "source_no", F.explode(F.sequence(F.col("first"), F.col("end") - 1)).alias("nth"))
 
 
+def _permuted(nth: Column, blocks: Column, factor: Column, shift: Column) -> Column:
+    """The block of a source's slot ``nth``; products of very large sources need more than 64 bits."""
+    wide = lambda c: c.cast("decimal(19,0)")
+    return F.pmod((wide(nth % blocks) * wide(F.pmod(factor, blocks)) % blocks).cast("long") + shift, blocks)
+
+
 def word_count(text: str = "text") -> Column:
     """Number of words in a text; 0 if it is null."""
     return F.coalesce(F.regexp_count(F.col(text), F.lit(WORD)), F.lit(0)).cast("long")
@@ -137,7 +143,7 @@ def mixture(sized: DataFrame, block_words: int = 64, seed: int = 0) -> DataFrame
     factor = F.element_at(F.array(*map(F.lit, FACTORS)), (F.pmod(F.xxhash64(F.lit(seed), "source_no"), F.lit(len(FACTORS))) + 1).cast("int")).cast("long")
     shift = F.pmod(F.xxhash64("source_no", F.lit(seed)), F.col("blocks"))
     chosen = (_slots(sources, max(1, -(-slots // SHARD_SLOTS)), seed).join(sources.select("source_no", "blocks"), "source_no")
-              .withColumn("block", F.pmod((F.col("nth") % F.col("blocks")) * F.pmod(factor, F.col("blocks")) + shift, F.col("blocks")))
+              .withColumn("block", _permuted(F.col("nth"), F.col("blocks"), factor, shift))
               .select("shard", "source_no", "block", F.floor(F.col("nth") / F.col("blocks")).alias("nth_pass")))
     return chosen.join(spans, ["source_no", "block"])
 

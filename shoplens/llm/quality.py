@@ -52,7 +52,7 @@ def _row_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 def features(part: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Word buckets of all rows with their offsets, and a row of statistics for each text."""
+    """Distinct word buckets of all rows with their offsets, and a row of statistics for each text."""
     data, ends = utf8(part)
     words, starts = word_hashes(data, ends, lower=True)
     size, count = np.diff(ends), np.diff(starts)
@@ -65,7 +65,8 @@ def features(part: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     table = np.stack([np.log1p(size) / 12, np.log1p(count) / 10, np.diff(at) * per_word,
                       _row_sums(again, starts) * per_word, np.minimum(size * per_word / 20, 2),
                       *(classes * per_byte[:, None] * [1, 4, 4, 4, 10, 2]).T], 1)
-    return (single >> np.uint64(64 - BITS)).astype(np.int32), at, table.astype(np.float32)
+    buckets, at = distinct((single >> np.uint64(64 - BITS)).astype(np.int32), at)
+    return buckets, at, table.astype(np.float32)
 
 
 @dataclass(frozen=True)
@@ -130,7 +131,7 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "quality", per_class:
             for part in slices(batch):
                 buckets, at, table = features(part)
                 yield pa.StructArray.from_arrays(
-                    [pa.array([np.unique(buckets[a:b]).tobytes() for a, b in zip(at[:-1], at[1:], strict=True)], pa.binary()),
+                    [pa.array([buckets[a:b].tobytes() for a, b in zip(at[:-1], at[1:], strict=True)], pa.binary()),
                      pa.array([t.tobytes() for t in table], pa.binary())], ["buckets", "statistics"])
 
     rows = labelled_sample(in_small_batches(docs), labels, label, per_class).select("doc_id", "label", found("text").alias("x")).collect()

@@ -110,5 +110,5 @@ def test_likelihood_learns_from_all_of_every_document(docs_of, prose):
     """The pattern stands only after the first thousand words of one document among many."""
     usual, unusual = "red fox runs to the old mill " * 8, "mill the runs red old to fox " * 8
     docs = docs_of([prose(5, i) for i in range(700)] + [prose(1200, 1) + " " + usual * 40])
-    rows = likelihood.likelihoods(docs_of([usual, unusual]), *likelihood.train(docs)).orderBy("doc_id").collect()
+    rows = likelihood.likelihoods(docs_of([usual, unusual]), *likelihood.train(docs, passes=5)).orderBy("doc_id").collect()
     assert rows[0].log_likelihood > rows[1].log_likelihood + 20

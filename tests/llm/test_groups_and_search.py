@@ -9,7 +9,7 @@ import pytest
 
 from shoplens.llm import jaccard
 from shoplens.llm.components import components
-from shoplens.llm.fingerprints import fingerprints, likeness
+from shoplens.llm.fingerprints import compared, fingerprints, likeness
 from shoplens.llm.partenum import signatures
 from shoplens.llm.topk import top_k
 
@@ -70,7 +70,7 @@ def test_fingerprints(docs_of, prose):
     texts = [long, long, long + " " + prose(4000, 2), prose(4000, 3), short, None, " "]
     docs = fingerprints(docs_of(texts, fingerprint=["clash"] * 7))
     prints = [r.fingerprint for r in docs.orderBy("doc_id").collect()]
-    assert prints[0] == prints[1] and prints[5] == prints[6] == "" and len(prints[4]) == 12
+    assert prints[0] == prints[1] and prints[5] == prints[6] == "" and prints[4]
     pairs = docs.sparkSession.createDataFrame([(0, prints[0], prints[1]), (1, prints[0], prints[2]), (2, prints[0], prints[3]), (3, prints[0], ""), (4, None, "")],
                                               "pair int, one string, other string")
     found = [tuple(r.near) for r in pairs.withColumn("near", likeness("one", "other")).orderBy("pair").collect()]
@@ -78,6 +78,14 @@ def test_fingerprints(docs_of, prose):
     assert abs(found[1][0] - 0.5) < 0.1 and found[1][1] > 0.95
 
 
+def test_fingerprints_without_kept_hashes(docs_of):
+    """Texts of one shingle, most of which keep none: equal texts are alike, all others not."""
+    docs = fingerprints(docs_of([f"word number {i // 2}" for i in range(80)]))
+    prints = [r.fingerprint for r in docs.orderBy("doc_id").collect()]
+    assert prints[::2] == prints[1::2] and len(set(prints)) == 40 and 15 < sum(p.startswith("=") for p in prints[::2]) < 40
+    assert {compared(a, b) for i, a in enumerate(prints[::2]) for b in prints[:2 * i:2]} == {(0.0, 0.0)}
+
+
 @pytest.mark.parametrize("largest", [100, 1 << 40])
 def test_top_k(spark, largest):
     """Many ties, and numbers whose products a float can't hold."""
