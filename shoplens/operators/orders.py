@@ -53,6 +53,27 @@ def not_gift(cfg: ShopConfig = DEFAULT) -> Column:
     return F.col("unit_price").isNull() | (F.col("unit_price") != F.lit(cfg.gift_price).cast(MONEY))
 
 
+def products_bought_together(lines: DataFrame, cfg: ShopConfig = DEFAULT) -> DataFrame:
+    """(product_a, product_b, orders, orders_a, orders_b, lift) of every two products of a common paid order.
+
+    Gift, shipping and discount lines don't count.  Pairs are made within an
+    order, whose products are few, never within a product's orders.  ``lift`` is
+    how much more often than by chance the two are bought together.
+    """
+    price = F.col("unit_price")
+    goods = price.isNull() | ((price > 0) & (price != F.lit(cfg.gift_price).cast(MONEY)) & (price != F.lit(cfg.shipping_price).cast(MONEY)))
+    baskets = (lines.where((F.col("payment_status") == F.lit(cfg.paid_status)) & F.col("product").isNotNull() & goods)
+               .groupBy("order_id").agg(F.array_sort(F.collect_set("product")).alias("products")))
+    single = baskets.select(F.explode("products").alias("product")).groupBy("product").agg(F.count("*").alias("orders"))
+    later = F.transform("products", lambda a, i: F.transform(F.slice("products", i + 2, F.size("products")), lambda b: F.struct(a.alias("product_a"), b.alias("product_b"))))
+    pairs = baskets.select(F.explode(F.flatten(later)).alias("pair")).groupBy("pair").agg(F.count("*").alias("orders")).select("pair.*", "orders")
+    return (pairs.join(single.select(F.col("product").alias("product_a"), F.col("orders").alias("orders_a")), "product_a")
+            .join(single.select(F.col("product").alias("product_b"), F.col("orders").alias("orders_b")), "product_b")
+            .crossJoin(F.broadcast(baskets.agg(F.count("*").alias("all"))))
+            .select("product_a", "product_b", "orders", "orders_a", "orders_b",
+                    (F.col("orders").cast("double") * F.col("all") / (F.col("orders_a").cast("double") * F.col("orders_b"))).alias("lift")))
+
+
 def repeat_buyer_orders(lines: DataFrame, cfg: ShopConfig = DEFAULT) -> DataFrame:
     """Non-gift orders (any status and date) of repeat buyers, with their paid-order count.
 

@@ -15,6 +15,8 @@ from shoplens.operators import attribution, customer_days, forecast, hours, nigh
 from shoplens.operators.search import OrderCriteria, search_orders
 from shoplens.plans import listings, profile, trends
 from shoplens.plans.common import store_lines
+from shoplens.sources.tables import read_table
+from shoplens.streaming import overdue
 from tests.compare import assert_same_rows, rows_of_spark
 
 CASES = [
@@ -24,6 +26,8 @@ CASES = [
     (trends.revenue_by_night, trends.REVENUE_BY_NIGHT_SQL),
     (trends.unusual_hours, trends.UNUSUAL_HOURS_SQL),
     (trends.order_search_index, trends.ORDER_SEARCH_INDEX_SQL),
+    (trends.products_bought_together, trends.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    (trends.overdue_alerts, trends.OVERDUE_ALERTS_SQL),
 ]
 
 
@@ -196,3 +200,16 @@ def test_fit_finds_the_spread_that_made_the_orders(spark):
     people = spark.createDataFrame(nexts, "again double, last double, age double, next int")
     made = people.select(forecast.expected(spread, 90, people.again, people.last, people.age).alias("e"), "next").agg({"e": "avg", "next": "avg"}).first()
     assert made["avg(e)"] == pytest.approx(made["avg(next)"], rel=0.05)
+
+
+def test_alerts_over_several_runs(spark, tables_dir, scratch_dir):
+    """Lines come in three files in no order of time, with a restart before each, and the last batch is tried again."""
+    raw, source, state = read_table(spark, tables_dir, "shop_order_lines"), f"{scratch_dir}/source", f"{scratch_dir}/state"
+    for part in range(3):
+        raw.where(f"line_seq % 3 = {part}").coalesce(1).write.mode("append").parquet(source)
+        overdue.start_overdue_alerts(spark, source, state, f"{scratch_dir}/checkpoint").awaitTermination()
+    overdue.apply_lines_batch(spark, raw.where("line_seq % 3 = 2"), 2, state)
+    assert_same_rows(overdue.read_alerts(spark, state, date(2024, 7, 1)), tables_dir, trends.OVERDUE_ALERTS_SQL)
+    open_ones = overdue.read_alerts(spark, state, date(2024, 7, 1)).where("returned_on is null").select("member_id")
+    late = repurchase.repurchase_cycles(store_lines(spark, tables_dir), date(2024, 7, 1)).where("overdue > 0").select("member_id")
+    assert sorted(rows_of_spark(open_ones)) == sorted(rows_of_spark(late))
