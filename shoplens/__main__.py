@@ -24,7 +24,7 @@ from pyspark.sql import SparkSession
 from shoplens.functions import trailing_year
 from shoplens.plans import consumption, customers, ingest, overview, profile, rfm
 from shoplens.sources.tables import read_table
-from shoplens.streaming import hourly, members, refresh
+from shoplens.streaming import hourly, members, overdue, refresh
 
 
 def _session() -> SparkSession:
@@ -67,6 +67,11 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--state", required=True)
     p.add_argument("--checkpoint", required=True)
 
+    p = sub.add_parser("overdue-alerts", help="keep the overdue purchases of repeat buyers current from the order-line store (stream)")
+    p.add_argument("--lines", required=True)
+    p.add_argument("--state", required=True)
+    p.add_argument("--checkpoint", required=True)
+
     for name in ("load", "dashboards", "extract-pages"):
         sub.choices[name].add_argument("--overwrite", action="store_true",
                                        help="replace existing outputs (by default an existing output is kept and the job stops)")
@@ -96,6 +101,8 @@ def main(argv: list[str] | None = None) -> None:
         members.start_member_ingest(spark, args.pages, args.table, args.checkpoint).awaitTermination()
     elif args.job == "hourly-sales":
         hourly.start_hourly_sales(spark, args.lines, args.state, args.checkpoint).awaitTermination()
+    elif args.job == "overdue-alerts":
+        overdue.start_overdue_alerts(spark, args.lines, args.state, args.checkpoint).awaitTermination()
 
 
 if __name__ == "__main__":
