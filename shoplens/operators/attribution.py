@@ -37,7 +37,7 @@ def steps(orders: DataFrame) -> DataFrame:
     place = F.struct("purchase_ts", "order_id")
     in_day, by_day = Window.partitionBy("member_id", "day").orderBy("purchase_ts", "order_id"), Window.partitionBy("member_id").orderBy("day")
     dated = orders.withColumn("day", F.to_date("purchase_ts"))
-    days = (dated.groupBy("member_id", "day").agg(F.max_by(own, place).alias("last"), F.max("order_id").alias("any"))
+    days = (dated.groupBy("member_id", "day").agg(F.max_by(own, place).alias("last"))
             .select("member_id", "day", F.lag("last").over(by_day).alias("day_before"), F.lead("day").over(by_day).isNull().alias("last_day")))
     placed = (dated.withColumn("before", F.lag(own).over(in_day)).withColumn("ends_day", F.lead("order_id").over(in_day).isNull())
               .join(days, ["member_id", "day"]))

@@ -101,8 +101,8 @@ def repurchase_reminder_list(spark: SparkSession, tables_dir: str, today=REPORTI
 
 
 def run_repurchase_reminders(lines: DataFrame, exports: DataFrame, today, path: str, mode: str = "errorifexists") -> None:
-    """Write the messaging import file (userid, tag1) of the overdue repeat buyers."""
-    write_csv(rep.repurchase_reminders(lines, exports, today).select("userid", "tag1"), path, mode, single_file=True)
+    """Write the messaging import files (userid, tag1) of the overdue repeat buyers, one for each part of the list."""
+    write_csv(rep.repurchase_reminders(lines, exports, today).select("userid", "tag1"), path, mode)
 
 
 def run_repurchase_analysis(spark: SparkSession, lines: DataFrame, out_dir: str, today, mode: str = "errorifexists") -> dict[str, str]:
