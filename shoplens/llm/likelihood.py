@@ -3,7 +3,9 @@
 Every word is masked in turn and predicted from the words on both sides; the
 sum of the logarithms of these conditional probabilities scores the text.  The
 network predicts a word's class, and the word within its class has its share
-of the class in the whole corpus.
+of the class in the whole corpus.  Frequent words are classes of their own; all
+others are classed by their shape: capitals, length and the punctuation at
+their end, which tell where sentences begin and end.
 
 Both learn from all words of all documents.  The counts are a table with a row
 for each distinct word.  The network trains in the tasks that read the texts,
@@ -21,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.llm.text import in_small_batches, slices, utf8, word_hashes
+from shoplens.llm.text import WHITE, in_small_batches, mix, slices, utf8, word_hashes
 from shoplens.work import materialize
 
 KNOWN = 1 << 18
@@ -31,19 +33,22 @@ NEAR = 1024
 """Classes of words around a masked one; class 0 stands for the place before a text and after it."""
 
 NEAR_SHARED = 256
-"""How many of these are for words that aren't frequent, a power of two."""
+"""How many of these are for words that aren't frequent: one for each shape."""
 
 CLASSES = 128
 """Classes of masked words."""
 
-SHARED = 24
-"""How many of these are for words that aren't frequent."""
+SHARED = 32
+"""How many of these are for words that aren't frequent: one for each shape without its length."""
 
 REACH = 3
 """Words on each side that a prediction sees."""
 
+WIDTH = 16
+"""Length of the vector that stands for a neighbouring word's class."""
+
 HIDDEN = 32
-"""Width of the network."""
+"""Width of the network's hidden layer."""
 
 ROUNDS = 3
 """Parts of the documents between which weights are averaged."""
@@ -57,15 +62,54 @@ AVERAGED_IN = 16
 COUNTED = 1 << 21
 """Words that a task counts before it passes the counts on."""
 
-TOGETHER = 32
-"""Neighbouring classes whose slopes are added up in one matrix product."""
-
 AT_ONCE = 1 << 12
-"""Words predicted at once, or learnt in one step."""
+"""Words predicted at once."""
+
+STEP = 1 << 10
+"""Words learnt in one step."""
+
+BEGINS = np.full(256, 2, np.uint8)
+"""Part of a word's shape by its first byte: small letter, capital, other ASCII, other."""
+BEGINS[0x61:0x7B], BEGINS[0x41:0x5B], BEGINS[0x80:] = 0, 1, 3
+
+ENDS = np.full(256, 3, np.uint8)
+"""Part of a word's shape by its last byte: letter, pause, end of a sentence, other."""
+ENDS[0x61:0x7B] = ENDS[0x41:0x5B] = ENDS[0x80:] = 0
+ENDS[list(b",;:")], ENDS[list(b".!?")] = 1, 2
+
+CAPITAL = np.zeros(256, np.uint8)
+"""1 for second bytes of words in capitals, and of Latin capitals with accents."""
+CAPITAL[0x41:0x5B] = CAPITAL[0x80:0xA0] = 1
+
+
+def word_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every word of a slice of texts, with the word's shape as its lowest byte, and each text's offset in them."""
+    data, offsets = utf8(texts)
+    hashes, at = word_hashes(data, offsets)
+    if not len(hashes):
+        return hashes, at
+    word = ~WHITE[data]
+    begins, closes = word.copy(), word.copy()
+    begins[1:] &= ~word[:-1]
+    closes[:-1] &= ~word[1:]
+    cut = offsets[(offsets > 0) & (offsets < len(data))]
+    begins[cut], closes[cut - 1] = word[cut], word[cut - 1]
+    first, last = np.flatnonzero(begins), np.flatnonzero(closes)
+    shape = BEGINS[data[first]] | ENDS[data[last]] << 2 | CAPITAL[data[np.minimum(first + 1, last)]] << 4
+    shape |= np.minimum((last - first) // 2, 7).astype(np.uint8) << 5
+    return hashes & ~np.uint64(NEAR_SHARED - 1) | shape, at
+
+
+def shuffling(words: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """An order of the words that shuffles each text's own; equal texts are shuffled alike."""
+    size = np.diff(at)
+    place = (np.arange(len(words)) - np.repeat(at[:-1], size)).astype(np.uint64)
+    row = np.repeat(np.arange(len(size), dtype=np.uint64), size)
+    return np.argsort(row << np.uint64(40) | mix(words + mix(place + np.uint64(1))) >> np.uint64(24), kind="stable")
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
-    """(word, count) of the words of all texts by their 64-bit hashes; each task adds up its own documents first."""
+    """(word, count) of the words of all texts by their keys; each task adds up its own documents first."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def added() -> pa.RecordBatch:
@@ -75,7 +119,7 @@ def word_counts(docs: DataFrame) -> DataFrame:
         waiting: list[np.ndarray] = []
         for batch in batches:
             for part in slices(batch.column(0)):
-                waiting.append(word_hashes(*utf8(part), lower=True)[0])
+                waiting.append(word_keys(part)[0])
                 if sum(map(len, waiting)) >= COUNTED:
                     yield added()
                     waiting = []
@@ -117,7 +161,7 @@ class Words:
         if len(self.hashes):
             own = np.where(found, self.near[at], 0)
             near = np.where(own > 0, own, near)
-        masked = ((words & np.uint64(0xFFFF)) % np.uint64(SHARED)).astype(np.int16) + np.int16(CLASSES - SHARED)
+        masked = (words & np.uint64(SHARED - 1)).astype(np.int16) + np.int16(CLASSES - SHARED)
         return near, np.where(near <= CLASSES - SHARED, near - np.int16(1), masked)
 
 
@@ -137,11 +181,11 @@ def classify(counts: DataFrame, known: int = KNOWN) -> tuple[Words, DataFrame]:
     near, ranked = np.zeros(len(hashes), np.int16), np.lexsort((hashes, -number))[:NEAR - NEAR_SHARED - 1]
     near[ranked] = 1 + np.arange(len(ranked))
     totals = np.ones(CLASSES)
-    for row in counts.groupBy((F.col("word").bitwiseAND(0xFFFF) % SHARED).alias("shared")).agg(F.sum(F.col("count") + 1).alias("total")).collect():
+    for row in counts.groupBy(F.col("word").bitwiseAND(SHARED - 1).alias("shared")).agg(F.sum(F.col("count") + 1).alias("total")).collect():
         totals[CLASSES - SHARED + row["shared"]] += row["total"]
     for i in ranked[:CLASSES - SHARED]:
         totals[near[i] - 1] = number[i] + 1
-        totals[CLASSES - SHARED + (int(hashes[i]) & 0xFFFF) % SHARED] -= number[i] + 1
+        totals[CLASSES - SHARED + (int(hashes[i]) & SHARED - 1)] -= number[i] + 1
     return Words(hashes, near, np.log(number + 1.0), np.log(totals)), counts.where(size < least)
 
 
@@ -153,51 +197,50 @@ def padded(values: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return wide, place
 
 
-def _sums(classes: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The classes that occur and the sum of each one's rows, as small matrix products of neighbouring classes."""
-    order = np.argsort(classes, kind="stable")
-    classes, rows = classes[order], rows.take(order, 0)
-    ends = np.searchsorted(classes, np.arange(0, NEAR + TOGETHER, TOGETHER))
-    own = np.zeros((len(classes), TOGETHER), np.float32)
-    own[np.arange(len(classes)), classes % TOGETHER] = 1
-    total = np.zeros((NEAR, rows.shape[1]), np.float32)
-    for i, (a, b) in enumerate(zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True)):
-        if b > a:
-            np.matmul(own[a:b].T, rows[a:b], out=total[i * TOGETHER:(i + 1) * TOGETHER])
-    found = np.flatnonzero(np.bincount(classes, minlength=NEAR))
-    return found, total.take(found, 0)
+def text_sums(values: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """The sum of each text's values, 0 without any, whatever texts stand beside it."""
+    total, some = np.zeros(len(at) - 1), np.diff(at) > 0
+    total[some] = np.add.reduceat(values, at[:-1][some]) if some.any() else 0
+    return total
 
 
 class Network:
-    """``tables``: what each class adds to the hidden layer at each place around the masked word, place by place.
+    """``table``: a vector for each class; those of the words around a masked one, side by side, give its hidden layer.
 
     All weights are parts of one array, followed by the sums of squared slopes
-    that set the size of training's steps.
+    that set the size of training's steps.  Before any training the network
+    gives each masked class its share of ``totals`` (logarithms).
     """
 
-    SHAPES = ((NEAR, 2 * REACH * HIDDEN), (HIDDEN,), (HIDDEN, CLASSES), (CLASSES,))
-    PLACES = tuple((slice(i * HIDDEN, (i + 1) * HIDDEN), REACH + step) for i, step in enumerate((*range(-REACH, 0), *range(1, REACH + 1))))
+    SHAPES = ((NEAR, WIDTH), (2 * REACH * WIDTH, HIDDEN), (HIDDEN,), (HIDDEN, CLASSES), (CLASSES,))
+    PLACES = (*range(REACH), *range(REACH + 1, 2 * REACH + 1))
 
-    def __init__(self, state: np.ndarray | None = None) -> None:
+    def __init__(self, state: np.ndarray | None = None, totals: np.ndarray | None = None) -> None:
         ends = np.cumsum([0, *(int(np.prod(shape)) for shape in self.SHAPES * 2)])
-        if state is None:
+        half = len(self.SHAPES)
+        fresh = state is None
+        if fresh:
             state = np.zeros(ends[-1], np.float32)
-            state[:ends[1]] = np.random.default_rng(0).normal(0, 0.1, ends[1])
-            state[ends[4]:] = 1e-4
+            state[:ends[2]] = np.random.default_rng(0).normal(0, 0.1, ends[2])
+            state[ends[half]:] = 1e-4
         self.state = state
         parts = [state[a:b].reshape(shape) for a, b, shape in zip(ends[:-1], ends[1:], self.SHAPES * 2, strict=True)]
-        self.weights, self.squares = parts[:4], parts[4:]
-        self.tables, self.bias, self.out, self.out_bias = self.weights
+        self.weights, self.squares = parts[:half], parts[half:]
+        self.table, self.places, self.bias, self.out, self.out_bias = self.weights
+        if fresh and totals is not None:
+            self.out_bias[:] = totals - np.log(np.exp(totals).sum())
 
     def __reduce__(self) -> tuple:
         return Network, (self.state,)
 
-    def hidden(self, near: np.ndarray) -> np.ndarray:
-        """Of each word but the REACH first and last of ``near``."""
-        rows, size = self.tables.take(near, 0), len(near) - 2 * REACH
-        total = np.repeat(self.bias[None], size, 0)
-        for columns, begin in self.PLACES:
-            total += rows[begin:begin + size, columns]
+    def around(self, near: np.ndarray) -> np.ndarray:
+        """The vectors around each word but the REACH first and last of ``near``, side by side."""
+        rows, size = self.table.take(near, 0), len(near) - 2 * REACH
+        return np.concatenate([rows[begin:begin + size] for begin in self.PLACES], 1)
+
+    def hidden(self, around: np.ndarray) -> np.ndarray:
+        total = around @ self.places
+        total += self.bias
         return np.tanh(total, out=total)
 
     def log_probabilities(self, near: np.ndarray, classes: np.ndarray) -> np.ndarray:
@@ -205,45 +248,45 @@ class Network:
         found = np.zeros(len(classes))
         for i in range(REACH, len(near) - REACH, AT_ONCE):
             own = classes[i:min(i + AT_ONCE, len(near) - REACH)]
-            scores = self.hidden(near[i - REACH:i + len(own) + REACH]) @ self.out
+            scores = self.hidden(self.around(near[i - REACH:i + len(own) + REACH])) @ self.out
             scores += self.out_bias
             given = scores[np.arange(len(own)), own]
             found[i:i + len(own)] = given - np.log(np.exp(scores, out=scores) @ np.ones(CLASSES, np.float32))
         return found
 
-    def learn(self, near: np.ndarray, classes: np.ndarray, words: np.ndarray, random: np.random.Generator, rate: float = 0.02) -> None:
+    def learn(self, near: np.ndarray, classes: np.ndarray, words: np.ndarray, random: np.random.Generator, rate: float = 0.05) -> None:
         """One pass over all masked words, a stretch of text at a time in random order; ``words``: 1 where there is a word, else 0."""
-        table, square = self.tables, self.squares[0]
-        errors, all_slopes = np.empty((AT_ONCE, CLASSES), np.float32), np.zeros((AT_ONCE + 2 * REACH, table.shape[1]), np.float32)
-        for i in random.permutation(np.arange(REACH, len(near) - REACH, AT_ONCE)):
-            stop = min(i + AT_ONCE, len(near) - REACH)
-            own, around, weight = classes[i:stop], near[i - REACH:stop + REACH], words[i:stop]
+        for i in random.permutation(np.arange(REACH, len(near) - REACH, STEP)):
+            stop = min(i + STEP, len(near) - REACH)
+            own, beside, weight = classes[i:stop], near[i - REACH:stop + REACH], words[i:stop]
             if not weight.any():
                 continue
+            around = self.around(beside)
             hidden = self.hidden(around)
-            error = np.matmul(hidden, self.out, out=errors[:len(own)])
+            error = hidden @ self.out
             error += self.out_bias
             np.exp(error, out=error)
             scale = weight / np.sqrt(weight.sum())
             error *= (scale / (error @ np.ones(CLASSES, np.float32)))[:, None]
             error[np.arange(len(own)), own] -= scale
             inner = (error @ self.out.T) * (1 - hidden ** 2)
-            for part, squares, slope in zip(self.weights[1:], self.squares[1:], (inner.sum(0), hidden.T @ error, error.sum(0)), strict=True):
+            outer, slopes = inner @ self.places.T, np.zeros((len(beside), WIDTH), np.float32)
+            for place, begin in enumerate(self.PLACES):
+                slopes[begin:begin + len(own)] += outer[:, place * WIDTH:(place + 1) * WIDTH]
+            for part, squares, slope in zip(self.weights[1:], self.squares[1:], (around.T @ inner, inner.sum(0), hidden.T @ error, error.sum(0)), strict=True):
                 squares += slope ** 2
                 part -= rate * slope / np.sqrt(squares)
-            slopes = all_slopes[:len(around)]
-            for columns, begin in self.PLACES:
-                slopes[:begin, columns] = slopes[begin + len(own):, columns] = 0
-                slopes[begin:begin + len(own), columns] = inner
-            rows, slope = _sums(around, slopes)
-            squares = square.take(rows, 0) + slope ** 2
-            square[rows] = squares
-            table[rows] -= rate * slope / np.sqrt(squares)
+            order = np.argsort(beside, kind="stable")
+            rows, first = np.unique(beside[order], return_index=True)
+            slope = np.add.reduceat(slopes.take(order, 0), first, 0)
+            squares = self.squares[0][rows] + slope ** 2
+            self.squares[0][rows] = squares
+            self.table[rows] -= rate * slope / np.sqrt(squares)
 
 
 def fit(docs: DataFrame, words: Words, passes: int = PASSES) -> Network:
-    """Go through all words of ``docs`` (doc_id, text) ``passes`` times; without words every class stays as likely as any other."""
-    network, spark = Network(), docs.sparkSession
+    """Go through all words of ``docs`` (doc_id, text) ``passes`` times; before that every class has its share of all words."""
+    network, spark = Network(totals=words.totals), docs.sparkSession
     for part in [*range(ROUNDS)] * passes:
         shared = spark.sparkContext.broadcast((words.frequent(), network))
 
@@ -252,7 +295,7 @@ def fit(docs: DataFrame, words: Words, passes: int = PASSES) -> Network:
             own, random, seen = Network(start.state.copy()), np.random.default_rng(0), 0
             for batch in batches:
                 for texts in slices(batch.column(0)):
-                    hashes, at = word_hashes(*utf8(texts), lower=True)
+                    hashes, at = word_keys(texts)
                     near, masked = known.classes(hashes, *known.find(hashes))
                     (near, _), (masked, _), (there, _) = padded(near, at), padded(masked, at), padded(np.ones(len(hashes), np.float32), at)
                     own.learn(near, masked, there, random)
@@ -289,26 +332,35 @@ def train(docs: DataFrame, known: int = KNOWN, passes: int = PASSES) -> tuple[Wo
     return words, others, fit(docs, words, passes)
 
 
-def likelihoods(docs: DataFrame, words: Words, others: DataFrame, network: Network, text: str = "text", to: str = "log_likelihood", number: str = "n_words") -> DataFrame:
+def likelihoods(docs: DataFrame, words: Words, others: DataFrame, network: Network, text: str = "text", to: str = "log_likelihood", number: str = "n_words",
+                shuffled: str | None = None) -> DataFrame:
     """``docs`` with each whole text's number of words and its log pseudo-likelihood (0 without words).
 
+    Column ``shuffled``, where named, has that of the text's words in a random
+    order, the same for equal texts: natural wording scores well above it.
+    Repeated rows are scored alike.
+
     The counts of words that tasks don't know are joined to the distinct words of each text.
     """
     shared = docs.sparkSession.sparkContext.broadcast((words, network))
 
-    @F.arrow_udf("number long, total double, words array<long>, times array<long>")
+    @F.arrow_udf("number long, total double, other double, words array<long>, times array<long>")
     def scored(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known, net = shared.value
         for batch in batches:
             for part in slices(batch):
-                hashes, at = word_hashes(*utf8(part), lower=True)
+                hashes, at = word_keys(part)
                 place, found = known.find(hashes)
                 near, masked = known.classes(hashes, place, found)
-                values = -known.totals[masked]
-                values[found] += known.logs[place[found]]
-                (near, there), (masked, _) = padded(near, at), padded(masked, at)
-                values += net.log_probabilities(near, masked)[there]
-                sums = np.concatenate([[0.0], np.cumsum(values)])[at]
+                shares = -known.totals[masked]
+                shares[found] += known.logs[place[found]]
+
+                def total(order: slice | np.ndarray) -> np.ndarray:
+                    (around, there), (own, _) = padded(near[order], at), padded(masked[order], at)
+                    return text_sums(shares[order] + net.log_probabilities(around, own)[there], at)
+
+                natural = total(slice(None))
+                other = total(shuffling(hashes, at)) if shuffled else natural
                 row, rare = np.repeat(np.arange(len(part)), np.diff(at))[~found], hashes[~found]
                 order = np.lexsort((rare, row))
                 row, rare = row[order], rare[order]
@@ -316,17 +368,18 @@ def likelihoods(docs: DataFrame, words: Words, others: DataFrame, network: Netwo
                 ends = pa.array(np.searchsorted(row[first], np.arange(len(part) + 1)), pa.int32())
                 times = np.diff(np.append(first, len(row)))
                 yield pa.StructArray.from_arrays(
-                    [pa.array(np.diff(at), pa.int64()), pa.array(np.diff(sums)), pa.ListArray.from_arrays(ends, pa.array(rare[first].view(np.int64))),
-                     pa.ListArray.from_arrays(ends, pa.array(times, pa.int64()))], ["number", "total", "words", "times"])
+                    [pa.array(np.diff(at), pa.int64()), pa.array(natural), pa.array(other), pa.ListArray.from_arrays(ends, pa.array(rare[first].view(np.int64))),
+                     pa.ListArray.from_arrays(ends, pa.array(times, pa.int64()))], ["number", "total", "other", "words", "times"])
 
-    kept = [c for c in docs.columns if c not in (to, number)]
+    kept = [c for c in docs.columns if c not in (to, number, shuffled)]
     rows = (in_small_batches(docs).select(F.monotonically_increasing_id().alias("id"), scored(docs[f"`{text}`"]).alias("scored"), F.struct(*(docs[f"`{c}`"] for c in kept)).alias("row"))
             .select("id", "scored", *(F.col("row")[c].alias(f"column_{i}") for i, c in enumerate(kept)))
             .select("*", F.posexplode_outer(F.arrays_zip("scored.words", "scored.times")).alias("nth", "rare")))
     first = F.coalesce("nth", F.lit(0)) == 0
     rows = rows.select("id", F.coalesce("rare.words", F.xxhash64("id")).alias("word"), F.coalesce("rare.times", F.lit(0)).alias("times"),
-                       *(F.when(first, F.col(c)).alias(n) for c, n in (("scored.number", "number"), ("scored.total", "total"))),
+                       *(F.when(first, F.col(c)).alias(n) for c, n in (("scored.number", "number"), ("scored.total", "total"), ("scored.other", "other"))),
                        *(F.when(first, F.col(f"column_{i}")).alias(f"column_{i}") for i in range(len(kept))))
-    whole = F.first("total", True) + F.sum(F.col("times") * F.log(F.coalesce("count", F.lit(0)) + 1))
+    rarely = F.sum(F.col("times") * F.log(F.coalesce("count", F.lit(0)) + 1))
+    totals = [(F.first(c, True) + rarely).alias(name) for c, name in (("total", to), ("other", shuffled)) if name]
     return (rows.join(others, "word", "left").groupBy("id")
-            .agg(*(F.first(f"column_{i}", True).alias(c) for i, c in enumerate(kept)), F.first("number", True).alias(number), whole.alias(to)).drop("id"))
+            .agg(*(F.first(f"column_{i}", True).alias(c) for i, c in enumerate(kept)), F.first("number", True).alias(number), *totals).drop("id"))

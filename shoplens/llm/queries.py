@@ -47,11 +47,16 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def pseudo_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every text's log pseudo-likelihood under a network with the whole corpus's word counts, and its perplexity."""
+    """How natural every text's wording is, and how natural the same words are in random order.
+
+    Both are means over all words of the logarithm of a word's probability given
+    the words on both sides, null without words.  Documents whose id is divisible by 10 are held
+    out of training.  Rounding takes away what the texts scored at the same time leave in the last digits.
+    """
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    scored = likelihood.likelihoods(docs, *likelihood.train(docs))
-    mean = F.when(F.col("n_words") > 0, F.col("log_likelihood") / F.col("n_words"))
-    return scored.select("doc_id", "n_words", "log_likelihood", F.exp(-mean).alias("perplexity"))
+    scored = likelihood.likelihoods(docs, *likelihood.train(docs.where("doc_id % 10 <> 0")), shuffled="shuffled")
+    mean = lambda total: F.when(F.col("n_words") > 0, F.round(F.col(total) / F.col("n_words"), 6))
+    return scored.select("doc_id", mean("log_likelihood").alias("score"), mean("shuffled").alias("shuffled_score"))
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -99,7 +99,7 @@ def test_likelihood_counts_every_word_exactly(docs_of):
     docs = docs_of([" ".join(f"w{i}" for i in range(3000)) + " often" * 500, "w7 w7 w8", None])
     words, others, network = likelihood.train(docs, known=1)
     assert len(words.hashes) == 1 and others.count() == 3000
-    assert sum(math.exp(t) for t in words.totals[-likelihood.SHARED:]) == 2 * 3000 + 3 + likelihood.SHARED
+    assert math.isclose(sum(math.exp(t) for t in words.totals[-likelihood.SHARED:]), 2 * 3000 + 3 + likelihood.SHARED)
     everything = likelihood.train(docs, known=5000)
     assert len(everything[0].hashes) == 3001 and everything[1].count() == 0
     seen, repeated, unseen = (r.log_likelihood for r in likelihood.likelihoods(docs_of(["w9", "w9 w9", "new"]), words, others, network).orderBy("doc_id").collect())
@@ -112,3 +112,27 @@ def test_likelihood_learns_from_all_of_every_document(docs_of, prose):
     docs = docs_of([prose(5, i) for i in range(700)] + [prose(1200, 1) + " " + usual * 40])
     rows = likelihood.likelihoods(docs_of([usual, unusual]), *likelihood.train(docs, passes=5)).orderBy("doc_id").collect()
     assert rows[0].log_likelihood > rows[1].log_likelihood + 20
+
+
+def test_natural_order_scores_above_shuffled_words(spark, docs_of, scratch_dir):
+    """Made-up sentences: a held-out text scores above its own words in random order, and equal texts score alike."""
+    import random
+
+    from shoplens.llm.queries import pseudo_likelihood
+
+    def sentences(seed: int) -> str:
+        draw = random.Random(seed)
+        words = lambda: ["".join(draw.choices("abcdefgh", k=draw.randint(2, 7))) for _ in range(draw.randint(4, 9))]
+        return " ".join(" ".join(words()).capitalize() + "." for _ in range(12))
+
+    texts = [sentences(i // 2 if i % 40 == 1 else i) for i in range(400)]
+    texts[19], texts[29], texts[39], texts[49] = texts[9], None, " \n ", "x"
+    docs_of(texts).write.parquet(f"{scratch_dir}/documents.parquet")
+    rows = {r.doc_id: r for r in pseudo_likelihood(spark, scratch_dir).collect()}
+    assert len(rows) == 400 and rows[10][1:] == rows[20][1:]
+    assert [rows[i].score for i in (30, 40)] == [rows[i].shuffled_score for i in (30, 40)] == [None, None]
+    assert rows[50].score == rows[50].shuffled_score <= 0
+    held_out = [r for i, r in rows.items() if i % 10 == 0 and i not in (30, 40, 50)]
+    assert sum(r.score > r.shuffled_score for r in held_out) >= 0.9 * len(held_out)
+    docs_of(texts).where("false").write.parquet(f"{scratch_dir}/empty/documents.parquet")
+    assert pseudo_likelihood(spark, f"{scratch_dir}/empty").count() == 0
