@@ -21,8 +21,7 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
-from shoplens.functions import trailing_year
-from shoplens.plans import consumption, customers, ingest, overview, profile, rfm
+from shoplens.plans import ingest, nightly
 from shoplens.sources.tables import read_table
 from shoplens.streaming import hourly, members, overdue, refresh
 
@@ -48,6 +47,11 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--out", required=True)
     p.add_argument("--today", required=True, type=date.fromisoformat)
 
+    p = sub.add_parser("nightly", help="take in new members, restate recent orders and write every dashboard view")
+    p.add_argument("--warehouse", required=True, help="folder written by the load job")
+    p.add_argument("--tables", required=True, help="folder with the night's order_snapshots and backoffice_pages")
+    p.add_argument("--today", required=True, type=date.fromisoformat)
+
     p = sub.add_parser("extract-pages", help="extract order lines and members from saved pages")
     p.add_argument("--tables", required=True)
     p.add_argument("--out", required=True)
@@ -83,16 +87,10 @@ def main(argv: list[str] | None = None) -> None:
                                     os.path.join(args.out, "order_lines_quarantine"), mode)
         ingest.run_load_members(spark, args.tables, os.path.join(args.out, "members"), mode)
     elif args.job == "dashboards":
-        lines = spark.read.parquet(os.path.join(args.warehouse, "order_lines"))
-        mems = spark.read.parquet(os.path.join(args.warehouse, "members"))
-        out = args.out
-        consumption.run_consumption_report(spark, lines, os.path.join(out, "consumption"), args.today, mode=mode)
-        overview.run_daily_overview(spark, lines, mems, os.path.join(out, "overview"), args.today, mode=mode)
-        profile.run_customer_profile(spark, lines, mems, os.path.join(out, "profile"), args.today, mode=mode)
-        customers.run_new_vs_returning(spark, lines, os.path.join(out, "customers"), trailing_year(args.today),
-                                       mode=mode)
-        customers.run_repurchase_analysis(spark, lines, os.path.join(out, "repurchase"), args.today, mode=mode)
-        rfm.run_rfm_analysis(spark, lines, os.path.join(out, "rfm"), trailing_year(args.today), mode=mode)
+        nightly.write_dashboards(spark, *nightly.current_tables(spark, args.warehouse), args.out, args.today, mode)
+    elif args.job == "nightly":
+        nightly.run_night(spark, args.warehouse, read_table(spark, args.tables, "order_snapshots"),
+                          read_table(spark, args.tables, "backoffice_pages"), args.today).show(truncate=False)
     elif args.job == "extract-pages":
         ingest.run_extract_pages(spark, read_table(spark, args.tables, "backoffice_pages"), args.out, mode)
     elif args.job == "refresh":

@@ -48,6 +48,12 @@ def members_removed(spark: SparkSession, members_path: str) -> None:
         mark_since(spark.read.schema(MEMBERS).parquet(members_path), since_path(members_path))
 
 
+def as_members(records: DataFrame) -> DataFrame:
+    """Extracted records in the member table's layout; columns a page does not show are NULL."""
+    return records.select(*[F.col(c) if c in records.columns else F.lit(None).cast(MEMBERS[c].dataType).alias(c)
+                            for c in MEMBER_COLUMNS])
+
+
 def append_new_members(spark: SparkSession, pages: DataFrame, members_path: str) -> None:
     """Append members of ``pages`` that aren't stored and joined since the newest one that this job didn't add.
 
@@ -62,9 +68,7 @@ def append_new_members(spark: SparkSession, pages: DataFrame, members_path: str)
         mark_since(stored, mark_path)
     since = spark.read.parquet(mark_path).agg(F.min(F.coalesce("join_ts", ts_lit(EVER))).alias("join_ts"))
     fresh = new_members_since(stored, candidates, since)
-    rows = fresh.select(*[F.col(c) if c in fresh.columns else F.lit(None).cast(MEMBERS[c].dataType).alias(c)
-                          for c in MEMBER_COLUMNS])
-    append_rows(rows, members_path)
+    append_rows(as_members(fresh), members_path)
 
 
 def start_member_ingest(spark: SparkSession, source: str, members_path: str, checkpoint: str,
