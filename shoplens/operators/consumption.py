@@ -9,12 +9,16 @@ counts.
 
 from __future__ import annotations
 
+from functools import reduce
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplens.config import DEFAULT, ShopConfig
 from shoplens.functions import Period, brand_of, county_key, ratio
 from shoplens.operators.spine import densify, month_spine, spine
+from shoplens.work import materialize
 
 MONEY = "decimal(18,2)"
 
@@ -111,6 +115,30 @@ def campaign_source() -> Column:
     return F.nullif(F.lower(F.regexp_replace(F.col("utm_source"), r"^\s+|\s+$", "")), F.lit(""))
 
 
+CUBE = ("month", "brand", "source", "county")
+"""Dimensions of the sales cube."""
+
+
+def cube_groups(cells: Column) -> Column:
+    """Every row of the cube that at least one of ``cells`` (an array of structs of all dimensions) falls in, once."""
+    def projected(kept: tuple[str, ...]) -> Column:
+        if kept == CUBE:
+            return cells
+        return F.array_distinct(F.transform(cells, lambda c: F.struct(*(F.when(F.lit(d in kept), c[d]).alias(d) for d in CUBE))))
+
+    return F.flatten(F.array(*(projected(kept) for n in range(len(CUBE) + 1) for kept in combinations(CUBE, n))))
+
+
+def distinct_in_cube(sales: DataFrame, key: str, name: str) -> DataFrame:
+    """For every row of the cube, how many different values of ``key`` have sales there.
+
+    The cells of each value are gathered first, so the rows of the cube that it counts in are told
+    apart without keeping a copy of every value for each of them.  A value has at most as many cells as the cube.
+    """
+    cells = sales.where(F.col(key).isNotNull()).groupBy(key).agg(F.collect_set(F.struct(*CUBE)).alias("cells"))
+    return cells.select(F.explode(cube_groups(F.col("cells"))).alias("at")).groupBy(*(F.col("at")[d].alias(d) for d in CUBE)).agg(F.count("*").alias(name))
+
+
 def sales_cube(lines: DataFrame, period: Period, cfg: ShopConfig = DEFAULT) -> DataFrame:
     """Paid revenue, orders and customers by month, brand, campaign source and county, with every subtotal.
 
@@ -122,14 +150,16 @@ def sales_cube(lines: DataFrame, period: Period, cfg: ShopConfig = DEFAULT) -> D
     brand, county = brand_of("sku"), county_key("address")
     listed = F.create_map(*(F.lit(v) for name in cfg.counties for v in (name.replace("臺", "台"), name)))
     empty = F.lit("")
-    sums = (paid_lines(lines, period, cfg)
-            .groupBy(month_of().alias("month"), F.when(brand.isin(list(cfg.brands)), brand).otherwise(empty).alias("brand"),
-                     F.coalesce(campaign_source(), empty).alias("source"), F.coalesce(F.try_element_at(listed, county), empty).alias("county"),
-                     "order_id", "member_id")
-            .agg(F.sum("line_total").alias("total")))
-    return (sums.cube("month", "brand", "source", "county")
-            .agg(F.sum("total").cast(MONEY).alias("revenue"), F.count_distinct("order_id").alias("orders"),
-                 F.count_distinct("member_id").alias("customers")))
+    sales = materialize(paid_lines(lines, period, cfg)
+                        .groupBy(month_of().alias("month"), F.when(brand.isin(list(cfg.brands)), brand).otherwise(empty).alias("brand"),
+                                 F.coalesce(campaign_source(), empty).alias("source"), F.coalesce(F.try_element_at(listed, county), empty).alias("county"),
+                                 "order_id", "member_id")
+                        .agg(F.sum("line_total").alias("revenue")))
+    revenue = sales.groupBy(*CUBE).agg(F.sum("revenue").alias("revenue")).cube(*CUBE).agg(F.sum("revenue").cast(MONEY).alias("revenue"))
+    counts = [distinct_in_cube(sales, "order_id", "orders"), distinct_in_cube(sales, "member_id", "customers")]
+    number = lambda name: F.coalesce(F.sum(name), F.lit(0)).alias(name)
+    return (reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), counts, revenue)
+            .groupBy(*CUBE).agg(F.sum("revenue").cast(MONEY).alias("revenue"), number("orders"), number("customers")))
 
 
 def source_monthly_revenue(lines: DataFrame, period: Period, cfg: ShopConfig = DEFAULT) -> DataFrame:

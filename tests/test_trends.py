@@ -66,6 +66,12 @@ def test_curve_of_five_members(spark):
     assert found == {0: (5, 1, 0, 0.8), 4: (4, 1, 1, pytest.approx(0.6)), 10: (2, 0, 2, pytest.approx(0.6))}
 
 
+def test_cube_keeps_no_copy_of_orders_for_each_subtotal(spark, small_tables_dir):
+    plan = trends.sales_cube(spark, small_tables_dir)._jdf.queryExecution().optimizedPlan().toString()
+    copied = [line for line in plan.splitlines() if "Expand" in line]
+    assert copied and not any(re.search("order_id|member_id", line) for line in copied)
+
+
 def test_whole_months_agree_with_monthly_customers(spark, tables_dir):
     periods = {(r.first_day, r.last_day): r.customers for r in trends.customers_any_period(spark, tables_dir).collect()}
     for row in profile.monthly_customers(spark, tables_dir).collect():
