@@ -11,7 +11,7 @@ from __future__ import annotations
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.operators.search import OrderCriteria
@@ -43,17 +43,24 @@ def posting_lists(lines: DataFrame) -> DataFrame:
             .groupBy("field", "piece", _block(LIST_LINES).alias("part")).agg(F.sort_array(F.collect_list("line_seq")).alias("line_seqs")))
 
 
-def write_index(lines: DataFrame, path: str, load: int = 0) -> None:
+def write_index(lines: DataFrame, path: str, load: int = 0, in_order: bool = False) -> None:
     """Add the lines of one load to the index in the folder ``path``; other loads aren't read.
 
     Writing the same load again replaces it.  A line belongs to one load only.
+    Lines whose partitions follow each other by ``line_seq`` already (``in_order``) are written as they come.
     """
-    tables = {"lines": (lines.withColumn("block", _block(BLOCK_LINES)).repartitionByRange("block", "line_seq"), "block", "line_seq"),
-              "lists": (posting_lists(lines).repartitionByRange("field", "piece", "part"), "field", "piece")}
-    for name, (table, folder, order) in tables.items():
+    def write(table: DataFrame, name: str, folder: str, order: str) -> None:
         (table.withColumn("load", F.lit(load)).sortWithinPartitions(folder, order).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("load", folder).parquet(f"{path}/{name}"))
 
+    written, blocks = Observation(), F.collect_set("block").alias("blocks")  # one number for a million lines
+    placed = lines.withColumn("block", _block(BLOCK_LINES))
+    write((placed if in_order else placed.repartitionByRange("block", "line_seq")).observe(written, blocks), "lines", "block", "line_seq")
+    # The lists come from the stored lines, so that the lines are made only once.
+    stored = lines.sparkSession.read.schema(placed.withColumn("load", F.lit(load)).schema).parquet(f"{path}/lines")
+    stored = stored.where((F.col("load") == load) & F.col("block").isin(list(written.get["blocks"])))
+    write(posting_lists(stored).repartitionByRange("field", "piece", "part"), "lists", "field", "piece")
+
 
 def indexed_lines(spark: SparkSession, path: str, criteria: OrderCriteria) -> DataFrame:
     """The stored lines that have all pieces of the criteria's product and order id; search among these.

@@ -12,6 +12,7 @@ import pytest
 
 from shoplens.functions import Period, add_months, twelve_calendar_months
 from shoplens.operators import attribution, customer_days, forecast, hours, nights, repurchase, search_index
+from shoplens.operators.loading import lines_in_order
 from shoplens.operators.search import OrderCriteria, search_orders
 from shoplens.plans import listings, profile, trends
 from shoplens.plans.common import store_lines
@@ -128,6 +129,15 @@ def test_search_through_the_index(spark, tables_dir, scratch_dir, monkeypatch, c
     assert sorted(rows_of_spark(through)) == sorted(rows_of_spark(search_orders(lines, criteria, ("line_seq", "order_id", "product"))))
 
 
+def test_lines_in_load_order_without_repeats(spark, odd_tables_dir):
+    raw = read_table(spark, odd_tables_dir, "shop_order_lines")
+    ordered = lines_in_order(raw)
+    assert sorted(rows_of_spark(ordered), key=repr) == sorted(rows_of_spark(store_lines(spark, odd_tables_dir)), key=repr)
+    parts = sorted((min(p), max(p)) for p in ordered.select("line_seq").rdd.mapPartitions(lambda rows: [[r[0] for r in rows]]).collect() if p)
+    assert all(before[1] < after[0] for before, after in zip(parts, parts[1:]))
+    assert str(ordered._jdf.queryExecution().optimizedPlan()).count("RepartitionByExpression") == 1
+
+
 def test_search_reads_only_blocks_that_can_match(spark, tables_dir, scratch_dir, monkeypatch):
     monkeypatch.setattr(search_index, "BLOCK_LINES", 1000)
     search_index.write_index(store_lines(spark, tables_dir), scratch_dir)
