@@ -11,8 +11,10 @@ tables.  Readers get them from :func:`current_tables`.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,9 +22,9 @@ from shoplens.functions import date_lit, trailing_year, yesterday
 from shoplens.functions.calendar import as_date
 from shoplens.operators import maintenance as mnt
 from shoplens.operators.distributed import with_positions
-from shoplens.operators.loading import cluster_by_day
+from shoplens.operators.loading import cluster_by_day, lines_in_order
 from shoplens.plans import consumption, customers, ingest, overview, profile, rfm
-from shoplens.plans.common import REPORTING_DAY, fresh_folder, store_lines
+from shoplens.plans.common import REPORTING_DAY, fresh_folder
 from shoplens.sources import pages as pg
 from shoplens.sources.schemas import MEMBERS, ORDER_LINES
 from shoplens.sources.tables import read_table
@@ -67,13 +69,22 @@ def current_tables(spark: SparkSession, warehouse: str) -> tuple[DataFrame, Data
 
 
 def write_dashboards(spark: SparkSession, lines: DataFrame, members: DataFrame, out: str, today, mode: str = "errorifexists") -> None:
-    """Write the six dashboard analyses as JSON records below ``out``."""
-    consumption.run_consumption_report(spark, lines, f"{out}/consumption", today, mode=mode)
-    overview.run_daily_overview(spark, lines, members, f"{out}/overview", today, mode=mode)
-    profile.run_customer_profile(spark, lines, members, f"{out}/profile", today, mode=mode)
-    customers.run_new_vs_returning(spark, lines, f"{out}/customers", trailing_year(today), mode=mode)
-    customers.run_repurchase_analysis(spark, lines, f"{out}/repurchase", today, mode=mode)
-    rfm.run_rfm_analysis(spark, lines, f"{out}/rfm", trailing_year(today), mode=mode)
+    """Write the six dashboard analyses as JSON records below ``out``.
+
+    They run side by side: each has many small steps, which alone leave most of a cluster idle.
+    """
+    year = trailing_year(today)
+    analyses = [
+        lambda: consumption.run_consumption_report(spark, lines, f"{out}/consumption", today, mode=mode),
+        lambda: overview.run_daily_overview(spark, lines, members, f"{out}/overview", today, mode=mode),
+        lambda: profile.run_customer_profile(spark, lines, members, f"{out}/profile", today, mode=mode),
+        lambda: customers.run_new_vs_returning(spark, lines, f"{out}/customers", year, mode=mode),
+        lambda: customers.run_repurchase_analysis(spark, lines, f"{out}/repurchase", today, mode=mode),
+        lambda: rfm.run_rfm_analysis(spark, lines, f"{out}/rfm", year, mode=mode),
+    ]
+    with ThreadPoolExecutor(len(analyses)) as pool:
+        for running in [pool.submit(inheritable_thread_target(analysis)) for analysis in analyses]:
+            running.result()
 
 
 def run_night(spark: SparkSession, warehouse: str, snapshots: DataFrame, pages: DataFrame, today) -> DataFrame:
@@ -112,8 +123,8 @@ def run_night(spark: SparkSession, warehouse: str, snapshots: DataFrame, pages:
 
 
 def store_tables(spark: SparkSession, tables_dir: str, warehouse: str) -> None:
-    """Load both raw stores into ``warehouse``, the order lines in few files in order of purchase days."""
-    store_lines(spark, tables_dir).repartitionByRange("purchase_day").write.parquet(f"{warehouse}/order_lines")
+    """Load both raw stores into ``warehouse``, the order lines in few files in order of purchase times."""
+    lines_in_order(read_table(spark, tables_dir, "shop_order_lines"), "purchase_date").write.parquet(f"{warehouse}/order_lines")
     ingest.run_load_members(spark, tables_dir, f"{warehouse}/members")
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import glob
 from datetime import date
+from threading import Barrier
 
 import pytest
 
@@ -49,3 +50,12 @@ def test_a_night_fails_is_repeated_and_followed_by_another(spark, small_tables_d
     empty = {r["table"]: r for r in nightly.run_night(spark, warehouse, snapshots, pages, date(2024, 7, 2)).collect()}
     assert empty["members"]["added"] == empty["order_lines"]["added"] == 0 < empty["order_lines"]["removed"]
     assert nightly.current_tables(spark, warehouse)[0].count() == empty["order_lines"]["after"]
+
+
+def test_the_six_analyses_run_side_by_side(spark, scratch_dir, monkeypatch):
+    """Each waits until all have begun."""
+    begun = Barrier(6, timeout=20)
+    for plans, name in ((nightly.consumption, "consumption_report"), (nightly.overview, "daily_overview"), (nightly.profile, "customer_profile"),
+                        (nightly.customers, "new_vs_returning"), (nightly.customers, "repurchase_analysis"), (nightly.rfm, "rfm_analysis")):
+        monkeypatch.setattr(plans, f"run_{name}", lambda *args, **options: begun.wait())
+    nightly.write_dashboards(spark, None, None, scratch_dir, TODAY)
