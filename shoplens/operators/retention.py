@@ -5,6 +5,9 @@ price) before the period starts, and "new" otherwise.  The label is fixed at
 the period's start, so a new customer's second order inside the period is
 still new.  Prior history is reduced to distinct member ids before the join,
 so earlier lines can never multiply an order's total.
+
+The views count or add up labelled orders.  They make them from the lines, or
+take them as ``orders`` where several views share them.
 """
 
 from __future__ import annotations
@@ -58,20 +61,20 @@ def new_customer_orders(lines: DataFrame, period: Period, cfg: ShopConfig = DEFA
         "order_id", "member_id", "purchase_ts", "total")
 
 
-def new_returning_counts(lines: DataFrame, period: Period, cfg: ShopConfig = DEFAULT) -> DataFrame:
+def new_returning_counts(lines: DataFrame, period: Period, cfg: ShopConfig = DEFAULT, orders: DataFrame | None = None) -> DataFrame:
     """Distinct new, returning and total customers (new + returning = total)."""
-    return labelled_orders(lines, period, cfg).agg(
+    return (orders or labelled_orders(lines, period, cfg)).agg(
         F.count_distinct(F.when(F.col("label") == "new", F.col("member_id"))).alias("new_customers"),
         F.count_distinct(F.when(F.col("label") == "returning", F.col("member_id"))).alias("returning_customers"),
         F.count_distinct("member_id").alias("total_customers"))
 
 
-def return_rate(lines: DataFrame, period: Period, cfg: ShopConfig = DEFAULT) -> DataFrame:
+def return_rate(lines: DataFrame, period: Period, cfg: ShopConfig = DEFAULT, orders: DataFrame | None = None) -> DataFrame:
     """Returning customers over members with two or more paid orders before the period's end, in %.
 
     The numerator is not a subset of the denominator, so the rate can pass 100.
     """
-    returning = new_returning_counts(lines, period, cfg).select("returning_customers")
+    returning = new_returning_counts(lines, period, cfg, orders).select("returning_customers")
     buyers = repeat_buyers(lines, before=period.end, cfg=cfg).agg(F.count("*").alias("repeat_buyers"))
     return returning.crossJoin(buyers).select(
         "returning_customers", "repeat_buyers",
@@ -79,12 +82,12 @@ def return_rate(lines: DataFrame, period: Period, cfg: ShopConfig = DEFAULT) ->
 
 
 def new_returning_monthly(spark: SparkSession, lines: DataFrame, period: Period,
-                          cfg: ShopConfig = DEFAULT) -> DataFrame:
+                          cfg: ShopConfig = DEFAULT, orders: DataFrame | None = None) -> DataFrame:
     """(month, label, revenue, orders) for every month of the period and both labels; zeros included.
 
     Months are keyed by year and month, so the same month of two years stays apart.
     """
-    agg = (labelled_orders(lines, period, cfg)
+    agg = ((orders or labelled_orders(lines, period, cfg))
            .groupBy(month_of().alias("month"), "label")
            .agg(F.sum("total").cast(MONEY).alias("revenue"), F.count("*").alias("orders")))
     buckets = spine(spark, [(m, lab) for m in period.months() for lab in LABELS], "month date, label string")
@@ -116,9 +119,9 @@ def cohort_retention(lines: DataFrame, today, cfg: ShopConfig = DEFAULT) -> Data
 
 
 def new_returning_share(spark: SparkSession, lines: DataFrame, period: Period,
-                        cfg: ShopConfig = DEFAULT) -> DataFrame:
+                        cfg: ShopConfig = DEFAULT, orders: DataFrame | None = None) -> DataFrame:
     """Revenue and orders per label with their percentage of both labels together."""
-    agg = (labelled_orders(lines, period, cfg).groupBy("label")
+    agg = ((orders or labelled_orders(lines, period, cfg)).groupBy("label")
            .agg(F.sum("total").cast(MONEY).alias("revenue"), F.count("*").alias("orders")))
     dense = densify(agg, spine(spark, [(lab,) for lab in LABELS], "label string"), ["label"],
                     {"revenue": 0, "orders": 0})

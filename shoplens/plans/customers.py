@@ -10,7 +10,7 @@ from shoplens.functions import trailing_year
 from shoplens.operators import orders as order_ops
 from shoplens.operators import repurchase as rep
 from shoplens.operators import retention as ret
-from shoplens.plans.common import REPORTING_DAY, store_lines, write_json_records
+from shoplens.plans.common import REPORTING_DAY, store_lines, stored, write_json_records
 from shoplens.plans.lines_sql import months_series, ratio_sql, with_lines
 from shoplens.sources.exports import write_csv
 from shoplens.sources.tables import read_table
@@ -70,11 +70,12 @@ def cohort_retention(spark: SparkSession, tables_dir: str, today=REPORTING_DAY)
 
 def run_new_vs_returning(spark: SparkSession, lines: DataFrame, out_dir: str, period, mode: str = "errorifexists") -> dict[str, str]:
     """Write the monthly rows, counts, return rate and shares as JSON records for ``period``."""
+    orders = stored(ret.labelled_orders(lines, period), "labelled-orders")
     outputs = {
-        "monthly": ret.new_returning_monthly(spark, lines, period),
-        "counts": ret.new_returning_counts(lines, period),
-        "return_rate": ret.return_rate(lines, period),
-        "share": ret.new_returning_share(spark, lines, period),
+        "monthly": ret.new_returning_monthly(spark, lines, period, orders=orders),
+        "counts": ret.new_returning_counts(lines, period, orders=orders),
+        "return_rate": ret.return_rate(lines, period, orders=orders),
+        "share": ret.new_returning_share(spark, lines, period, orders=orders),
     }
     return _write_all(outputs, out_dir, mode)
 
@@ -107,8 +108,9 @@ def run_repurchase_reminders(lines: DataFrame, exports: DataFrame, today, path:
 
 def run_repurchase_analysis(spark: SparkSession, lines: DataFrame, out_dir: str, today, mode: str = "errorifexists") -> dict[str, str]:
     """Write the histogram rows and the numbered cycle rows as JSON records."""
-    write_json_records(rep.repurchase_histogram(spark, lines), f"{out_dir}/histogram", mode, single_file=True)
-    write_json_records(rep.repurchase_analysis(lines, today), f"{out_dir}/cycles", mode)
+    orders = stored(rep.repurchase_orders(lines), "repurchase-orders")
+    write_json_records(rep.repurchase_histogram(spark, lines, orders=orders), f"{out_dir}/histogram", mode, single_file=True)
+    write_json_records(rep.repurchase_analysis(lines, today, orders=orders), f"{out_dir}/cycles", mode)
     return {"histogram": f"{out_dir}/histogram", "cycles": f"{out_dir}/cycles"}
 
 

@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import bisect
+from datetime import date
 
 import pytest
 
+from shoplens.functions import trailing_year
+from shoplens.operators import repurchase, retention
 from shoplens.plans import customers, rfm
-from tests.compare import assert_same_rows
+from shoplens.plans.common import store_lines
+from tests.compare import assert_same_rows, rows_of_spark
 
 CASES = [
     (customers.order_totals, customers.ORDER_TOTALS_SQL),
@@ -45,6 +49,21 @@ def test_odd_tables(spark, odd_tables_dir, query, sql):
     assert_same_rows(query(spark, odd_tables_dir), odd_tables_dir, sql)
 
 
+def test_dashboards_make_their_orders_once(spark, odd_tables_dir, scratch_dir, monkeypatch):
+    today, lines, made = date(2024, 7, 1), store_lines(spark, odd_tables_dir), []
+    year = trailing_year(today)
+    want = {"monthly": retention.new_returning_monthly(spark, lines, year), "counts": retention.new_returning_counts(lines, year),
+            "return_rate": retention.return_rate(lines, year), "share": retention.new_returning_share(spark, lines, year),
+            "histogram": repurchase.repurchase_histogram(spark, lines), "cycles": repurchase.repurchase_analysis(lines, today)}
+    for operators, name in ((retention, "labelled_orders"), (repurchase, "repurchase_orders")):
+        monkeypatch.setattr(operators, name, lambda *args, name=name, make=getattr(operators, name): made.append(name) or make(*args))
+    found = customers.run_new_vs_returning(spark, lines, f"{scratch_dir}/customers", year)
+    found |= customers.run_repurchase_analysis(spark, lines, f"{scratch_dir}/repurchase", today)
+    assert made == ["labelled_orders", "repurchase_orders"]
+    for view, df in want.items():
+        assert sorted(rows_of_spark(spark.read.schema(df.schema).json(found[view])), key=repr) == sorted(rows_of_spark(df), key=repr), view
+
+
 def test_new_plus_returning_is_total(spark, tables_dir):
     c = customers.new_returning_counts(spark, tables_dir).collect()[0]
     assert c["new_customers"] + c["returning_customers"] == c["total_customers"]

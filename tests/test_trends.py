@@ -135,7 +135,8 @@ def test_lines_in_load_order_without_repeats(spark, odd_tables_dir):
     assert sorted(rows_of_spark(ordered), key=repr) == sorted(rows_of_spark(store_lines(spark, odd_tables_dir)), key=repr)
     parts = sorted((min(p), max(p)) for p in ordered.select("line_seq").rdd.mapPartitions(lambda rows: [[r[0] for r in rows]]).collect() if p)
     assert all(before[1] < after[0] for before, after in zip(parts, parts[1:]))
-    assert str(ordered._jdf.queryExecution().optimizedPlan()).count("RepartitionByExpression") == 1
+    plan = str(ordered._jdf.queryExecution().optimizedPlan())
+    assert plan.count("RepartitionByExpression") == plan.count("Relation [") == 1
 
 
 def test_search_reads_only_blocks_that_can_match(spark, tables_dir, scratch_dir, monkeypatch):
