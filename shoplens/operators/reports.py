full_report_export: read the written files once, not three times

Symptom: the export read 5.85 million rows for 1.3 million order lines and 0.2 million members.
Evidence: every written CSV file was parsed three times: to check it, for the figures by month, and for the totals.
Fix: the figures by month are made in the pass that checks the files, and the totals are added up from the months.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 896 -> 920 s, shuffle 3.64 -> 3.64 GB, spill 0.00 -> 0.00 GB, read 16.49 -> 5.99 GB, longest task 22 -> 19 s, peak JVM execution memory of a task 772 -> 772 MB; at 6 GB of input CPU 4620 -> 4362 s, shuffle 21.61 -> 21.61 GB, spill 11.36 -> 10.56 GB, read 99.87 -> 36.25 GB, longest task 33 -> 31 s, peak JVM execution memory of a task 906 -> 1242 MB; with hot keys, at 1 GB of input CPU 934 -> 794 s, shuffle 3.09 -> 3.09 GB, spill 0.00 -> 0.00 GB, read 14.06 -> 5.18 GB, longest task 20 -> 15 s, peak JVM execution memory of a task 772 -> 772 MB.

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from shoplens.config import DEFAULT, SEX_CHAR_DEFAULT, SEX_CHARS, ShopConfig
 from shoplens.functions import Period, age_in, brand_of, count_tag, decode
 from shoplens.functions.calendar import as_date
+from shoplens.work import materialize
 
 MONEY = "decimal(18,2)"
 
@@ -51,8 +52,9 @@ def records_by_month(report: DataFrame, name: str, time: str, measure: str | Non
     """Records and summed ``measure`` of a report per month of ``time``, and one row with the whole report's figures."""
     amount = F.col(measure) if measure else F.lit(None)
     figures = [F.count("*").alias("records"), F.sum(amount.cast(MONEY)).cast(MONEY).alias("line_total")]
-    months = report.groupBy(F.trunc(F.to_date(time), "month").alias("month")).agg(*figures).withColumn("is_total", F.lit(False))
-    whole = report.agg(*figures).withColumns({"is_total": F.lit(True), "month": F.lit(None).cast("date")})
+    months = materialize(report.groupBy(F.trunc(F.to_date(time), "month").alias("month")).agg(*figures).withColumn("is_total", F.lit(False)))
+    whole = (months.agg(F.coalesce(F.sum("records"), F.lit(0)).alias("records"), F.sum("line_total").cast(MONEY).alias("line_total"))
+             .withColumns({"is_total": F.lit(True), "month": F.lit(None).cast("date")}))
     if measure:
         whole = whole.withColumn("line_total", F.coalesce("line_total", F.lit(0).cast(MONEY)))
     return months.unionByName(whole).select(F.lit(name).alias("report"), "is_total", "month", "records", "line_total")

@@ -78,10 +78,11 @@ def full_report_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_full_export(lines: DataFrame, members: DataFrame, out_dir: str, mode: str = "errorifexists") -> DataFrame:
     """Write the reports 'orders' and 'members' without search criteria; records and line totals by month and in all."""
-    orders = export_whole(lines.drop("line_seq"), f"{out_dir}/orders", mode)
-    people = export_whole(members.drop("member_seq"), f"{out_dir}/members", mode)
-    return rep.records_by_month(orders, "orders", "purchase_ts", "line_total").unionByName(
-        rep.records_by_month(people, "members", "join_ts"))
+    orders = export_whole(lines.drop("line_seq"), f"{out_dir}/orders", mode,
+                          lambda report: rep.records_by_month(report, "orders", "purchase_ts", "line_total"))
+    people = export_whole(members.drop("member_seq"), f"{out_dir}/members", mode,
+                          lambda report: rep.records_by_month(report, "members", "join_ts"))
+    return orders.unionByName(people)
 
 
 def member_search(spark: SparkSession, tables_dir: str, criteria: srch.MemberCriteria = MEMBER_SEARCH) -> DataFrame:

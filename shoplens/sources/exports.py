@@ -8,10 +8,14 @@ doubled quotes as the escape, and written back the same way.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shoplens.work import materialize
+
 CSV_GLOB = "*.[cC][sS][vV]"
 
 # Every cell in quotes and outer white space kept, so that reading a file gives back the same text.
@@ -64,12 +68,15 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", labels: dic
     (df.repartition(1) if single_file else df).write.mode(mode).options(**REPORT_CELLS).csv(path)
 
 
-def export_whole(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
+def export_whole(df: DataFrame, path: str, mode: str = "errorifexists", account: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Write every row of ``df`` as CSV report files and return what they hold, checked against ``df``.
 
     The result has the columns and types of ``df``; empty text comes back as
     NULL.  Row count and a checksum of all cells are taken while writing and
     again from the files; if they differ, the export fails.
+
+    Where only a small table made from these rows is wanted, ``account`` makes
+    it in the same pass over the files that checks them, and it is the result.
     """
     text = df.select(*[F.col(c).cast("string").alias(c) for c in df.columns])
     cells = F.xxhash64(*[F.coalesce(F.col(c), F.lit("")) for c in df.columns])
@@ -77,10 +84,16 @@ def export_whole(df: DataFrame, path: str, mode: str = "errorifexists") -> DataF
     written = Observation()
     text.observe(written, *figures).write.mode(mode).options(**WHOLE_CELLS).csv(path)
     back = df.sparkSession.read.schema(text.schema).options(multiLine=True, lineSep="\n", **WHOLE_CELLS).csv(path)
+    typed = [F.nullif(F.col(f.name), F.lit("")).cast(f.dataType).alias(f.name) for f in df.schema.fields]
+    read = Observation()
+    result = materialize(account(back.observe(read, *figures).select(*typed))) if account else back.select(*typed)
+    if account and written.get["records"] and read.get == written.get:
+        return result
+    # Without rows nothing is observed, and a repeated task is observed twice; so the files themselves decide.
     found = back.agg(*figures).first().asDict()
     if found != written.get:
         raise RuntimeError(f"{path} holds {found}, written were {written.get}")
-    return back.select(*[F.nullif(F.col(f.name), F.lit("")).cast(f.dataType).alias(f.name) for f in df.schema.fields])
+    return result
 
 
 def append_rows(df: DataFrame, path: str) -> None:

@@ -9,6 +9,7 @@ import pytest
 from shoplens.operators.maintenance import first_snapshot_rows
 from shoplens.operators.history import order_status_history
 from shoplens.plans import customers, ingest, listings
+from shoplens.plans.common import store_lines, store_members
 from shoplens.sources.exports import WHOLE_CELLS, export_whole, write_csv, write_csv_per_upload
 from shoplens.sources.pages import pages_to_refetch
 from tests.compare import assert_same_rows
@@ -72,6 +73,16 @@ def test_export_keeps_every_cell(spark, scratch_dir):
         assert {int(r["n"]): r["text"] or None for r in reader.csv(f"{scratch_dir}/{folder}").collect()} == {i: t or None for i, t, _ in rows}
 
 
+def test_export_is_accounted_for_in_the_pass_that_checks_it(spark, odd_tables_dir, scratch_dir):
+    lines, members = store_lines(spark, odd_tables_dir), store_members(spark, odd_tables_dir)
+    done = listings.run_full_export(lines, members, f"{scratch_dir}/reports")
+    assert "FileScan csv" not in str(done._jdf.queryExecution().executedPlan())
+    empty = listings.run_full_export(lines.where("line_seq < 0"), members.where("member_seq < 0"), f"{scratch_dir}/empty").collect()
+    assert [(r.report, r.is_total, r.month, r.records, r.line_total) for r in empty] == [("orders", True, None, 0, 0), ("members", True, None, 0, None)]
+    with pytest.raises(RuntimeError, match="written were"):
+        listings.run_full_export(lines, members, f"{scratch_dir}/reports", mode="append")
+
+
 def test_pages_to_refetch(spark):
     """The pages are made up: order 1 has a usable page, 2 a page cut off, 3 none; member 8 is stored."""
     order = ('<html><div id="tab-product"><table><tbody></tbody><tbody></tbody></table></div>'
