@@ -29,6 +29,11 @@ def _block(size: int) -> Column:
     return F.floor(F.col("line_seq") / size).cast("long")
 
 
+def in_blocks(lines: DataFrame) -> DataFrame:
+    """The lines with the number of the ``block`` in which the index stores them."""
+    return lines.withColumn("block", _block(BLOCK_LINES))
+
+
 def pieces(text: Column) -> Column:
     """The different pieces of a text; none if it is NULL or shorter than a piece."""
     starts = F.sequence(F.lit(1), F.char_length(text) - (PIECE - 1))
@@ -47,14 +52,15 @@ def write_index(lines: DataFrame, path: str, load: int = 0, in_order: bool = Fal
     """Add the lines of one load to the index in the folder ``path``; other loads aren't read.
 
     Writing the same load again replaces it.  A line belongs to one load only.
-    Lines whose partitions follow each other by ``line_seq`` already (``in_order``) are written as they come.
+    Lines that are sorted by ``block`` (of :func:`in_blocks`) and ``line_seq`` already (``in_order``) are written
+    as they come; a task then needn't hold its lines to sort them once more.
     """
     def write(table: DataFrame, name: str, folder: str, order: str) -> None:
         (table.withColumn("load", F.lit(load)).sortWithinPartitions(folder, order).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("load", folder).parquet(f"{path}/{name}"))
 
     written, blocks = Observation(), F.collect_set("block").alias("blocks")  # one number for a million lines
-    placed = lines.withColumn("block", _block(BLOCK_LINES))
+    placed = lines if in_order else in_blocks(lines)
     write((placed if in_order else placed.repartitionByRange("block", "line_seq")).observe(written, blocks), "lines", "block", "line_seq")
     # The lists come from the stored lines, so that the lines are made only once.
     stored = lines.sparkSession.read.schema(placed.withColumn("load", F.lit(load)).schema).parquet(f"{path}/lines")

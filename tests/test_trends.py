@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from shoplens.functions import Period, add_months, twelve_calendar_months
 from shoplens.operators import attribution, customer_days, forecast, hours, nights, repurchase, search_index
@@ -139,6 +140,19 @@ def test_lines_in_load_order_without_repeats(spark, odd_tables_dir):
     assert plan.count("RepartitionByExpression") == plan.count("Relation [") == 1
 
 
+def test_index_sorts_its_lines_once(spark, odd_tables_dir, scratch_dir, monkeypatch):
+    """A second sort would make each task hold its lines twice."""
+    monkeypatch.setattr(search_index, "BLOCK_LINES", 300)
+    plans, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path, **options: plans.append((path, self._df)) or write(self, path, **options))
+    trends.order_search_index(spark, odd_tables_dir)
+    path, written = next((path, df) for path, df in plans if path.endswith("/lines"))
+    assert str(written._jdf.queryExecution().executedPlan()).count("Sort [") == 1
+    search_index.write_index(store_lines(spark, odd_tables_dir), scratch_dir)
+    stored, plain = spark.read.parquet(path), spark.read.parquet(f"{scratch_dir}/lines")
+    assert stored.columns == plain.columns and sorted(rows_of_spark(stored), key=repr) == sorted(rows_of_spark(plain), key=repr)
+
+
 def test_search_reads_only_blocks_that_can_match(spark, tables_dir, scratch_dir, monkeypatch):
     monkeypatch.setattr(search_index, "BLOCK_LINES", 1000)
     search_index.write_index(store_lines(spark, tables_dir), scratch_dir)
